@@ -14,9 +14,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_WITH_OFFSET = _DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
-_WITHOUT_OFFSET = _DATE_AND_TIME + r"\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_TO_THE_SECOND = len("YYYY-MM-DD HH:MM:SS")
 _DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
 
@@ -97,7 +96,7 @@ def local_time(time: ColumnLike, zone: str = LOCAL_ZONE) -> Column:
 
 def utc_text(time: ColumnLike) -> Column:
     """An instant as text such as ``2021-10-31T01:30:00Z``, to the whole second."""
-    digits = F.substring(local_time(time, "UTC").cast("string"), 1, len("YYYY-MM-DD HH:MM:SS"))
+    digits = F.substring(local_time(time, "UTC").cast("string"), 1, _TO_THE_SECOND)
     return F.concat(F.translate(digits, " ", "T"), F.lit("Z"))
 
 
@@ -121,12 +120,27 @@ def parse_instant(text: ColumnLike, zone: str = LOCAL_ZONE) -> Column:
     skip or repeat that time, it is taken as standard time.
     """
     text = as_column(text)
-    as_if_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    # The offset is applied by arithmetic, which is faster than having a cast look up a zone.
+    wall_seconds = F.to_unix_timestamp(text.substr(1, _TO_THE_SECOND).try_cast("timestamp_ntz"))
+    sign = text.substr(-6, 1)
+    offset = text.substr(-5, 2).try_cast("int") * HOUR + text.substr(-2, 2).try_cast("int") * MINUTE
+    seconds = (
+        F.when(text.endswith("+00:00") | text.endswith("Z"), wall_seconds)
+        .when(sign == "+", wall_seconds - offset)
+        .when(sign == "-", wall_seconds + offset)
+        .otherwise(_standard_if_in_doubt(wall_seconds, zone))
+    )
+    decimals = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").cast("int")
+    micros = seconds * MICROS + F.when(text.contains("."), decimals).otherwise(0)
+    return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(micros))
+
+
+def _standard_if_in_doubt(wall_seconds: Column, zone: str) -> Column:
+    def resolved_at(shift: int) -> Column:
+        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_seconds + shift), zone)) - shift
+
     # Spark resolves a repeated time to summer time. An hour later only standard time is left.
-    resolved_later = add_seconds(F.to_utc_timestamp(add_seconds(as_if_utc, HOUR), zone), -HOUR)
-    in_zone = F.greatest(F.to_utc_timestamp(as_if_utc, zone), resolved_later)
-    with_offset = F.when(text.rlike(_WITH_OFFSET), text.try_cast("timestamp"))
-    return with_offset.when(text.rlike(_WITHOUT_OFFSET), in_zone)
+    return F.greatest(resolved_at(0), resolved_at(HOUR))
 
 
 def parse_day_first(text: ColumnLike) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomair.operators.cleaning import timed_samples
 from roomair.operators.constraints import check_samples, repeated_keys
-from roomair.operators.keyed import newest
-from roomair.operators.verdicts import accepted, rejected
+from roomair.operators.verdicts import ACCEPTED
 from roomair.schemas import INTEGER, METRICS, RAW_SAMPLES, TEXT, record
-from roomair.session import cached
+from roomair.session import frozen
 from roomair.sources.store import RAW, Store
 from roomair.sources.table import TableSpec
 
@@ -16,7 +16,8 @@ REJECTED_SAMPLES = TableSpec(
     "rejected_samples", record(RAW_SAMPLES, reason=TEXT, copies=INTEGER), split_by="received_at"
 )
 
-_SAMPLE_KEY = ["device_id", "time_"]
+# ``id`` is the device id in lower case.
+_SAMPLE_KEY = ["id", "time_"]
 # The last delivery wins. The values only settle ties, so that row order never matters.
 _PRECEDENCE = ["received_at", *METRICS.names, "workspace_id"]
 
@@ -27,25 +28,35 @@ def load_samples(store: Store, raw: DataFrame) -> None:
     An invalid row's reason is its status from ``check_samples``. A row that loses to another with
     its key, including a stored one, is ``superseded``.
     """
-    with cached(check_samples(raw)) as checked:
-        valid = accepted(checked).withColumn("device_id", F.lower("device_id")).select(RAW.schema.names)
-        partitions = store.raw.partitions_of(valid)
-        invalid = rejected(checked).groupBy(*RAW_SAMPLES.names, "reason").agg(F.count("*").alias("copies"))
-        with cached(invalid.unionByName(_superseded(store.raw.read(partitions), valid))) as set_aside:
-            store.table(REJECTED_SAMPLES).upsert(set_aside, RAW_SAMPLES.names)
-        store.raw.replace(partitions, lambda stored: newest(stored.union(valid), _SAMPLE_KEY, _PRECEDENCE))
-
-
-def _superseded(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows that lose their key. Only the few keys that occur twice are looked at in full."""
-    rows = stored.withColumn("_delivered", F.lit(False)).union(delivered.withColumn("_delivered", F.lit(True)))
-    rivals = rows.join(repeated_keys(rows, _SAMPLE_KEY), _SAMPLE_KEY, "left_semi")
+    partitions = store.raw.partitions_of(timed_samples(raw))
+    stored = store.raw.read(partitions).drop("instant").withColumn("delivered", F.lit(False))
+    rows = stored.unionByName(raw.withColumn("delivered", F.lit(True))).withColumn("id", F.lower("device_id"))
+
+    # Most rows are valid and alone with their key. Only the others are grouped and compared in full.
+    with frozen(repeated_keys(rows, _SAMPLE_KEY).withColumnRenamed("copies", "rivals")) as repeated:
+        checked = check_samples(rows).join(repeated, _SAMPLE_KEY, "left")
+        undisputed = (F.col("status") == ACCEPTED) & F.isnull("rivals")
+        with frozen(_distinct_rows(checked.where(~undisputed))) as disputed:
+            settled = _settle(disputed)
+            store.table(REJECTED_SAMPLES).upsert(settled.where("copies > 0"), RAW_SAMPLES.names)
+            kept = checked.where(undisputed).unionByName(settled.where("wins"), allowMissingColumns=True)
+            store.raw.replace(partitions, lambda _: kept.withColumn("device_id", F.col("id")))
+
+
+def _distinct_rows(checked: DataFrame) -> DataFrame:
     # A stored row that is delivered again is the same row, not one more copy of it.
-    counted = rivals.groupBy(RAW_SAMPLES.names).agg(F.greatest(F.count_if("_delivered"), F.lit(1)).alias("seen"))
-    precedence = F.struct(*_PRECEDENCE)
-    winners = counted.groupBy(_SAMPLE_KEY).agg(F.max(precedence).alias("_winner"))
-    copies = F.col("seen") - (precedence == F.col("_winner")).cast("int")
-    losers = counted.join(winners, _SAMPLE_KEY).select(
-        *RAW_SAMPLES.names, F.lit("superseded").alias("reason"), copies.alias("copies")
-    )
-    return losers.where("copies > 0")
+    seen = F.greatest(F.count_if("delivered"), F.lit(1))
+    return checked.groupBy(*RAW.schema.names, "id", "status").agg(seen.alias("seen"))
+
+
+def _settle(distinct: DataFrame) -> DataFrame:
+    """Add whether each row ``wins`` its key, and the ``reason`` and number of ``copies`` to set aside."""
+    precedence = F.when(F.col("status") == ACCEPTED, F.struct(*_PRECEDENCE))
+    best = distinct.groupBy(_SAMPLE_KEY).agg(F.max(precedence).alias("best"))
+    wins = F.coalesce(precedence == F.col("best"), F.lit(False))
+    outcome = {
+        "wins": wins,
+        "reason": F.when(F.col("status") == ACCEPTED, "superseded").otherwise(F.col("status")),
+        "copies": F.col("seen") - wins.cast("int"),
+    }
+    return distinct.join(best, _SAMPLE_KEY, "left").withColumns(outcome).drop("best")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from roomair.functions.columns import all_of, finite, first_that_applies, is_finite, named
 from roomair.functions.times import local_date, seconds_between
-from roomair.operators.cleaning import timed_samples
 from roomair.operators.colocation import SLOT_SECONDS, shared_levels
 from roomair.operators.placement import place
 from roomair.operators.series import over_neighbours
 from roomair.operators.statistics import correlation
+from roomair.plans.inputs import timed
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
@@ -45,8 +45,8 @@ _LEAST_SPREAD = {
 }
 
 
-def _share(condition: Column) -> Column:
-    return F.when(F.count(condition) >= _MIN_VALUES, F.avg(condition.cast("double")))
+def _mean(value: Column) -> Column:
+    return F.when(F.count(value) >= _MIN_VALUES, F.avg(value.cast("double")))
 
 
 def _quantile(value: Column, rank: float) -> Column:
@@ -69,9 +69,9 @@ def _own_behaviour(clean: DataFrame) -> DataFrame:
     readings = over_neighbours(clean.drop("air_quality"), ["device_id"], steps, before=MAX_STEP_SECONDS)
     return readings.groupBy("device_id", local_date("time_").alias("day")).agg(
         F.count("*").alias("readings"),
-        _share(F.col("frozen")).alias("frozen_share"),
-        _share(F.col("jumped")).alias("jump_share"),
-        _share(~_is_plausible()).alias("implausible_share"),
+        _mean(F.col("frozen")).alias("frozen_share"),
+        _mean(F.col("jumped")).alias("jump_share"),
+        _mean(~_is_plausible()).alias("implausible_share"),
         _quantile(F.when(_is_plausible(), F.col("co2")), 0.02).alias("co2_floor"),
     )
 
@@ -95,7 +95,7 @@ def daily_signals(clean: DataFrame, placed: DataFrame, samples: DataFrame) -> Da
         F.max("start_time").alias("placement")
     )
     radio = samples.groupBy("device_id", local_date("instant").alias("day")).agg(
-        _quantile(finite("lorawan_rssi"), 0.5).alias("rssi")
+        _mean(finite("lorawan_rssi")).alias("rssi")
     )
     days = _own_behaviour(clean)
     for evidence in (_among_peers(placed.where(_is_plausible())), placements, radio):
@@ -135,7 +135,7 @@ def sensor_fault_scores(
     """
     data = Dataset(spark, data_dir)
     placed = place(data.clean_readings.where(is_finite("co2")), data.devices, data.deployments, as_of)
-    signals = materialize(daily_signals(data.clean_readings, placed, timed_samples(data.raw_samples)), "signals")
+    signals = materialize(daily_signals(data.clean_readings, placed, timed(data)), "signals")
 
     score, zero = learn_scores(signals), F.lit(0.0)
     troubles = {

@@ -1,7 +1,8 @@
 """Forecasting a sensor's CO2 half an hour ahead, so that rooms can be aired in time.
 
 The model is linear in how far the current value stands from its recent means. It predicts the change
-rather than the level, and is fitted to the absolute error so that spikes do not pull it.
+and is not told the level, so steady air is forecast to stay as it is, even in a kind of room that the
+model has never seen. It is fitted to the absolute error, so that spikes do not pull it.
 """
 
 from collections.abc import Iterable
@@ -9,10 +10,10 @@ from datetime import UTC, datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomair.functions.times import MINUTE, add_seconds, instant
+from roomair.functions.times import MICROS, MINUTE, add_seconds, instant
 from roomair.operators.series import elapsed, over_neighbours
 from roomair.plans.inputs import co2_series
 from roomair.session import cached
@@ -20,7 +21,8 @@ from roomair.sources.dataset import Dataset
 
 HORIZON = 30 * MINUTE
 
-_MEAN_MINUTES = (4, 10, 20, 40, 90)
+_MEAN_MINUTES = (4, 10, 30, 90)
+_MEMORY = max(_MEAN_MINUTES) * MINUTE
 # The measuring range of a sensor in ppm. Values beyond it are faults, and are modelled as its ends.
 _SENSOR_RANGE = (0.0, 10_000.0)
 # A departure from a recent mean beyond this many ppm gets a slope of its own.
@@ -34,11 +36,14 @@ def _clamped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _level(co2: str) -> Column:
+    return _clamped(F.col(co2), *_SENSOR_RANGE)
+
+
 def _features() -> dict[str, Column]:
-    level = _clamped(F.col("co2"), *_SENSOR_RANGE)
-    features = {"level": level}
+    features = {}
     for minutes in _MEAN_MINUTES:
-        departure = level - F.col(f"mean_{minutes}")
+        departure = F.col(f"above_mean_{minutes}")
         features[f"departure_{minutes}"] = departure
         features[f"rise_{minutes}"] = F.greatest(departure, F.lit(0.0))
         features[f"usual_{minutes}"] = _clamped(departure, -_USUAL_DEPARTURE, _USUAL_DEPARTURE)
@@ -51,14 +56,22 @@ def _predicted_change(model: LinearRegressionModel, features: Iterable[Column])
 
 
 def with_context(readings: DataFrame) -> DataFrame:
-    """Finite CO2 readings with their trailing means and, where there is one, the later ``actual_co2``."""
-    level = _clamped(F.col("co2"), *_SENSOR_RANGE)
+    """Finite CO2 readings with their distances from trailing means and any later ``actual_co2``."""
+    level = _level("co2")
 
     def context(series: WindowSpec) -> dict[str, Column]:
-        means = {f"mean_{span}": F.avg(level).over(elapsed(series, -span * MINUTE, 0)) for span in _MEAN_MINUTES}
-        return {**means, "actual_co2": F.max("co2").over(elapsed(series, HORIZON, HORIZON))}
+        def trailing(aggregate: Column, minutes: int) -> Column:
+            # Spark extends a growing frame by one row at a time, but adds up a sliding one afresh.
+            earlier = series.rangeBetween(Window.unboundedPreceding, -minutes * MINUTE * MICROS - 1)
+            return aggregate.over(series) - F.zeroifnull(aggregate.over(earlier))
+
+        departures = {
+            f"above_mean_{minutes}": level - trailing(F.sum(level), minutes) / trailing(F.count("*"), minutes)
+            for minutes in _MEAN_MINUTES
+        }
+        return departures | {"actual_co2": F.max("co2").over(elapsed(series, HORIZON, HORIZON))}
 
-    return over_neighbours(readings, ["device_id"], context, before=max(_MEAN_MINUTES) * MINUTE, after=HORIZON)
+    return over_neighbours(readings, ["device_id"], context, before=_MEMORY, after=HORIZON)
 
 
 def train(readings: DataFrame) -> Column:
@@ -68,10 +81,10 @@ def train(readings: DataFrame) -> Column:
     With nothing to learn from, the forecast is that nothing changes.
     """
     features = _features()
-    change = _clamped(F.col("actual_co2"), *_SENSOR_RANGE) - features["level"]
+    change = _level("actual_co2") - _level("co2")
     known = with_context(readings).where(F.col("actual_co2").isNotNull())
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LinearRegression(labelCol="change", weightCol="weight", solver="normal", regParam=1e-3)
+    regression = LinearRegression(labelCol="change", weightCol="weight", fitIntercept=False, regParam=1e-3)
 
     with cached(known.withColumns({**features, "change": change}).select(*features, "change")) as examples:
         if examples.isEmpty():
@@ -90,6 +103,6 @@ def co2_forecast(
     """Train on the readings before ``train_before``, and forecast each later one whose outcome is known."""
     readings, cut = co2_series(Dataset(spark, data_dir)), instant(train_before)
     forecast = train(readings.where(F.col("time_") < cut))
-    recent = readings.where(F.col("time_") >= add_seconds(cut, -max(_MEAN_MINUTES) * MINUTE))
+    recent = readings.where(F.col("time_") >= add_seconds(cut, -_MEMORY))
     scored = with_context(recent).where((F.col("time_") >= cut) & F.col("actual_co2").isNotNull())
     return scored.select("device_id", "time_", "co2", "actual_co2", forecast.alias("predicted_co2"))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from roomair.functions.columns import is_finite
 from roomair.functions.times import instant
 from roomair.schemas import CLIMATE_METRICS
+from roomair.session import materialize
 from roomair.sources.dataset import Dataset
 
 # The labels that sensors give, from best to worst.
 LABELS = ["excellent", "good", "fair", "poor"]
+# Finer than sensors are accurate, in ppm, % and °C.
+_GRID_STEPS = {"co2": 10.0, "humidity": 2.0, "temperature": 0.5}
 
 
 def with_label(readings: DataFrame) -> DataFrame:
@@ -24,16 +27,19 @@ def with_label(readings: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a decision tree to readings with finite metrics. Sensors label by thresholds, which suits a tree."""
-    examples = labelled.where(F.col("label").isNotNull())
-    if examples.isEmpty():
+    """Fit a decision tree to readings with finite metrics. Sensors label by thresholds, which suits a tree.
+
+    All readings are first counted on a grid, so the tree's repeated passes see few rows at any scale.
+    """
+    cells = [(F.rint(F.col(metric) / step) * step).alias(metric) for metric, step in _GRID_STEPS.items()]
+    counts = materialize(labelled.where(F.col("label").isNotNull()).groupBy("label", *cells).count(), "labels")
+    if counts.isEmpty():
         raise ValueError("There are no labelled readings to learn from")
-    # Declaring the classes saves the pass that would count them.
     classes = {"ml_attr": {"type": "nominal", "vals": LABELS}}
     index = (F.array_position(F.lit(LABELS), F.col("label")) - 1).alias("class", metadata=classes)
     features = VectorAssembler(inputCols=list(CLIMATE_METRICS), outputCol="features")
-    tree = DecisionTreeClassifier(labelCol="class", maxDepth=5, maxBins=128, seed=1)
-    return Pipeline(stages=[features, tree]).fit(examples.select(*CLIMATE_METRICS, index))
+    tree = DecisionTreeClassifier(labelCol="class", weightCol="count", maxDepth=5, maxBins=256, seed=1)
+    return Pipeline(stages=[features, tree]).fit(counts.select(*CLIMATE_METRICS, "count", index))
 
 
 def predict(model: PipelineModel, readings: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 A reading belongs to every deployment of its device's serial number whose period holds it, both ends
 included. This is an interval join, not an as-of join: a gap gives no location and an overlap gives
-several. Both joins have an equality key, so Spark broadcasts a dimension only while it is below the
-broadcast threshold, and otherwise shuffles and splits hot keys adaptively.
+several.
+
+While devices and deployments are below Spark's broadcast threshold, readings are joined to each in
+turn and are not shuffled at all. Beyond it the two are first joined to each other, so that readings
+are shuffled once, in a single join whose hot devices adaptive execution can split.
 """
 
 from datetime import datetime
@@ -11,7 +14,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomair.functions.times import instant, local_time
+from roomair.functions.times import DAY, instant, local_time
+from roomair.operators.series import over_earlier
+from roomair.session import fits_broadcast
+
+# Placements start on whole days, so their series are cut into longer blocks than those of readings.
+PLACEMENT_BLOCK_SECONDS = 32 * DAY
+_END_OF_TIME = 2**62
 
 PLACEMENT_KEY = ("serial_number", "start_time")
 
@@ -54,33 +63,66 @@ def co2_excess() -> Column:
 
 def attach_device(readings: DataFrame, devices: DataFrame, how: str = "left") -> DataFrame:
     """Readings with the serial number and name of their device."""
-    return readings.join(devices.select("device_id", "serial_number", "verbose_name"), "device_id", how)
+    return readings.join(_identities(devices), "device_id", how)
 
 
 def attach_deployment(
     readings: DataFrame, deployments: DataFrame, as_of: datetime | None, how: str = "left"
 ) -> DataFrame:
     """Readings that have a serial number, with each deployment whose period holds their ``time_``."""
-    periods = deployments.drop("verbose_name", "workspace_id").withColumnRenamed("serial_number", "_serial")
-    holds_reading = [
-        F.col("serial_number") == F.col("_serial"),
-        F.col("time_").between(F.col("start_time"), period_end(as_of)),
-    ]
-    return readings.join(periods, holds_reading, how).drop("_serial")
+    return _join_periods(readings, _periods(deployments, as_of), "serial_number", how)
 
 
-def place(readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None) -> DataFrame:
-    """One row per reading and deployment that holds it. Readings without a location drop out."""
-    return attach_deployment(attach_device(readings, devices, "inner"), deployments, as_of, "inner")
+def place(
+    readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None, how: str = "inner"
+) -> DataFrame:
+    """Readings with their device and each deployment that holds them.
 
+    Those without a location drop out, unless ``how`` is ``left``: then they stay once, with nulls.
+    """
+    identities, periods = _identities(devices), _periods(deployments, as_of)
+    if fits_broadcast(identities) and fits_broadcast(deployments):
+        return attach_deployment(attach_device(readings, devices, how), deployments, as_of, how)
+    if how == "left":
+        periods = periods.unionByName(_idle_periods(devices, periods), allowMissingColumns=True)
+    return _join_periods(readings, identities.join(periods, "serial_number"), "device_id", how)
 
-def locate(
-    readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None
-) -> DataFrame:
+
+def locate(readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None) -> DataFrame:
     """Clean readings as ``LOCATED_COLUMNS`` and ``start_time``, once per deployment that holds them.
 
     A reading of an unknown device, or outside every period, stays once with nulls.
     """
-    joined = attach_deployment(attach_device(readings, devices), deployments, as_of)
-    derived = {"time_utc": F.col("time_"), "time_europe_london": local_time("time_"), "co2_excess": co2_excess()}
+    joined = place(readings, devices, deployments, as_of, "left").withColumnRenamed("time_", "time_utc")
+    derived = {"time_europe_london": local_time("time_utc"), "co2_excess": co2_excess()}
     return joined.withColumns(derived).selectExpr(*LOCATED_COLUMNS, "start_time")
+
+
+def _identities(devices: DataFrame) -> DataFrame:
+    return devices.select("device_id", "serial_number", "verbose_name")
+
+
+def _periods(deployments: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Deployments with their ``_first`` and ``_last`` microsecond."""
+    bounds = {"_first": F.unix_micros("start_time"), "_last": F.unix_micros(period_end(as_of))}
+    return deployments.drop("verbose_name", "workspace_id").withColumns(bounds)
+
+
+def _idle_periods(devices: DataFrame, periods: DataFrame) -> DataFrame:
+    """The times before, between and after a sensor's periods, through which a reading still finds its device."""
+    spans = periods.where("_first <= _last").select("serial_number", "start_time", "_first", "_last")
+    reach = {"_reach": (F.max, F.col("_last"))}
+    before_each = over_earlier(spans, ["serial_number"], ["start_time"], reach, block_seconds=PLACEMENT_BLOCK_SECONDS)
+    serials = spans.unionByName(devices.select("serial_number"), allowMissingColumns=True)
+    after_all = serials.groupBy("serial_number").agg(F.max("_last").alias("_reach"))
+    idle = before_each.unionByName(after_all, allowMissingColumns=True).select(
+        "serial_number",
+        F.coalesce(F.col("_reach") + 1, F.lit(-_END_OF_TIME)).alias("_first"),
+        F.coalesce(F.col("_first") - 1, F.lit(_END_OF_TIME)).alias("_last"),
+    )
+    return idle.where("_first <= _last")
+
+
+def _join_periods(readings: DataFrame, periods: DataFrame, key: str, how: str) -> DataFrame:
+    holds_reading = F.expr(f"{key} = _key AND unix_micros(time_) >= _first AND unix_micros(time_) <= _last")
+    return readings.join(periods.withColumnRenamed(key, "_key"), holds_reading, how).drop("_key", "_first", "_last")

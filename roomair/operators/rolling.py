@@ -32,7 +32,7 @@ def rolling_rows(
     reach = max(preceding for _, preceding in frames.values())
     lead_ins = _lead_ins(blocked, keys, order, value, reach).withColumn("_own", F.lit(False))
     together = blocked.withColumn("_own", F.lit(True)).unionByName(lead_ins, allowMissingColumns=True)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_rows_back"), *order)
+    in_block = Window.partitionBy("_block", *keys).orderBy(F.desc_nulls_last("_rows_back"), *order)
     statistics = {
         name: aggregate(value).over(in_block.rowsBetween(-preceding, 0))
         for name, (aggregate, preceding) in frames.items()
@@ -44,7 +44,7 @@ def _lead_ins(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int
 ) -> DataFrame:
     """For each block, the ``reach`` values before it. ``_rows_back`` is 0 for the nearest."""
-    last_rows = top_rows(blocked, [*keys, "_block"], [F.desc(name) for name in order], reach, "_from_end")
+    last_rows = top_rows(blocked, ["_block", *keys], [F.desc(name) for name in order], reach, "_from_end")
     tails = last_rows.groupBy(*keys, "_block").agg(
         F.sort_array(F.collect_list(F.struct("_from_end", value)))[value].alias("_tail")
     )

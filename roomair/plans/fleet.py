@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from roomair.functions.columns import all_of, computed_once, finite, first_that_applies, is_finite
 from roomair.functions.times import DAY, instant, seconds_between, utc_date
 from roomair.operators import snapshots
-from roomair.operators.cleaning import timed_samples
 from roomair.operators.graphs import connected_components
 from roomair.operators.placement import period_end
 from roomair.operators.series import elapsed, find_runs, over_earlier, over_neighbours
 from roomair.operators.snapshots import SNAPSHOT_VERSION
 from roomair.operators.statistics import most_frequent
-from roomair.plans.inputs import co2_series
+from roomair.plans.inputs import co2_series, timed
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
@@ -102,7 +101,7 @@ def radio_link_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sample delivered several times is one uplink.
     """
-    samples = timed_samples(Dataset(spark, data_dir).raw_samples)
+    samples = timed(Dataset(spark, data_dir))
     uplinks = samples.select("device_id", "instant", "lorawan_datarate", "lorawan_rssi", "lorawan_snr").distinct()
     signals = {"rssi": finite("lorawan_rssi"), "snr": finite("lorawan_snr")}
     by_rate = uplinks.groupBy("device_id", utc_date("instant").alias("day"), "lorawan_datarate").agg(

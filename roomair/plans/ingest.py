@@ -17,10 +17,10 @@ from roomair.loads.clean import rebuild_clean
 from roomair.loads.deployments import sync_deployments
 from roomair.loads.devices import sync_devices
 from roomair.loads.samples import load_samples
-from roomair.operators.cleaning import timed_samples
 from roomair.operators.history import HOUR_KEY, match_batches
 from roomair.operators.placement import LOCATED_COLUMNS
 from roomair.operators.snapshots import with_attributes
+from roomair.plans.inputs import timed
 from roomair.schemas import RAW_COLUMNS
 from roomair.session import concurrently
 from roomair.settings import REPORT_TIME
@@ -80,7 +80,7 @@ def clean_range_rebuild(
     """Rebuild the whole hours ``[start, end)`` of the clean table from raw samples, and return the table."""
     data, hours = Dataset(spark, data_dir), hours_between(start, end)
     store = open_store(data, store_dir, CLEAN)
-    rebuild_clean(store, hours, timed_samples(data.raw_samples).where(in_hours("instant", hours)))
+    rebuild_clean(store, hours, timed(data).where(in_hours("instant", hours)))
     return store.clean.read()
 
 

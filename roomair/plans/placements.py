@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomair.functions.columns import first_that_applies, is_finite
-from roomair.functions.times import DAY, local_date
-from roomair.operators.placement import PLACEMENT_KEY, attach_deployment, attach_device, co2_excess
+from roomair.functions.times import local_date
+from roomair.operators.placement import PLACEMENT_BLOCK_SECONDS, PLACEMENT_KEY, co2_excess
 from roomair.operators.series import number_rows, over_earlier
 from roomair.operators.statistics import exact_quantiles, most_frequent
-from roomair.plans.inputs import placed, placed_co2
+from roomair.plans.inputs import located, placed, placed_co2
 from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 
-# Placements start on whole days, so their series are cut into longer blocks than those of readings.
-_BLOCK_SECONDS = 32 * DAY
-
 
 def device_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every placement of each device, numbered from the newest. A device never placed appears once."""
@@ -29,7 +26,7 @@ def device_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
         ["start_time"],
         "latest_",
         descending=True,
-        block_seconds=_BLOCK_SECONDS,
+        block_seconds=PLACEMENT_BLOCK_SECONDS,
     )
     history = data.devices.join(numbered, "serial_number", "left").fillna({"latest_": 1})
     return history.select("device_id", "serial_number", "verbose_name", *details, "latest_")
@@ -48,7 +45,7 @@ def placement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         ["serial_number"],
         ["start_time"],
         {"any_open": (F.max, F.isnull("end_time")), "reach": (F.max, F.when(~inverted, F.col("end_time")))},
-        block_seconds=_BLOCK_SECONDS,
+        block_seconds=PLACEMENT_BLOCK_SECONDS,
     )
     any_open, reach, start = F.col("any_open"), F.col("reach"), F.col("start_time")
     issue = first_that_applies(
@@ -68,10 +65,8 @@ def placement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unplaced_readings(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
     """Per device, why readings have no location, so that the register or the sheet can be fixed."""
     data = Dataset(spark, data_dir)
-    deployments = data.deployments
-    first_starts = deployments.groupBy("serial_number").agg(F.min("start_time").alias("first_start"))
-    readings = attach_device(data.clean_readings, data.devices)
-    unplaced = attach_deployment(readings, deployments, as_of, "left_anti")
+    first_starts = data.deployments.groupBy("serial_number").agg(F.min("start_time").alias("first_start"))
+    unplaced = located(data, as_of).where(F.isnull("start_time")).withColumnRenamed("time_utc", "time_")
     reason = first_that_applies(
         {
             "unknown_device": F.isnull("serial_number"),

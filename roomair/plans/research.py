@@ -10,7 +10,7 @@ from roomair.operators import cleaning, views
 from roomair.operators.placement import LOCATED_COLUMNS, READING_ORDER
 from roomair.operators.series import over_neighbours
 from roomair.operators.statistics import column_profile
-from roomair.plans.inputs import co2_series, located
+from roomair.plans.inputs import co2_series, located, timed
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
 from roomair.sources import catalog
 from roomair.sources.dataset import Dataset
@@ -18,7 +18,7 @@ from roomair.sources.dataset import Dataset
 
 def clean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw samples merged into one complete reading per device and minute."""
-    return cleaning.complete_minutes(cleaning.timed_samples(Dataset(spark, data_dir).raw_samples))
+    return cleaning.complete_minutes(timed(Dataset(spark, data_dir)))
 
 
 def two_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def two_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This rescues the partial samples that straddle an odd minute.
     """
-    samples = cleaning.timed_samples(Dataset(spark, data_dir).raw_samples)
+    samples = timed(Dataset(spark, data_dir))
     slots = samples.groupBy("device_id", slot_start("instant", 2 * MINUTE).alias("time_"))
     merged = slots.agg(*cleaning.maxima(), F.count_distinct("instant").alias("instants"))
     return merged.where(cleaning.is_complete())

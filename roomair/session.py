@@ -55,6 +55,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/roomair/{label}-{uuid.uuid4().hex}"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within its threshold for broadcast joins."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read from there.
 

@@ -22,12 +22,12 @@ _SCHEMAS = PAYLOAD_SCHEMAS | TABLE_SCHEMAS
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of few splits among all cores; a scan of many is left as it is.
+    """Share a scan among all cores if it would leave most of them idle. A large scan is left as it is.
 
-    JSON compresses so well that a single split can hold minutes of parsing.
+    Text that needs parsing compresses so well that a single split can hold minutes of work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from roomair.operators.keyed import newest, without_keys
 from roomair.sources.folders import Location
 
 PARTITION = "part"
-_NO_TIME = 0
+_NO_TIME = -1
 _PENDING = "_pending"
 _STAGED_ROWS = "rows"
 _STAGED_PARTITIONS = "partitions.json"
@@ -98,6 +98,10 @@ class Table:
         """The rows of a table split by time that lie in the numbered hours."""
         return self.read(self.partitions_of_hours(hours)).where(self._within(hours))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in."""
+        return self.read(self.partitions_of(rows)) if self.location.exists() else self._empty()
+
     def read_from(self, hour: int) -> DataFrame:
         """The rows of a table split by time, from the partition that holds the numbered hour onwards."""
         (first,) = self.partitions_of_hours([hour])
@@ -107,11 +111,12 @@ class Table:
         """Create the table, with ``rows`` or empty. A table that exists is left as it is."""
         if self.location.exists():
             return
-        if rows is None:
-            self.location.make_folder()
-            return
         with self.location.drafted() as draft:
-            self._writer(rows).parquet(draft.path)
+            if rows is not None:
+                self._writer(rows).parquet(draft.path)
+            if not any(name.startswith(PARTITION) for name in draft.names()):
+                # One empty file shows any reader the schema and the partition column.
+                self._empty().write.parquet(f"{draft.path}/{PARTITION}={_NO_TIME}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored files alone."""
@@ -193,9 +198,12 @@ class Table:
         rows = self.spark.read.schema(self.spec.schema).parquet(*sorted(paths))
         return rows.drop(PARTITION)
 
+    def _empty(self) -> DataFrame:
+        return self._scan([]).limit(0)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         # Starting from this table's session keeps adaptive execution on for the rows of a micro-batch.
-        return self._scan([]).limit(0).union(rows.to(self.spec.schema))
+        return self._empty().union(rows.to(self.spec.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a hot partition over many tasks and gives a small one a single file.
@@ -215,7 +223,7 @@ class Table:
         self._overwrite(rows)
         # A dynamic overwrite skips the partitions for which it has no rows.
         for emptied in (partitions & self.partitions()) - self.partitions_of(rows):
-            rows.limit(0).write.mode("overwrite").parquet(self._folder(emptied))
+            self._empty().write.mode("overwrite").parquet(self._folder(emptied))
 
     def _unfinished_stage(self) -> Location | None:
         pending = self.location / _PENDING

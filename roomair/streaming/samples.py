@@ -72,8 +72,7 @@ def follow_distinct_samples(store: Store, feed: Feed) -> StreamingQuery:
 
     def append_unseen(samples: DataFrame, _: int) -> None:
         with cached(samples.selectExpr("device_id", "instant AS time_", *CLEAN_METRICS).distinct()) as arrived:
-            seen = table.read(table.partitions_of(arrived))
-            table.append(without_keys(arrived, seen, arrived.columns))
+            table.append(without_keys(arrived, table.read_near(arrived), arrived.columns))
 
     return feed.start(_samples(store, feed), append_unseen)
 
