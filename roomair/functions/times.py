@@ -1,7 +1,6 @@
 """Instants, wall-clock times and calendar days. No result depends on the session's time zone."""
 
-from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +43,11 @@ def hours_between(start: datetime, end: datetime) -> range:
     return range(*map(int, bounds))
 
 
+def hour_start(hour: int) -> datetime:
+    """The instant at which a numbered hour begins."""
+    return datetime.fromtimestamp(hour * HOUR, UTC)
+
+
 def add_seconds(time: ColumnLike, seconds: int) -> Column:
     """The instant that many elapsed seconds later, whatever the clocks do meanwhile."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
@@ -64,18 +68,16 @@ def slot_start(time: ColumnLike, seconds: int) -> Column:
     return F.timestamp_seconds(slot_number(time, seconds) * seconds)
 
 
-def in_hours(time: ColumnLike, hours: range) -> Column:
-    """Whether the instant lies in a range of numbered hours. Parquet scans can apply this filter."""
-    start, end = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (hours.start, hours.stop))
-    return (as_column(time) >= start) & (as_column(time) < end)
+def in_range(time: ColumnLike, start: datetime | None, end: datetime | None) -> Column:
+    """Whether the instant lies in ``[start, end)``, in a form that scans can apply. None is an open bound."""
+    time = as_column(time)
+    not_before = time >= instant(start) if start else time.isNotNull()
+    return not_before & (time < instant(end)) if end else not_before
 
 
-def on_utc_days(time: ColumnLike, days: Collection[date]) -> Column:
-    """Whether the instant lies on one of the UTC days, with bounds that Parquet scans can apply."""
-    if not days:
-        return F.lit(False)
-    first, last = ((day - date(1970, 1, 1)).days for day in (min(days), max(days)))
-    return in_hours(time, range(first * 24, (last + 1) * 24)) & utc_date(time).isin(list(days))
+def in_hours(time: ColumnLike, hours: range) -> Column:
+    """Whether the instant lies in a range of numbered hours."""
+    return in_range(time, hour_start(hours.start), hour_start(hours.stop))
 
 
 def utc_date(time: ColumnLike) -> Column:

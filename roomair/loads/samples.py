@@ -8,7 +8,8 @@ from roomair.operators.constraints import check_samples, repeated_keys
 from roomair.operators.verdicts import ACCEPTED
 from roomair.schemas import INTEGER, METRICS, RAW_SAMPLES, TEXT, record
 from roomair.session import frozen
-from roomair.sources.store import RAW, Store
+from roomair.sources.dataset import RAW
+from roomair.sources.store import Store
 from roomair.sources.table import TableSpec
 
 # Identical rows are set aside once, with the number of their ``copies``.
@@ -34,13 +35,15 @@ def load_samples(store: Store, raw: DataFrame) -> None:
 
     # Most rows are valid and alone with their key. Only the others are grouped and compared in full.
     with frozen(repeated_keys(rows, _SAMPLE_KEY).withColumnRenamed("copies", "rivals")) as repeated:
+        valid = F.col("status") == ACCEPTED
         checked = check_samples(rows).join(repeated, _SAMPLE_KEY, "left")
-        undisputed = (F.col("status") == ACCEPTED) & F.isnull("rivals")
+        checked = checked.withColumn("device_id", F.when(valid, F.col("id")).otherwise(F.col("device_id")))
+        undisputed = valid & F.isnull("rivals")
         with frozen(_distinct_rows(checked.where(~undisputed))) as disputed:
             settled = _settle(disputed)
             store.table(REJECTED_SAMPLES).upsert(settled.where("copies > 0"), RAW_SAMPLES.names)
             kept = checked.where(undisputed).unionByName(settled.where("wins"), allowMissingColumns=True)
-            store.raw.replace(partitions, lambda _: kept.withColumn("device_id", F.col("id")))
+            store.raw.replace(partitions, lambda _: kept)
 
 
 def _distinct_rows(checked: DataFrame) -> DataFrame:

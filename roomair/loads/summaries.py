@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from roomair.functions.columns import finite
-from roomair.functions.times import on_utc_days, utc_date
+from roomair.functions.times import utc_date
 from roomair.operators.statistics import CLIMATE_SUMMARY, climate_summary
 from roomair.schemas import INTEGER, TEXT, record
-from roomair.session import cached
+from roomair.session import frozen
 from roomair.sources.store import Store
 from roomair.sources.table import TableSpec
 
@@ -33,13 +33,12 @@ def zone_days(placed: DataFrame) -> DataFrame:
 
 
 def refresh_zone_days(store: Store, placed: DataFrame, changed: DataFrame) -> None:
-    """Recompute, from ``placed`` readings, the zone statistics of the UTC days that ``changed`` readings touch.
+    """Recompute from ``placed`` readings the statistics of the UTC days that ``changed`` readings touch.
 
     Recomputing a day, rather than adding to it, also takes in corrected and deleted readings.
     """
-    with cached(changed.select(utc_date("time_").alias("day")).distinct()) as days:
-        readings = placed.where(on_utc_days("time_", [row.day for row in days.collect()]))
-        store.table(ZONE_DAYS).upsert(zone_days(readings), ["day"], scope=days)
+    with frozen(changed.select(utc_date("time_").alias("day")).distinct()) as days:
+        store.table(ZONE_DAYS).upsert(zone_days(placed).join(days, "day", "left_semi"), ["day"], scope=days)
 
 
 def refresh_active_devices(store: Store, samples: DataFrame) -> None:
@@ -47,5 +46,5 @@ def refresh_active_devices(store: Store, samples: DataFrame) -> None:
     # Ids are hashed first because a sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), _SKETCH_BITS)
     days = samples.groupBy(utc_date("instant").alias("day"))
-    with cached(days.agg(F.count("*").alias("samples"), sketch.alias("sketch"))) as summaries:
+    with frozen(days.agg(F.count("*").alias("samples"), sketch.alias("sketch"))) as summaries:
         store.table(ACTIVE_DEVICES).upsert(summaries, ["day"])

@@ -16,7 +16,6 @@ from roomair.operators.colocation import SLOT_SECONDS, shared_levels
 from roomair.operators.placement import place
 from roomair.operators.series import over_neighbours
 from roomair.operators.statistics import correlation
-from roomair.plans.inputs import timed
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
@@ -135,7 +134,7 @@ def sensor_fault_scores(
     """
     data = Dataset(spark, data_dir)
     placed = place(data.clean_readings.where(is_finite("co2")), data.devices, data.deployments, as_of)
-    signals = materialize(daily_signals(data.clean_readings, placed, timed(data)), "signals")
+    signals = materialize(daily_signals(data.clean_readings, placed, data.timed_samples()), "signals")
 
     score, zero = learn_scores(signals), F.lit(0.0)
     troubles = {

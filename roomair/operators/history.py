@@ -5,6 +5,7 @@ A response is judged within its own row, so validation needs no shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,26 @@ HOUR_KEY = ("workspace_id", "batch_hour")
 RESPONSE_VERSION = ("fetched_at", "response_id")
 
 _DEVICE = record(id=TEXT, serialNumber=TEXT, verboseName=TEXT, history=TEXT)
-# Every value is read as text: numbers may come quoted, and a wrong one must be seen rather than lost.
-_SAMPLES = ArrayType(record(time=TEXT, **{name.upper(): TEXT for name in METRICS.names}))
+# The key under which a sample holds each metric.
+_METRIC_OF_KEY = {field.name.upper(): field for field in METRICS}
+_NUMBER_KEYS = [key for key, field in _METRIC_OF_KEY.items() if field.dataType == NUMBER]
+_SAMPLE = record(time=TEXT, **{key: field.dataType for key, field in _METRIC_OF_KEY.items()})
+_SAMPLE_AS_TEXT = record(**dict.fromkeys(_SAMPLE.names, TEXT))
+
+
+def _samples(history: Column) -> Column:
+    """The typed samples of a history, or null if it is not a JSON array of objects.
+
+    A history whose numbers are not all plain is read again as text, to take in the quoted ones. A
+    sample in which some number is still unreadable is left without a time, which makes it invalid.
+    """
+
+    def from_text(sample: Column) -> Column:
+        bad_number = any_of(~is_number(sample[key]) for key in _NUMBER_KEYS)
+        return sample.withField("time", F.when(bad_number, None).otherwise(sample["time"])).try_cast(_SAMPLE)
+
+    as_text = decode_json(history, ArrayType(_SAMPLE_AS_TEXT))
+    return F.coalesce(decode_json(history, ArrayType(_SAMPLE)), F.transform(as_text, from_text))
 
 
 def listed_devices(body: Column | str) -> Column:
@@ -39,7 +58,7 @@ def listed_devices(body: Column | str) -> Column:
             F.lower(device["id"]).alias("device_id"),
             device["serialNumber"].alias("serial_number"),
             device["verboseName"].alias("verbose_name"),
-            decode_json(history, _SAMPLES).alias("samples"),
+            _samples(history).alias("samples"),
         )
 
     # The slower second reading is only reached by lists in which some element is not an object.
@@ -52,11 +71,17 @@ def in_batch_hour(time: Column) -> Column:
     return (time >= F.col("batch_hour")) & (time < add_seconds("batch_hour", HOUR))
 
 
-def _with_instants(device: Column) -> Column:
-    timed = F.transform(
-        device["samples"], lambda sample: sample.withField("instant", parse_instant(sample["time"]))
-    )
-    return device.withField("samples", timed)
+@cache
+def _timed_devices() -> Column:
+    """``listed_devices`` with each sample's ``instant``. The expression is large, so it is built only once."""
+
+    def with_instant(sample: Column) -> Column:
+        return sample.withField("instant", parse_instant(sample["time"]))
+
+    def with_instants(device: Column) -> Column:
+        return device.withField("samples", F.transform(device["samples"], with_instant))
+
+    return F.transform(listed_devices("body"), with_instants)
 
 
 def _has_broken_history(device: Column) -> Column:
@@ -64,9 +89,8 @@ def _has_broken_history(device: Column) -> Column:
 
 
 def _is_bad_sample(sample: Column) -> Column:
-    bad_numbers = [~is_number(sample[field.name.upper()]) for field in METRICS if field.dataType == NUMBER]
     too_long = [F.length(sample[name.upper()]) > limit for name, limit in length_limits(METRICS).items()]
-    return any_of([sample["instant"].isNull(), *bad_numbers, *too_long])
+    return any_of([sample["instant"].isNull(), *too_long])
 
 
 def _has_bad_sample(device: Column) -> Column:
@@ -105,7 +129,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     counted = {"samples": instants, "outside_hour": F.filter(instants, lambda time: ~in_batch_hour(time))}
     is_accepted = F.col("status") == ACCEPTED
     return (
-        responses.withColumn("devices", computed_once(F.transform(listed_devices("body"), _with_instants)))
+        responses.withColumn("devices", computed_once(_timed_devices()))
         .withColumn("status", computed_once(status))
         .withColumns({name: F.when(is_accepted, F.size(array).cast("long")) for name, array in counted.items()})
     )
@@ -123,7 +147,7 @@ def flatten_samples(responses: DataFrame, carried: Sequence[str]) -> DataFrame:
     """
     devices = responses.select(*carried, F.inline("devices"))
     samples = devices.withColumn("sample", F.explode("samples"))
-    metrics = {field.name: F.col(f"sample.{field.name.upper()}").try_cast(field.dataType) for field in METRICS}
+    metrics = {field.name: F.col(f"sample.{key}") for key, field in _METRIC_OF_KEY.items()}
     return samples.select(
         *carried,
         "serial_number",
@@ -161,12 +185,11 @@ def match_batches(samples: DataFrame, batches: DataFrame, how: str = "inner") ->
 
 def metric_values(samples: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per sample and listed metric that has a value, as ``number_value`` or ``text_value``."""
-    known = {field.name.upper(): field for field in METRICS}
-    if not metrics or not set(metrics) <= set(known):
-        raise ValueError(f"Choose metrics from {', '.join(known)}; got {list(metrics)}")
+    if not metrics or not set(metrics) <= set(_METRIC_OF_KEY):
+        raise ValueError(f"Choose metrics from {', '.join(_METRIC_OF_KEY)}; got {list(metrics)}")
 
     def value_of(metric: str) -> Column:
-        value, numeric = F.col(known[metric].name), known[metric].dataType == NUMBER
+        value, numeric = F.col(_METRIC_OF_KEY[metric].name), _METRIC_OF_KEY[metric].dataType == NUMBER
         return F.struct(
             F.lit(metric).alias("metric"),
             (value if numeric else F.lit(None).cast(NUMBER)).alias("number_value"),

@@ -1,19 +1,25 @@
 """The two research views. Both are lazy, so an edited placement changes past readings at once."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.functions.times import DAY, instant, local_date, slot_number, wall_clock
+from roomair.functions.times import DAY, local_date, slot_number, wall_clock
 from roomair.operators.keyed import top_rows
 from roomair.operators.placement import READING_ORDER, locate
 from roomair.operators.rolling import rolling_rows
-from roomair.operators.statistics import SUMMARIES
 from roomair.schemas import CLIMATE_METRICS
 from roomair.settings import LOCAL_ZONE
 
 ROWS_PER_BLOCK = 250_000
+# Two numbers for each of this many zone-days can always be broadcast. Any other zone-day holds less
+# than one row in this many, so it is a small task as it is.
+_BUSIEST_DAYS = 200_000
+
+_DAILY_LEVELS = ("area", "zone")
+_PARTIAL_TOTALS = ("min", "max", "sum", "count")
+_DAILY_STATISTICS = {"min": "min({0}_min)", "mean": "try_divide(sum({0}_sum), sum({0}_count))", "max": "max({0}_max)"}
 
 # Rolling CO2 statistics of a zone: the aggregate, and how many earlier rows it covers.
 ROLLING_FRAMES = {
@@ -50,40 +56,44 @@ EXTRACT_COLUMNS = (
 )
 
 
-def _with_daily(rows: DataFrame, located: DataFrame, level: str, zone: str, aggregates: list) -> DataFrame:
-    """Join to ``rows`` the aggregates of ``located`` per name of ``level`` and day.
-
-    The key is a struct, so a null name matches itself under plain equality. That lets Spark see
-    that the join cannot change the rows, and drop it when a query uses none of its columns.
-    """
-    group = F.struct(level, local_date("time_utc", zone).alias("day"))
-    daily = located.groupBy(group.alias("_group")).agg(*aggregates)
-    return rows.withColumn("_group", group).join(daily, "_group", "left").drop("_group")
-
-
-def with_daily_stats(rows: DataFrame, located: DataFrame, level: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Add to ``rows`` nine statistics, such as ``co2_area_min``, of ``located`` per ``level`` and day.
+def with_daily_stats(rows: DataFrame, located: DataFrame, time_zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add to ``rows`` the statistics, such as ``co2_area_min``, of ``located`` per area, zone and day.
 
-    Equal names pool across sites, and so do all readings without a location.
+    Equal names pool across sites, and so do all readings without a location. Both levels come from
+    the same partial totals, so the readings are aggregated once.
     """
-    aggregates = [
-        summary(metric).alias(f"{metric}_{level}_{label}")
-        for label, summary in SUMMARIES.items()
-        for metric in CLIMATE_METRICS
-    ]
-    return _with_daily(rows, located, level, zone, aggregates)
+    day = local_date("time_utc", time_zone).alias("day")
+    totals = located.groupBy(*_DAILY_LEVELS, day).agg(
+        *(F.expr(f"{total}({metric}) AS {metric}_{total}") for metric in CLIMATE_METRICS for total in _PARTIAL_TOTALS)
+    )
+    for level in _DAILY_LEVELS:
+        statistics = [
+            F.expr(formula.format(metric)).alias(f"{metric}_{level}_{label}")
+            for label, formula in _DAILY_STATISTICS.items()
+            for metric in CLIMATE_METRICS
+        ]
+        # In a struct a null name matches itself under plain equality. That lets Spark see that the
+        # join cannot change the rows, and drop it when a query uses none of its columns.
+        daily = totals.groupBy(F.struct(level, "day").alias("_group")).agg(*statistics)
+        rows = rows.withColumn("_group", F.struct(level, day)).join(daily, "_group", "left").drop("_group")
+    return rows
 
 
 def with_rolling_co2(located: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``ROLLING_FRAMES`` over the rows of each zone name, from all devices and across days and gaps.
 
-    A zone's day is cut into as many spans of time as it needs to have about ``rows_per_block`` in each.
+    A block is one zone's day. The busiest are cut into as many spans of time as they need to have about
+    ``rows_per_block`` in each. Which days are cut affects only the size of tasks, never a result.
     """
-    sized = _with_daily(located, located, "zone", "UTC", [F.count("*").alias("_day_rows")])
-    span = DAY / F.ceil(F.col("_day_rows") / rows_per_block)
-    day_start = slot_number("time_utc", DAY) * DAY
-    block_start = day_start + F.floor(F.floor((F.unix_seconds("time_utc") - day_start) / span) * span)
-    return rolling_rows(sized, ["zone"], READING_ORDER, block_start, "co2", ROLLING_FRAMES).drop("_day_rows")
+    zone_day = F.xxhash64("zone", slot_number("time_utc", DAY)).alias("_zone_day")
+    spans = located.groupBy(zone_day).agg(F.ceil(F.count("*") / rows_per_block).alias("_spans"))
+    busiest = spans.where("_spans > 1").orderBy(F.desc("_spans"), "_zone_day").limit(_BUSIEST_DAYS)
+    sized = located.select("*", zone_day).join(busiest, "_zone_day", "left").fillna({"_spans": 1})
+
+    second = F.pmod(F.unix_seconds("time_utc"), F.lit(DAY))
+    span_start = F.floor(F.floor(second * F.col("_spans") / DAY) * DAY / F.col("_spans"))
+    block = F.unix_seconds("time_utc") - second + span_start
+    return rolling_rows(sized, ["zone"], READING_ORDER, block, "co2", ROLLING_FRAMES).drop("_zone_day", "_spans")
 
 
 def reading(
@@ -91,16 +101,14 @@ def reading(
     devices: DataFrame,
     deployments: DataFrame,
     as_of: datetime | None,
-    zone: str = LOCAL_ZONE,
+    time_zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Every located reading with the daily statistics of its area and zone, and its zone's rolling CO2.
 
-    Days are cut in the time zone ``zone``. A query pays only for the statistics that it selects.
+    Days are cut in ``time_zone``. A query pays only for the statistics that it selects.
     """
     located = locate(clean, devices, deployments, as_of)
-    rows = with_rolling_co2(located).drop("start_time")
-    for level in ("area", "zone"):
-        rows = with_daily_stats(rows, located, level, zone)
+    rows = with_daily_stats(with_rolling_co2(located).drop("start_time"), located, time_zone)
     return rows.selectExpr(*(name for name in rows.columns if name not in ROLLING_FRAMES), *ROLLING_FRAMES)
 
 
@@ -121,7 +129,5 @@ def site_extract(readings: DataFrame, site_pattern: str, first: datetime, last:
 
     Both bounds are included, and the pattern is case-sensitive.
     """
-    # No clock is a day away from UTC. These wider bounds reach the scan, which local time cannot.
-    near = F.col("time_utc").between(instant(first - timedelta(days=1)), instant(last + timedelta(days=1)))
     within = F.col("time_europe_london").between(wall_clock(first), wall_clock(last))
-    return readings.where(near & within & F.col("site").like(site_pattern)).select(*EXTRACT_COLUMNS)
+    return readings.where(within & F.col("site").like(site_pattern)).select(*EXTRACT_COLUMNS)

@@ -1,13 +1,13 @@
 """Indoor climate by place and time. Place names match exactly, and a missing name is a name of its own."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomair.functions.columns import any_of, finite, is_finite
-from roomair.functions.times import instant, local_date, local_time
+from roomair.functions.times import as_aware, local_date, local_time
 from roomair.loads.summaries import ZONE_DAYS, refresh_zone_days, zone_days
 from roomair.operators.cleaning import complete_minutes, timed_samples
 from roomair.operators.placement import co2_excess, place
@@ -46,10 +46,16 @@ def zone_daily_stats_incremental(
     from the earlier readings.
     """
     data = Dataset(spark, data_dir)
-    store, readings, is_new = open_store(data, store_dir), placed(data, as_of), F.col("time_") >= instant(since)
+    store = open_store(data, store_dir)
+
+    def placed_between(start: datetime | None, end: datetime | None) -> DataFrame:
+        return place(data.clean_between(start, end), data.devices, data.deployments, as_of)
+
     table = store.table(ZONE_DAYS)
-    table.create(zone_days(readings.where(~is_new)))
-    refresh_zone_days(store, readings, changed=data.clean_readings.where(is_new))
+    if not table.location.exists():
+        table.create(zone_days(placed_between(None, since)))
+    first_day = datetime.combine(as_aware(since).astimezone(UTC), time(), UTC)
+    refresh_zone_days(store, placed_between(first_day, None), changed=data.clean_between(since, None))
     return table.read()
 
 

@@ -12,7 +12,6 @@ from roomair.operators.history import check_responses
 from roomair.operators.series import find_gaps
 from roomair.operators.statistics import exact_quantiles
 from roomair.operators.verdicts import ACCEPTED
-from roomair.plans.inputs import timed
 from roomair.schemas import CLEAN_METRICS
 from roomair.settings import MAX_STEP_SECONDS
 from roomair.sources.dataset import Dataset
@@ -33,7 +32,7 @@ def clean_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day, the minutes that cleaning keeps, and which metrics the others lacked."""
-    samples = timed(Dataset(spark, data_dir))
+    samples = Dataset(spark, data_dir).timed_samples()
     minutes = samples.groupBy("device_id", slot_start("instant", MINUTE).alias("minute")).agg(
         F.count("*").alias("samples"), *(F.count(metric).alias(metric) for metric in CLEAN_METRICS)
     )
@@ -82,7 +81,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after: int = 2
 
     This shows how far back hours must be loaded again.
     """
-    deliveries = timed(Dataset(spark, data_dir))
+    deliveries = Dataset(spark, data_dir).timed_samples()
     samples = deliveries.groupBy("device_id", "instant").agg(F.min("received_at").alias("received_at"))
     delays = samples.select(
         utc_date("instant").alias("day"), F.floor(seconds_between("instant", "received_at")).alias("delay")
@@ -94,7 +93,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after: int = 2
 
 def reporting_gaps(spark: SparkSession, data_dir: str, max_step: int = MAX_STEP_SECONDS) -> DataFrame:
     """Every period of more than ``max_step`` seconds in which a sensor fell silent and then came back."""
-    gaps = find_gaps(timed(Dataset(spark, data_dir)), ["device_id"], "instant", max_step)
+    gaps = find_gaps(Dataset(spark, data_dir).timed_samples(), ["device_id"], "instant", max_step)
     return gaps.withColumn("gap_seconds", F.floor(seconds_between("gap_start", "gap_end")))
 
 
@@ -105,7 +104,7 @@ def approx_active_devices(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    refresh_active_devices(store, timed(data))
+    refresh_active_devices(store, data.timed_samples())
 
     starts = F.create_map(F.lit("day"), "day", F.lit("week"), F.trunc("day", "week"), F.lit("all"), F.lit(None))
     periods = store.table(ACTIVE_DEVICES).read().select("*", F.explode(starts).alias("period", "start"))

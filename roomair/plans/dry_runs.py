@@ -12,7 +12,6 @@ from roomair.operators.history import HOUR_KEY
 from roomair.operators.keyed import changed_rows, count_copies
 from roomair.operators.placement import PLACEMENT_KEY, place
 from roomair.operators.verdicts import accepted, rejected
-from roomair.plans.inputs import timed
 from roomair.schemas import RAW_COLUMNS
 from roomair.session import materialize
 from roomair.settings import REPORT_TIME
@@ -29,7 +28,7 @@ def history_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     chosen = history.newest_accepted(history.check_responses(data.history_responses))
     chosen = materialize(chosen.select(*HOUR_KEY, "response_id", "devices"), "responses")
-    stored = history.match_batches(timed(data), chosen)
+    stored = history.match_batches(data.timed_samples(), chosen)
     compared = [*HOUR_KEY, *RAW_COLUMNS]
     copies = count_copies(stored.select(compared), history.hour_samples(chosen).select(compared))
 

@@ -13,7 +13,7 @@ from roomair.operators.placement import period_end
 from roomair.operators.series import elapsed, find_runs, over_earlier, over_neighbours
 from roomair.operators.snapshots import SNAPSHOT_VERSION
 from roomair.operators.statistics import most_frequent
-from roomair.plans.inputs import co2_series, timed
+from roomair.plans.inputs import co2_series
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
@@ -101,7 +101,7 @@ def radio_link_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sample delivered several times is one uplink.
     """
-    samples = timed(Dataset(spark, data_dir))
+    samples = Dataset(spark, data_dir).timed_samples()
     uplinks = samples.select("device_id", "instant", "lorawan_datarate", "lorawan_rssi", "lorawan_snr").distinct()
     signals = {"rssi": finite("lorawan_rssi"), "snr": finite("lorawan_snr")}
     by_rate = uplinks.groupBy("device_id", utc_date("instant").alias("day"), "lorawan_datarate").agg(

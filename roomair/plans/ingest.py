@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.functions.times import hours_between, in_hours
+from roomair.functions.times import hours_between
 from roomair.loads import history
 from roomair.loads.clean import rebuild_clean
 from roomair.loads.deployments import sync_deployments
@@ -20,13 +20,12 @@ from roomair.loads.samples import load_samples
 from roomair.operators.history import HOUR_KEY, match_batches
 from roomair.operators.placement import LOCATED_COLUMNS
 from roomair.operators.snapshots import with_attributes
-from roomair.plans.inputs import timed
 from roomair.schemas import RAW_COLUMNS
 from roomair.session import concurrently
 from roomair.settings import REPORT_TIME
 from roomair.sources.catalog import register_dataset
-from roomair.sources.dataset import Dataset
-from roomair.sources.store import CLEAN, DEPLOYMENTS, DEVICES, RAW, open_store
+from roomair.sources.dataset import CLEAN, DEPLOYMENTS, DEVICES, RAW, Dataset
+from roomair.sources.store import open_store
 
 # The three loads by name. They write different tables, so they may run in any order or side by side.
 LOADS = {
@@ -80,7 +79,7 @@ def clean_range_rebuild(
     """Rebuild the whole hours ``[start, end)`` of the clean table from raw samples, and return the table."""
     data, hours = Dataset(spark, data_dir), hours_between(start, end)
     store = open_store(data, store_dir, CLEAN)
-    rebuild_clean(store, hours, timed(data).where(in_hours("instant", hours)))
+    rebuild_clean(store, hours, data.timed_samples(start, end))
     return store.clean.read()
 
 

@@ -5,16 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from roomair.functions.columns import is_finite
-from roomair.operators.cleaning import timed_samples
 from roomair.operators.placement import locate, place
 from roomair.sources.dataset import Dataset
 
 
-def timed(data: Dataset) -> DataFrame:
-    """The raw samples whose time is readable, with that time as ``instant``."""
-    return timed_samples(data.raw_samples)
-
-
 def located(data: Dataset, as_of: datetime | None) -> DataFrame:
     """Every clean reading with its location; one that has none stays, with nulls."""
     return locate(data.clean_readings, data.devices, data.deployments, as_of)

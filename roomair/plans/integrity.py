@@ -8,7 +8,6 @@ from roomair.operators import constraints
 from roomair.operators.cleaning import READING_KEY, complete_minutes
 from roomair.operators.constraints import CONSTRAINTS
 from roomair.operators.keyed import union_all
-from roomair.plans.inputs import timed
 from roomair.schemas import CLEAN_METRICS, INSTANT
 from roomair.sources.dataset import Dataset
 
@@ -50,7 +49,7 @@ def raw_clean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, how the stored clean table compares with what the raw samples would give now."""
     data = Dataset(spark, data_dir)
     metrics = F.struct(*CLEAN_METRICS)
-    expected = complete_minutes(timed(data)).select(*READING_KEY, metrics.alias("expected"))
+    expected = complete_minutes(data.timed_samples()).select(*READING_KEY, metrics.alias("expected"))
     stored = data.clean_readings.select(*READING_KEY, metrics.alias("stored"))
     return (
         expected.join(stored, list(READING_KEY), "full")

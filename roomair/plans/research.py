@@ -1,16 +1,16 @@
 """The data that researchers work with: clean readings, their locations and the two views."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomair.functions.times import MICROS, MINUTE, seconds_between, slot_number, slot_start
 from roomair.operators import cleaning, views
-from roomair.operators.placement import LOCATED_COLUMNS, READING_ORDER
+from roomair.operators.placement import LOCATED_COLUMNS, READING_ORDER, locate
 from roomair.operators.series import over_neighbours
 from roomair.operators.statistics import column_profile
-from roomair.plans.inputs import co2_series, located, timed
+from roomair.plans.inputs import co2_series, located
 from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
 from roomair.sources import catalog
 from roomair.sources.dataset import Dataset
@@ -18,7 +18,7 @@ from roomair.sources.dataset import Dataset
 
 def clean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw samples merged into one complete reading per device and minute."""
-    return cleaning.complete_minutes(timed(Dataset(spark, data_dir)))
+    return cleaning.complete_minutes(Dataset(spark, data_dir).timed_samples())
 
 
 def two_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def two_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This rescues the partial samples that straddle an odd minute.
     """
-    samples = timed(Dataset(spark, data_dir))
+    samples = Dataset(spark, data_dir).timed_samples()
     slots = samples.groupBy("device_id", slot_start("instant", 2 * MINUTE).alias("time_"))
     merged = slots.agg(*cleaning.maxima(), F.count_distinct("instant").alias("instants"))
     return merged.where(cleaning.is_complete())
@@ -89,7 +89,10 @@ def site_extract(
     as_of: datetime | None = REPORT_TIME,
 ) -> DataFrame:
     """Nine columns of the readings at sites LIKE the pattern, from one local time to another, inclusive."""
-    return views.site_extract(located(Dataset(spark, data_dir), as_of), site_pattern, first, last)
+    data = Dataset(spark, data_dir)
+    # No clock is a day away from UTC. These wider bounds reach the scan, which local time cannot.
+    near = data.clean_between(first - timedelta(days=1), last + timedelta(days=1))
+    return views.site_extract(locate(near, data.devices, data.deployments, as_of), site_pattern, first, last)
 
 
 def reading_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:

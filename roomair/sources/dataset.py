@@ -1,11 +1,16 @@
 """Read access to a folder that holds the tables as ``NAME.parquet`` files or folders."""
 
 from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomair import schemas
+from roomair.functions.times import in_range
+from roomair.operators.cleaning import with_instant
 from roomair.sources.folders import Location
+from roomair.sources.table import Layout, Table, TableSpec
 
 PAYLOAD_SCHEMAS = {
     "history_responses": schemas.HISTORY_RESPONSES,
@@ -20,40 +25,83 @@ TABLE_SCHEMAS = {
 }
 _SCHEMAS = PAYLOAD_SCHEMAS | TABLE_SCHEMAS
 
+# The four research tables as a store keeps them. Beside its verbatim time text the raw table has the
+# ``instant`` that the text names, or null, so that it is parsed only once.
+RAW = TableSpec(
+    "raw_samples",
+    schemas.record(schemas.RAW_SAMPLES, instant=schemas.INSTANT),
+    split_by="instant",
+    order_by=("device_id", "instant"),
+    sql_name="raw",
+)
+CLEAN = TableSpec(
+    "clean_readings",
+    schemas.CLEAN_READINGS,
+    split_by="time_",
+    order_by=("device_id", "time_"),
+    sql_name="clean",
+)
+DEVICES = TableSpec("devices", schemas.DEVICES, split_by="device_id", sql_name="device")
+DEPLOYMENTS = TableSpec("deployments", schemas.DEPLOYMENTS, split_by="workspace_id", sql_name="deployment")
+RESEARCH_TABLES = {spec.name: spec for spec in (RAW, CLEAN, DEVICES, DEPLOYMENTS)}
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores if it would leave most of them idle. A large scan is left as it is.
+    """Share a scan among all cores if it has fewer splits than that. A large scan is left as it is.
 
     Text that needs parsing compresses so well that a single split can hold minutes of work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Landed payloads and stored tables under one folder. The root of a ``Store`` is such a folder."""
+    """Landed payloads and research tables under one folder: plain files, or the root of a store."""
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def layout(self) -> Layout | None:
+        """How the tables are partitioned if the folder is a store, and otherwise None."""
+        return Layout.load(Location(self.spark, self.folder))
+
     def path(self, name: str) -> str:
         """Where the named table lies."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def table(self, spec: TableSpec) -> Table:
+        """A table of a store. It reads as empty until it is first written."""
+        return Table(Location(self.spark, self.path(spec.name)), spec, self.layout)
+
     def read(self, name: str) -> DataFrame:
         """The named table, with exactly its declared columns."""
         schema = _SCHEMAS[name]
+        if name in RESEARCH_TABLES and self.layout:
+            return self.table(RESEARCH_TABLES[name]).read().selectExpr(*schema.names)
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The four stored tables by name."""
-        return {name: self.read(name) for name in TABLE_SCHEMAS}
+        """The four research tables by name."""
+        return {name: self.read(name) for name in RESEARCH_TABLES}
 
     def size_in_bytes(self) -> int:
         """The size on disk of the tables that are present."""
         return sum(Location(self.spark, self.path(name)).size_in_bytes() for name in _SCHEMAS)
 
+    def timed_samples(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The raw samples that have a readable time, as ``instant``, in ``[start, end)``."""
+        if self.layout:
+            return self.table(RAW).read_between(start, end)
+        return with_instant(self.raw_samples).where(in_range("instant", start, end))
+
+    def clean_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The clean readings in ``[start, end)``. In a store, other partitions are not even listed."""
+        if self.layout:
+            return self.table(CLEAN).read_between(start, end)
+        return self.clean_readings.where(in_range("time_", start, end))
+
     @property
     def history_responses(self) -> DataFrame:
         """One reply of the sensor service per request for a workspace's hour of samples."""

@@ -1,63 +1,40 @@
 """The store: a folder with the four research tables and the tables that jobs keep beside them."""
 
-import json
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from roomair import schemas
 from roomair.operators.cleaning import with_instant
 from roomair.session import concurrently, work_folder
-from roomair.sources.dataset import Dataset
+from roomair.sources.dataset import CLEAN, DEPLOYMENTS, DEVICES, RAW, RESEARCH_TABLES, Dataset
 from roomair.sources.folders import Location
 from roomair.sources.table import Layout, Table, TableSpec
 
-# The time text is kept verbatim. ``instant`` is what it names, or null, so it is parsed only once.
-RAW = TableSpec(
-    "raw_samples",
-    schemas.record(schemas.RAW_SAMPLES, instant=schemas.INSTANT),
-    split_by="instant",
-    order_by=("device_id", "instant"),
-    sql_name="raw",
-)
-CLEAN = TableSpec(
-    "clean_readings",
-    schemas.CLEAN_READINGS,
-    split_by="time_",
-    order_by=("device_id", "time_"),
-    sql_name="clean",
-)
-DEVICES = TableSpec("devices", schemas.DEVICES, split_by="device_id", sql_name="device")
-DEPLOYMENTS = TableSpec("deployments", schemas.DEPLOYMENTS, split_by="workspace_id", sql_name="deployment")
-RESEARCH_TABLES = (RAW, CLEAN, DEVICES, DEPLOYMENTS)
-
-_LAYOUT_FILE = "layout.json"
-
 
 class Store:
     """The tables under ``root``. The ``layout`` is recorded when the store is made and kept from then on."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None):
+        location = Location(spark, root)
+        if Layout.load(location) is None:
+            if any(name.removesuffix(".parquet") in RESEARCH_TABLES for name in location.names()):
+                raise ValueError(f"{root} holds tables but is not a store; adopt them into a new folder")
+            (layout or Layout()).save(location)
         self.spark = spark
-        self.dataset = Dataset(spark, str(root))
-        layout_file = Location(spark, root) / _LAYOUT_FILE
-        if not layout_file.exists():
-            layout_file.write_text(json.dumps(asdict(layout or Layout())))
-        self.layout = Layout(**json.loads(layout_file.read_text()))
+        self.dataset = Dataset(spark, location.path)
+        self.layout = self.dataset.layout
         self.raw = self.table(RAW)
         self.clean = self.table(CLEAN)
         self.devices = self.table(DEVICES)
         self.deployments = self.table(DEPLOYMENTS)
 
     def table(self, spec: TableSpec) -> Table:
-        """The table declared by ``spec``. It reads as empty until it is first written."""
-        return Table(Location(self.spark, self.dataset.path(spec.name)), spec, self.layout)
+        """The table declared by ``spec``."""
+        return self.dataset.table(spec)
 
     def create_tables(self) -> None:
         """Create, empty, those of the four research tables that are absent."""
-        for spec in RESEARCH_TABLES:
-            self.table(spec).create()
+        concurrently(self.spark, *(self.table(spec).create for spec in RESEARCH_TABLES.values()))
 
     def adopt(self, source: Dataset, spec: TableSpec) -> None:
         """Start a research table as a copy of the one in ``source``, unless the store has it already."""
@@ -75,7 +52,6 @@ def open_store(source: Dataset, root: str | None, *adopted: TableSpec) -> Store:
     """
     spark = source.spark
     root = root or work_folder(spark, "store")
-    is_new = not (Location(spark, root) / _LAYOUT_FILE).exists()
-    store = Store(spark, root, Layout.for_volume(source.size_in_bytes()) if is_new else None)
+    store = Store(spark, root, Dataset(spark, root).layout or Layout.for_volume(source.size_in_bytes()))
     concurrently(spark, *(partial(store.adopt, source, spec) for spec in adopted))
     return store

@@ -10,19 +10,30 @@ A table may have one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
-from roomair.functions.times import HOUR, hour_label, in_hours, local_midnight, slot_number, slot_start
+from roomair.functions.times import (
+    HOUR,
+    as_aware,
+    hour_label,
+    hour_start,
+    in_hours,
+    in_range,
+    local_midnight,
+    slot_number,
+    slot_start,
+)
 from roomair.operators.keyed import newest, without_keys
 from roomair.sources.folders import Location
 
 PARTITION = "part"
 _NO_TIME = -1
+_LAYOUT_FILE = "layout.json"
 _PENDING = "_pending"
 _STAGED_ROWS = "rows"
 _STAGED_PARTITIONS = "partitions.json"
@@ -42,6 +53,16 @@ class Layout:
         """Hourly partitions for a large data set; daily ones where hours would only be tiny files."""
         return cls() if size_in_bytes >= 32 * _GIB else cls(period_hours=24, buckets=4)
 
+    @classmethod
+    def load(cls, root: Location) -> "Layout | None":
+        """The layout recorded in a store's root, or None if the folder is not a store."""
+        file = root / _LAYOUT_FILE
+        return cls(**json.loads(file.read_text())) if file.exists() else None
+
+    def save(self, root: Location) -> None:
+        """Record this layout in the root of a new store."""
+        (root / _LAYOUT_FILE).write_text(json.dumps(asdict(self)))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -78,21 +99,14 @@ class Table:
 
     def partitions_of_hours(self, hours: Iterable[int]) -> set[int]:
         """The partitions of a table split by time that hold the numbered hours."""
-        starts = {hour - hour % self.layout.period_hours for hour in hours}
-        return {int(f"{datetime.fromtimestamp(hour * HOUR, UTC):%Y%m%d%H}") for hour in starts}
+        return {self._partition_at(hour_start(hour)) for hour in hours}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table. Other partitions are not even listed."""
-        stage = self._unfinished_stage()
-        if stage is None and partitions is None and self.location.exists():
+        if partitions is None and self.location.exists() and self._unfinished_stage() is None:
+            # A scan of the whole folder also finds new partitions when it is refreshed.
             return self._scan([self.location.path])
-        present = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if stage is None:
-            return self._scan(map(self._folder, present))
-        staged, replaced = self._read_stage(stage)
-        if partitions is not None:
-            staged = staged.where(self._partition().isin(list(partitions)))
-        return self._scan(map(self._folder, present - replaced)).unionByName(staged)
+        return self._read(lambda partition: partitions is None or partition in partitions)
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """The rows of a table split by time that lie in the numbered hours."""
@@ -102,10 +116,14 @@ class Table:
         """The stored rows of the partitions that ``rows`` fall in."""
         return self.read(self.partitions_of(rows)) if self.location.exists() else self._empty()
 
-    def read_from(self, hour: int) -> DataFrame:
-        """The rows of a table split by time, from the partition that holds the numbered hour onwards."""
-        (first,) = self.partitions_of_hours([hour])
-        return self.read({partition for partition in self.partitions() if partition >= first})
+    def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows of a table split by time that lie in ``[start, end)``. Either bound may be open."""
+        first, last = (self._partition_at(bound) if bound else None for bound in (start, end))
+
+        def overlaps(partition: int) -> bool:
+            return (first or partition) <= partition <= (last or partition)
+
+        return self._read(overlaps).where(in_range(self.spec.split_by, start, end))
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, with ``rows`` or empty. A table that exists is left as it is."""
@@ -182,6 +200,18 @@ class Table:
         time = local_midnight(column, "UTC") if isinstance(kind, DateType) else column
         return F.coalesce(hour_label(slot_start(time, self.layout.period_hours * HOUR)), F.lit(_NO_TIME))
 
+    def _partition_at(self, moment: datetime) -> int:
+        second, period = as_aware(moment).timestamp(), self.layout.period_hours * HOUR
+        return int(f"{datetime.fromtimestamp(second - second % period, UTC):%Y%m%d%H}")
+
+    def _read(self, wanted: Callable[[int], bool]) -> DataFrame:
+        present, stage = set(filter(wanted, self.partitions())), self._unfinished_stage()
+        if stage is None:
+            return self._scan(map(self._folder, present))
+        staged, replaced = self._read_stage(stage)
+        staged = staged.where(self._partition().isin(list(filter(wanted, replaced))))
+        return self._scan(map(self._folder, present - replaced)).unionByName(staged)
+
     def _within(self, hours: Collection[int]) -> Column:
         if not hours:
             return F.lit(False)

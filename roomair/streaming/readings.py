@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomair.functions.columns import is_finite
-from roomair.functions.times import HOUR, slot_number
+from roomair.functions.times import HOUR, hour_start, slot_number
 from roomair.operators.alerts import co2_alerts
 from roomair.operators.cleaning import READING_KEY
 from roomair.operators.placement import place
@@ -88,7 +88,8 @@ def follow_alerts(store: Store, feed: Feed) -> StreamingQuery:
             judged.upsert(arrived, READING_KEY)
             with frozen(_restart_points(arrived, alerts.read())) as restarts:
                 first_hour = restarts.agg(F.min(slot_number("restart", HOUR))).first()[0]
-                readings = judged.read_from(first_hour).join(restarts, "device_id").where("time_ >= restart")
+                recent = judged.read_between(hour_start(first_hour), None)
+                readings = recent.join(restarts, "device_id").where("time_ >= restart")
 
                 def rejudged(stored: DataFrame) -> DataFrame:
                     known = stored.join(restarts, "device_id", "left")

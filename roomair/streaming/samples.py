@@ -18,8 +18,8 @@ from roomair.operators.keyed import without_keys
 from roomair.operators.sessions import merge_sessions, sample_spans
 from roomair.schemas import CLEAN_METRICS, CLEAN_READINGS, INSTANT, INTEGER, NUMBER, RAW_SAMPLES, TEXT, record
 from roomair.session import cached, frozen
-from roomair.sources.dataset import Dataset
-from roomair.sources.store import CLEAN, Store, open_store
+from roomair.sources.dataset import CLEAN, Dataset
+from roomair.sources.store import Store, open_store
 from roomair.sources.table import TableSpec
 from roomair.streaming.feeds import Feed, replay
 

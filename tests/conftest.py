@@ -44,6 +44,14 @@ def dataset(tmp_path_factory):
     return lambda **tables: write_dataset(tmp_path_factory.mktemp("data"), tables)
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plans as at a scale at which no table can be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"), Layout(period_hours=1, buckets=2))

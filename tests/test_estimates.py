@@ -101,10 +101,10 @@ def test_labels_are_predicted_for_held_out_readings(spark, test_data):
 
 def test_a_readings_own_label_is_never_used(spark, dataset):
     def readings(day, **labelled):
-        return [reading(number, at(day), co2, air_quality=label) for number, (label, co2) in enumerate(labelled.items())]
+        return [reading(co2, at(day), co2, air_quality=label) for label, co2 in labelled.items()]
 
-    data = dataset(clean_readings=readings("2021-09-01", GOOD=700, Poor=2000) + readings("2021-10-01", poor=700, x=2000))
-    scored = labels.air_quality_classifier(spark, data)
+    earlier, later = readings("2021-09-01", GOOD=700, Poor=2000), readings("2021-10-01", poor=700, x=2000)
+    scored = labels.air_quality_classifier(spark, dataset(clean_readings=earlier + later))
     assert values(scored, "label", "predicted_label") == [(None, "poor"), ("poor", "good")]
 
 

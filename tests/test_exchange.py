@@ -73,7 +73,8 @@ def test_response_files_hold_only_the_body_and_are_read_by_their_names(spark, tm
 
 def test_sheet_files_agree_with_a_standard_csv_reader_and_writer(spark, tmp_path):
     texts = [text or "" for text in TRICKY_TEXTS]
-    write_sheet_files(frame(spark, schemas.DEPLOYMENT_SHEETS, [export(1, [texts, ["short"], texts * 2])]), str(tmp_path))
+    ragged = export(1, [texts, ["short"], texts * 2])
+    write_sheet_files(frame(spark, schemas.DEPLOYMENT_SHEETS, [ragged]), str(tmp_path))
     fitted = [texts, ["short"] + [""] * (len(texts) - 1), texts]
     with (tmp_path / "workspace-1.csv").open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == fitted

@@ -29,13 +29,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("name", SERIES_JOBS + OTHER_JOBS)
 def test_nothing_is_broadcast_regardless_of_size_or_joined_without_a_key(spark, awkward_data, plan_of, name):
@@ -64,3 +57,9 @@ def test_an_extract_filters_time_and_site_in_the_scans(spark, awkward_data, plan
 def test_filters_do_not_make_histories_be_parsed_again(spark, awkward_data, plan_of):
     checked, flattened = (JOBS[name](spark, awkward_data) for name in ("history_response_check", "history_flatten"))
     assert plan_of(flattened).count("from_json") == plan_of(checked).count("from_json")
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_locating_shuffles_the_readings_once(spark, awkward_data, plan_of):
+    plan = plan_of(research.located_readings(spark, awkward_data))
+    assert len(re.findall(r"\) Exchange\nInput .*humidity", plan)) == 1

@@ -84,7 +84,7 @@ def test_days_can_be_cut_in_utc(spark, dataset):
     data = Dataset(spark, dataset(clean_readings=readings))
     tables = (data.clean_readings, data.devices, data.deployments)
     assert values(views.reading(*tables, as_of=None), "co2_area_mean") == [400, 600]
-    assert values(views.reading(*tables, as_of=None, zone="UTC"), "co2_area_mean") == [500, 500]
+    assert values(views.reading(*tables, as_of=None, time_zone="UTC"), "co2_area_mean") == [500, 500]
 
 
 def test_an_extract_includes_both_local_bounds_and_matches_case(spark, dataset):

@@ -7,7 +7,9 @@ import pytest
 
 from roomair import statements
 from roomair.jobs import JOBS
-from tests.compare import assert_same_rows, run_sql
+from roomair.sources.dataset import RESEARCH_TABLES, Dataset
+from roomair.sources.store import open_store
+from tests.compare import assert_matches_statement, assert_same_rows, run_sql
 
 
 def _with_objects_by_value(table: pa.Table) -> pa.Table:
@@ -31,3 +33,15 @@ def test_job_matches_its_statement(spark, awkward_data, name):
     actual = JOBS[name](spark, awkward_data).toArrow()
     assert expected.num_rows > 0
     assert_same_rows(_with_objects_by_value(actual), _with_objects_by_value(expected))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["located_readings", "placement_summary", "sheet_edit_impact"])
+def test_readings_are_placed_alike_when_the_dimensions_are_large(spark, awkward_data, name):
+    assert_matches_statement(JOBS[name](spark, awkward_data), name, awkward_data)
+
+
+def test_reports_give_the_same_rows_on_a_store(spark, awkward_data):
+    store = open_store(Dataset(spark, awkward_data), None, *RESEARCH_TABLES.values())
+    for name in ("clean_minutes", "site_extract", "required_value_check"):
+        assert_matches_statement(JOBS[name](spark, store.dataset.folder), name, awkward_data)

@@ -4,6 +4,7 @@ import pytest
 
 from roomair.functions.times import hours_between
 from roomair.schemas import CLEAN_READINGS
+from roomair.sources.dataset import Dataset
 from roomair.sources.store import Store
 from roomair.sources.table import Layout, Table
 from tests.builders import at, frame, reading, values
@@ -80,3 +81,15 @@ def test_a_store_keeps_its_layout_and_its_tables(spark, table, tmp_path):
 def test_large_data_sets_are_partitioned_by_hour():
     assert Layout.for_volume(10**8).period_hours == 24
     assert Layout.for_volume(10**14).period_hours == 1
+
+
+def test_a_folder_of_plain_tables_is_not_taken_for_a_store(spark, dataset):
+    with pytest.raises(ValueError, match="not a store"):
+        Store(spark, dataset())
+
+
+def test_a_time_range_lists_only_its_own_partitions(spark, table, tmp_path):
+    found = Dataset(spark, str(tmp_path)).clean_between(at("10:00"), at("12:00"))
+    assert values(found, "time_") == [at("10:00"), at("11:59")]
+    assert not [file for file in found.inputFiles() if "part=20210708" in file]
+    assert values(table.read_between(None, at("09:59")), "time_") == [at("2021-07-08 10:00")]
