@@ -12,18 +12,21 @@ def co2_alerts(
     opens_above: float = HIGH_CO2,
     clears_below: float = FRESH_CO2,
     block_seconds: int = BLOCK_SECONDS,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per alert in each device's finite CO2 readings, assuming that none is open before them.
 
     ``cleared_at`` is null while the alert is open. ``readings`` and ``peak_co2`` cover the readings from
-    the opening one up to, but without, the clearing one.
+    the opening one up to, but without, the clearing one, and ``last_reading`` is the last one judged.
+    ``weight`` names a column that says how many readings a row stands for.
     """
     co2 = F.col("co2")
     verdict = F.when(co2 > opens_above, True).when(co2 < clears_below, False)
     # A reading between the two levels leaves things as the last reading outside them did.
     decisive = {"decided": (F.max, F.when(verdict.isNotNull(), F.struct("time_", verdict.alias("open"))))}
     judged = over_earlier(readings, ["device_id"], ["time_"], decisive, block_seconds=block_seconds)
-    states = judged.select("device_id", "time_", co2, F.coalesce(verdict, "decided.open").alias("open"))
+    counted = (F.col(weight) if weight else F.lit(1)).alias("weight")
+    states = judged.select("device_id", "time_", co2, counted, F.coalesce(verdict, "decided.open").alias("open"))
 
     # A run is the open readings and, as its last row, the one that clears them.
     alerts = find_runs(
@@ -31,7 +34,7 @@ def co2_alerts(
         ["device_id"],
         ["time_"],
         lambda previous, _: previous["open"],
-        totals={"readings": (F.sum, F.col("open").cast("int")), "peak_co2": (F.max, co2)},
+        totals={"readings": (F.sum, F.when(F.col("open"), F.col("weight"))), "peak_co2": (F.max, co2)},
         keep=F.col("first.open"),
         block_seconds=block_seconds,
     )
@@ -41,4 +44,5 @@ def co2_alerts(
         F.when(~F.col("last.open"), F.col("last.time_")).alias("cleared_at"),
         "readings",
         "peak_co2",
+        F.col("last.time_").alias("last_reading"),
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.functions.times import local_date
+from roomair.functions.times import hour_start, local_date
 from roomair.operators import history, sheets, snapshots
 from roomair.operators.cleaning import READING_KEY
 from roomair.operators.history import HOUR_KEY
@@ -28,7 +28,9 @@ def history_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     chosen = history.newest_accepted(history.check_responses(data.history_responses))
     chosen = materialize(chosen.select(*HOUR_KEY, "response_id", "devices"), "responses")
-    stored = history.match_batches(data.timed_samples(), chosen)
+    hours = chosen.select(F.explode(history.clock_hours()).alias("hour"))
+    span = hours.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour") + 1)).first()
+    stored = history.match_batches(data.timed_samples(*map(hour_start, span)), chosen)
     compared = [*HOUR_KEY, *RAW_COLUMNS]
     copies = count_copies(stored.select(compared), history.hour_samples(chosen).select(compared))
 

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from roomair.functions.times import (
     slot_start,
 )
 from roomair.operators.keyed import newest, without_keys
+from roomair.session import concurrently
 from roomair.sources.folders import Location
 
 PARTITION = "part"
@@ -51,7 +53,7 @@ class Layout:
     @classmethod
     def for_volume(cls, size_in_bytes: int) -> "Layout":
         """Hourly partitions for a large data set; daily ones where hours would only be tiny files."""
-        return cls() if size_in_bytes >= 32 * _GIB else cls(period_hours=24, buckets=4)
+        return cls() if size_in_bytes >= 2 * _GIB else cls(period_hours=24, buckets=4)
 
     @classmethod
     def load(cls, root: Location) -> "Layout | None":
@@ -181,16 +183,18 @@ class Table:
         """
         scope = rows if scope is None else scope
         incoming = rows.select(self.spec.schema.names)
-        self.replace(
-            self.partitions_of(scope), lambda stored: without_keys(stored, scope, keys).unionByName(incoming)
-        )
+        self._merge(scope, lambda stored: without_keys(stored, scope, keys).unionByName(incoming))
 
     def keep_newest(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Hold, per key, the stored or given row with the greatest ``version``."""
         incoming = rows.select(self.spec.schema.names)
-        self.replace(
-            self.partitions_of(rows), lambda stored: newest(stored.unionByName(incoming), keys, version)
-        )
+        self._merge(rows, lambda stored: newest(stored.unionByName(incoming), keys, version))
+
+    def _merge(self, scope: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        if self.location.exists():
+            self.replace(self.partitions_of(scope), change)
+        else:
+            self.create(change(self._empty()))
 
     def _partition(self) -> Column:
         column = F.col(self.spec.split_by)
@@ -250,10 +254,13 @@ class Table:
 
     def _apply(self, stage: Location) -> None:
         rows, partitions = self._read_stage(stage)
-        self._overwrite(rows)
+        filled, _ = concurrently(self.spark, partial(self.partitions_of, rows), partial(self._overwrite, rows))
         # A dynamic overwrite skips the partitions for which it has no rows.
-        for emptied in (partitions & self.partitions()) - self.partitions_of(rows):
-            self._empty().write.mode("overwrite").parquet(self._folder(emptied))
+        emptied = (partitions & self.partitions()) - filled
+        concurrently(self.spark, *(partial(self._clear, partition) for partition in emptied))
+
+    def _clear(self, partition: int) -> None:
+        self._empty().write.mode("overwrite").parquet(self._folder(partition))
 
     def _unfinished_stage(self) -> Location | None:
         pending = self.location / _PENDING

@@ -3,5 +3,5 @@
 Each ``follow_...`` function starts a stream over a ``Feed``. No job drops a row for being late, and a
 micro-batch that is run again after a stop changes nothing, so the tables end up the same whatever the
 arrival order, batch sizes or restarts. Beside each is a job that takes a data set's folder and replays
-its history through the stream, which is how a new live table is filled.
+its history through the stream.
 """

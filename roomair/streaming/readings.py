@@ -17,7 +17,7 @@ from roomair.session import cached, frozen
 from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 from roomair.sources.store import Store, open_store
-from roomair.sources.table import TableSpec
+from roomair.sources.table import Table, TableSpec
 from roomair.streaming.feeds import Feed, replay
 
 ZONE_WINDOWS = TableSpec(
@@ -36,7 +36,9 @@ ZONE_WINDOWS = TableSpec(
 )
 ALERTS = TableSpec(
     "co2_alerts",
-    record(device_id=TEXT, opened_at=INSTANT, cleared_at=INSTANT, readings=INTEGER, peak_co2=NUMBER),
+    record(
+        device_id=TEXT, opened_at=INSTANT, cleared_at=INSTANT, readings=INTEGER, peak_co2=NUMBER, last_reading=INSTANT
+    ),
     split_by="device_id",
     order_by=("device_id", "opened_at"),
 )
@@ -51,9 +53,9 @@ def follow_zone_windows(
 ) -> StreamingQuery:
     """Keep CO2 statistics per site and zone in ``zone_windows``, for hours that start every ten minutes.
 
-    Readings are placed with the devices and deployments of ``dimensions``. By default every window
-    stays open for late readings. A ``lateness`` such as ``"14 days"`` bounds the state of a stream that
-    runs for years, at the price of ignoring readings that are later than that.
+    Readings are placed with the devices and deployments of ``dimensions``, which must not change while
+    the stream runs. By default every window stays open for late readings. A ``lateness`` such as
+    ``"14 days"`` bounds the state of a stream that runs for years, but ignores readings later than that.
     """
     readings = feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2"))
     if lateness:
@@ -76,38 +78,46 @@ def follow_zone_windows(
 def follow_alerts(store: Store, feed: Feed) -> StreamingQuery:
     """Record in ``co2_alerts`` each time a sensor's CO2 gets high, and when the air is fresh again.
 
-    Readings may come in any order. A device is judged again from its earliest new reading, or from the
-    start of the alert that was open then, so readings that come in order revisit only an open alert.
+    Readings may come in any order. Those that come in order carry on from the stored alert. After a late
+    one, its device is judged again from there, or from the start of the alert that it falls into.
     """
     judged, alerts = store.table(JUDGED_READINGS), store.table(ALERTS)
 
     def judge(batch: DataFrame, _: int) -> None:
         with cached(batch) as arrived:
-            if arrived.isEmpty():
-                return
             judged.upsert(arrived, READING_KEY)
             with frozen(_restart_points(arrived, alerts.read())) as restarts:
-                first_hour = restarts.agg(F.min(slot_number("restart", HOUR))).first()[0]
-                recent = judged.read_between(hour_start(first_hour), None)
-                readings = recent.join(restarts, "device_id").where("time_ >= restart")
-
-                def rejudged(stored: DataFrame) -> DataFrame:
-                    known = stored.join(restarts, "device_id", "left")
-                    settled = known.where("restart IS NULL OR opened_at < restart").drop("restart")
-                    return settled.unionByName(co2_alerts(readings))
-
-                alerts.replace(alerts.partitions_of(restarts), rejudged)
+                alerts.replace(alerts.partitions_of(restarts), partial(_rejudged, judged, restarts))
 
     readings = feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2"))
     return feed.start(readings.select(JUDGED_READINGS.schema.names), judge)
 
 
 def _restart_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per device, an instant ``restart``, no later than its new readings, just before which no alert was open."""
+    """Per device: from when its alerts are replaced (``restart``) and its readings read (``read_from``).
+
+    The two differ if all new readings come after those of an open alert, whose totals are then given.
+    """
     earliest = arrived.groupBy("device_id").agg(F.min("time_").alias("earliest"))
-    open_then = F.expr("opened_at <= earliest AND (cleared_at IS NULL OR cleared_at >= earliest)")
-    candidate = F.when(open_then, F.col("opened_at")).otherwise(F.col("earliest"))
-    return earliest.join(alerts, "device_id", "left").groupBy("device_id").agg(F.min(candidate).alias("restart"))
+    open_then = F.expr("device_id = alerted AND earliest BETWEEN opened_at AND coalesce(cleared_at, earliest)")
+    return earliest.join(alerts.withColumnRenamed("device_id", "alerted"), open_then, "left").selectExpr(
+        "device_id",
+        "coalesce(opened_at, earliest) AS restart",
+        "if(last_reading >= earliest, opened_at, earliest) AS read_from",
+        "readings",
+        "peak_co2",
+    )
+
+
+def _rejudged(judged: Table, restarts: DataFrame, stored: DataFrame) -> DataFrame:
+    first_hour = restarts.agg(F.min(slot_number("read_from", HOUR))).first()[0]
+    recent = judged.read_between(hour_start(first_hour), None).join(restarts, "device_id")
+    readings = recent.where("time_ >= read_from").selectExpr("device_id", "time_", "co2", "1 AS readings")
+    # One reading at its peak stands for all that an open alert has seen.
+    resumed = restarts.where("restart < read_from").select("device_id", "restart", "peak_co2", "readings")
+    known = stored.join(restarts.select("device_id", "restart"), "device_id", "left")
+    settled = known.where("restart IS NULL OR opened_at < restart").drop("restart")
+    return settled.unionByName(co2_alerts(readings.union(resumed), weight="readings"))
 
 
 def stream_zone_windows(
@@ -125,4 +135,4 @@ def stream_co2_alerts(spark: SparkSession, data_dir: str, store_dir: str | None
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
     replay(data.clean_readings, "time_", partial(follow_alerts, store))
-    return store.table(ALERTS).read()
+    return store.table(ALERTS).read().drop("last_reading")

@@ -98,9 +98,10 @@ def follow_device_status(store: Store, feed: Feed) -> StreamingQuery:
 def follow_sessions(store: Store, feed: Feed, gap: int = 30 * MINUTE) -> StreamingQuery:
     """Keep each device's spells of samples less than ``gap`` seconds apart in ``reporting_sessions``.
 
-    A late sample joins two sessions if it bridges them. The table belongs to this one feed.
+    A late sample joins two sessions if it bridges them.
     """
     table = store.table(SESSIONS)
+    feed.claim(table)
 
     def extend(samples: DataFrame, batch: int) -> None:
         with cached(sample_spans(samples, gap)) as spans:
