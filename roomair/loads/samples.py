@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roomair.operators.cleaning import timed_samples
 from roomair.operators.constraints import check_samples, repeated_keys
+from roomair.operators.keyed import join_on
 from roomair.operators.verdicts import ACCEPTED
 from roomair.schemas import INTEGER, METRICS, RAW_SAMPLES, TEXT, record
 from roomair.session import frozen
@@ -62,4 +63,4 @@ def _settle(distinct: DataFrame) -> DataFrame:
         "reason": F.when(F.col("status") == ACCEPTED, "superseded").otherwise(F.col("status")),
         "copies": F.col("seen") - wins.cast("int"),
     }
-    return distinct.join(best, _SAMPLE_KEY, "left").withColumns(outcome).drop("best")
+    return join_on(distinct, best, _SAMPLE_KEY).withColumns(outcome).drop("best")

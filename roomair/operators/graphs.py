@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomair.operators.keyed import join_on
 from roomair.session import materialize, work_folder
 
 _STEPS_PER_WRITE = 5
@@ -34,13 +35,14 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to its least neighbour."""
-    relinked = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    relinked = join_on(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return relinked.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
-    ends = edges.join(_least_neighbours(edges, "high"), "high").select(F.explode(F.array("high", "low")), "least")
+    starred = join_on(edges, _least_neighbours(edges, "high"), ["high"])
+    ends = starred.select(F.explode(F.array("high", "low")), "least")
     return ends.toDF("high", "low").where("high != low").distinct()
 
 
@@ -68,7 +70,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         if layer.isEmpty():
             break
         hubs = memberships.join(layer, "node").groupBy("hub").agg(F.min("source").alias("source"))
-        reached = memberships.join(hubs, "hub").groupBy("node").agg(F.min("source").alias("source"))
+        reached = join_on(memberships, hubs, ["hub"]).groupBy("node").agg(F.min("source").alias("source"))
         # Links go both ways, so a neighbour seen before lies in one of the last two layers.
         frontier, previous = reached.join(layer.union(previous), "node", "left_anti"), layer
     return layers.parquet(folder).select("node", F.col("hops").cast("int"), "source")
@@ -83,14 +85,14 @@ def relax_offsets(links: DataFrame, iterations: int) -> DataFrame:
     links = materialize(links, "links")
     nodes = links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("total"))
     # A link to itself carries half of a node's old offset, so a step needs the offsets only once.
-    to_others = links.join(nodes, "node").selectExpr("node", "neighbour", "weight / total / 2", "difference")
+    to_others = join_on(links, nodes, ["node"]).selectExpr("node", "neighbour", "weight / total / 2", "difference")
     to_itself = nodes.select("node", "node", F.lit(0.5), F.lit(0.0))
     shares = materialize(to_others.union(to_itself).toDF("node", "neighbour", "share", "difference"), "shares")
 
     offsets = nodes.select("node", F.lit(0.0).alias("offset"))
     moved = F.sum(F.col("share") * (F.col("offset") + F.col("difference"))).alias("offset")
     for step in range(1, iterations + 1):
-        offsets = shares.join(offsets.toDF("neighbour", "offset"), "neighbour").groupBy("node").agg(moved)
+        offsets = join_on(shares, offsets.toDF("neighbour", "offset"), ["neighbour"]).groupBy("node").agg(moved)
         if step % _STEPS_PER_WRITE == 0:
             offsets = materialize(offsets, "offsets")
     return nodes.withColumnRenamed("total", "weight").join(offsets, "node")

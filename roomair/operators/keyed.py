@@ -45,7 +45,12 @@ def not_superseded(
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys, in which null matches null.
+
+    This is also the way to join rows to totals of their own groups. Adaptive execution splits a hot key
+    only if both sides come straight from a shuffle and no later step relies on the join's partitioning.
+    A plain join shares its partitioning with an adjacent aggregate, and a null-safe one never does.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

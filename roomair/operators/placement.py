@@ -6,7 +6,7 @@ several.
 
 While devices and deployments are below Spark's broadcast threshold, readings are joined to each in
 turn and are not shuffled at all. Beyond it the two are first joined to each other, so that readings
-are shuffled once, in a single join whose hot devices adaptive execution can split.
+are shuffled once. That join is salted, and adaptive execution splits what is still hot.
 """
 
 from datetime import datetime
@@ -20,6 +20,8 @@ from roomair.session import fits_broadcast
 
 # Placements start on whole days, so their series are cut into longer blocks than those of readings.
 PLACEMENT_BLOCK_SECONDS = 32 * DAY
+# Periods are copied once per salt. A sensor has hundreds of readings per period, so that costs little.
+_SALTS = 8
 _END_OF_TIME = 2**62
 
 PLACEMENT_KEY = ("serial_number", "start_time")
@@ -70,7 +72,7 @@ def attach_deployment(
     readings: DataFrame, deployments: DataFrame, as_of: datetime | None, how: str = "left"
 ) -> DataFrame:
     """Readings that have a serial number, with each deployment whose period holds their ``time_``."""
-    return _join_periods(readings, _periods(deployments, as_of), "serial_number", how)
+    return _join_periods(readings, _periods(deployments, as_of), ["serial_number"], how)
 
 
 def place(
@@ -85,7 +87,9 @@ def place(
         return attach_deployment(attach_device(readings, devices, how), deployments, as_of, how)
     if how == "left":
         periods = periods.unionByName(_idle_periods(devices, periods), allowMissingColumns=True)
-    return _join_periods(readings, identities.join(periods, "serial_number"), "device_id", how)
+    salted = readings.withColumn("_salt", F.pmod(F.hash("time_"), F.lit(_SALTS)))
+    copies = identities.join(periods, "serial_number").withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return _join_periods(salted, copies, ["device_id", "_salt"], how).drop("_salt")
 
 
 def locate(readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -123,6 +127,9 @@ def _idle_periods(devices: DataFrame, periods: DataFrame) -> DataFrame:
     return idle.where("_first <= _last")
 
 
-def _join_periods(readings: DataFrame, periods: DataFrame, key: str, how: str) -> DataFrame:
-    holds_reading = F.expr(f"{key} = _key AND unix_micros(time_) >= _first AND unix_micros(time_) <= _last")
-    return readings.join(periods.withColumnRenamed(key, "_key"), holds_reading, how).drop("_key", "_first", "_last")
+def _join_periods(readings: DataFrame, periods: DataFrame, keys: list[str], how: str) -> DataFrame:
+    renamed = {key: f"_period_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    holds_reading = F.unix_micros("time_").between(F.col("_first"), F.col("_last"))
+    joined = readings.join(periods.withColumnsRenamed(renamed), [*same_keys, holds_reading], how)
+    return joined.drop(*renamed.values(), "_first", "_last")

@@ -38,7 +38,7 @@ def over_neighbours(
     second = F.unix_seconds(time)
     reached = F.sequence(F.floor((second - after) / block_seconds), F.floor((second + before) / block_seconds))
     copies = rows.withColumn("_block", F.explode(reached)).withColumn("_micros", F.unix_micros(time))
-    computed = copies.withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_micros")))
+    computed = _by_block(copies, keys).withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_micros")))
     return computed.where(F.col("_block") == slot_number(time, block_seconds)).drop("_block", "_micros")
 
 
@@ -73,7 +73,7 @@ def over_earlier(
     carried = accumulate(blocks, Window.partitionBy(*keys).orderBy(direction("_block")))
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_own"), *map(direction, order))
     together = own.unionByName(carried, allowMissingColumns=True)
-    return accumulate(together, in_block).where("_own").drop("_block", "_own")
+    return accumulate(_by_block(together, keys), in_block).where("_own").drop("_block", "_own")
 
 
 def number_rows(
@@ -116,7 +116,8 @@ def find_runs(
     previous = F.col("_previous")
     follows = previous.isNotNull() & continues(previous, F.col("_point"))
     pieces = (
-        points.withColumns(neighbours)
+        _by_block(points, keys)
+        .withColumns(neighbours)
         .withColumn("_run", run_number(follows, in_block))
         .groupBy(*keys, "_block", "_run")
         .agg(
@@ -157,7 +158,7 @@ def find_gaps(
     in_block = Window.partitionBy(*keys, "_block").orderBy("gap_end")
     before, after = F.lag("_last").over(in_block), F.lead("_last").over(in_block)
     candidates = (
-        slots.withColumn("_block", slot_number("gap_end", block_seconds))
+        _by_block(slots.withColumn("_block", slot_number("gap_end", block_seconds)), keys)
         .withColumns({"gap_start": before, "_at_edge": before.isNull() | after.isNull()})
         .where(F.col("_at_edge") | is_gap)
     )
@@ -167,6 +168,11 @@ def find_gaps(
     return completed.where(is_gap).select(*keys, "gap_start", "gap_end")
 
 
+def _by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left to itself, Spark would keep rows that a join has already gathered by series in that one task."""
+    return rows.repartition(*keys, "_block")
+
+
 def _with_lane(rows: DataFrame) -> DataFrame:
     """Rows at the edge of a block share one lane per series, to meet there; the rest stay apart by block."""
     return rows.withColumn("_lane", F.when(~F.col("_at_edge"), F.col("_block")))

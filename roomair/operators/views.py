@@ -75,6 +75,8 @@ def with_daily_stats(rows: DataFrame, located: DataFrame, time_zone: str = LOCAL
         # In a struct a null name matches itself under plain equality. That lets Spark see that the
         # join cannot change the rows, and drop it when a query uses none of its columns.
         daily = totals.groupBy(F.struct(level, "day").alias("_group")).agg(*statistics)
+        # Only with a shuffle between the aggregate and the join can a hot day be split.
+        daily = daily.hint("rebalance")
         rows = rows.withColumn("_group", F.struct(level, day)).join(daily, "_group", "left").drop("_group")
     return rows
 

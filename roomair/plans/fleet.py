@@ -9,6 +9,7 @@ from roomair.functions.columns import all_of, computed_once, finite, first_that_
 from roomair.functions.times import DAY, instant, seconds_between, utc_date
 from roomair.operators import snapshots
 from roomair.operators.graphs import connected_components
+from roomair.operators.keyed import join_on
 from roomair.operators.placement import period_end
 from roomair.operators.series import elapsed, find_runs, over_earlier, over_neighbours
 from roomair.operators.snapshots import SNAPSHOT_VERSION
@@ -63,7 +64,7 @@ def device_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = materialize(runs.select("device_id", "first.*", F.col("length").alias("snapshots")), "versions")
     later = {"valid_to": (F.min, F.col("fetched_at")), "later_versions": (F.sum, F.lit(1))}
     closed = over_earlier(versions, ["device_id"], SNAPSHOT_VERSION, later, descending=True)
-    return closed.join(versions.groupBy("device_id").count(), "device_id").select(
+    return join_on(closed, versions.groupBy("device_id").count(), ["device_id"]).select(
         "device_id",
         (F.col("count") - F.zeroifnull("later_versions")).cast("int").alias("version"),
         *tracked,
@@ -83,7 +84,7 @@ def sensor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(seen.distinct(), "identities")
     # Linking each id to the least id of its serial connects them all without forming their pairs.
     least_ids = pairs.groupBy("serial_number").agg(F.min("device_id").alias("b"))
-    links = pairs.join(least_ids, "serial_number").withColumnRenamed("device_id", "a")
+    links = join_on(pairs, least_ids, ["serial_number"]).withColumnRenamed("device_id", "a")
     components = connected_components(links).withColumnRenamed("node", "device_id")
 
     members = pairs.join(components, "device_id", "left")
@@ -93,7 +94,7 @@ def sensor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("serial_number").alias("group_serials"),
     )
     devices = members.select("device_id", "group_id").distinct()
-    return devices.join(sizes, "group_id").select("device_id", "group_id", "group_devices", "group_serials")
+    return join_on(devices, sizes, ["group_id"])
 
 
 def radio_link_daily(spark: SparkSession, data_dir: str) -> DataFrame:

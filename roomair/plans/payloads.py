@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomair.operators import history, sheets, snapshots
 from roomair.operators.history import HOUR_KEY, RESPONSE_VERSION
-from roomair.operators.keyed import newest
+from roomair.operators.keyed import join_on, newest
 from roomair.operators.series import over_earlier
 from roomair.operators.verdicts import accepted
 from roomair.schemas import METRICS
@@ -88,7 +88,7 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     refetched = data.read("history_responses").groupBy(*HOUR_KEY).count().where("count > 1")
-    checked = history.check_responses(data.history_responses.join(refetched, list(HOUR_KEY), "left_semi"))
+    checked = history.check_responses(join_on(data.history_responses, refetched, HOUR_KEY, "left_semi"))
     responses = materialize(accepted(checked).select(*HOUR_KEY, *RESPONSE_VERSION, "devices"), "responses")
 
     preceding = {"previous": (F.max, F.struct(*RESPONSE_VERSION))}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roomair.functions.columns import first_that_applies, is_finite
 from roomair.functions.times import local_date
+from roomair.operators.keyed import join_on
 from roomair.operators.placement import PLACEMENT_BLOCK_SECONDS, PLACEMENT_KEY, co2_excess
 from roomair.operators.series import number_rows, over_earlier
 from roomair.operators.statistics import exact_quantiles, most_frequent
@@ -28,7 +29,11 @@ def device_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
         descending=True,
         block_seconds=PLACEMENT_BLOCK_SECONDS,
     )
-    history = data.devices.join(numbered, "serial_number", "left").fillna({"latest_": 1})
+    # An outer join could not split a sensor with very many placements, but an inner join can.
+    never_placed = data.devices.join(data.deployments.select("serial_number").distinct(), "serial_number", "left_anti")
+    history = data.devices.join(numbered, "serial_number").unionByName(
+        never_placed.withColumn("latest_", F.lit(1)), allowMissingColumns=True
+    )
     return history.select("device_id", "serial_number", "verbose_name", *details, "latest_")
 
 
@@ -76,7 +81,7 @@ def unplaced_readings(spark: SparkSession, data_dir: str, as_of: datetime | None
         otherwise="outside_periods",
     )
     return (
-        unplaced.join(first_starts, "serial_number", "left")
+        join_on(unplaced, first_starts, ["serial_number"], "left")
         .groupBy("device_id", reason.alias("reason"))
         .agg(F.count("*").alias("readings"), F.min("time_").alias("first_time"), F.max("time_").alias("last_time"))
     )

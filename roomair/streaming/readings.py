@@ -11,6 +11,7 @@ from roomair.functions.columns import is_finite
 from roomair.functions.times import HOUR, hour_start, slot_number
 from roomair.operators.alerts import co2_alerts
 from roomair.operators.cleaning import READING_KEY
+from roomair.operators.keyed import join_on
 from roomair.operators.placement import place
 from roomair.schemas import CLEAN_READINGS, INSTANT, INTEGER, NUMBER, TEXT, record
 from roomair.session import cached, frozen
@@ -111,7 +112,7 @@ def _restart_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def _rejudged(judged: Table, restarts: DataFrame, stored: DataFrame) -> DataFrame:
     first_hour = restarts.agg(F.min(slot_number("read_from", HOUR))).first()[0]
-    recent = judged.read_between(hour_start(first_hour), None).join(restarts, "device_id")
+    recent = join_on(judged.read_between(hour_start(first_hour), None), restarts, ["device_id"])
     readings = recent.where("time_ >= read_from").selectExpr("device_id", "time_", "co2", "1 AS readings")
     # One reading at its peak stands for all that an open alert has seen.
     resumed = restarts.where("restart < read_from").select("device_id", "restart", "peak_co2", "readings")
