@@ -19,8 +19,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        # Far from London, off the hour and with clock changes of its own: no result may depend on it.
+        # No result may depend on the zone of the session or of the JVM, so both have clock changes.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/London",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
