@@ -1,41 +1,56 @@
-"""History responses as a folder of JSON files: ``20211030/workspace-12-hour-2021103023.json``.
+"""Replies of the sensor service as folders of JSON files, read in the form that the loads take.
 
-A file holds nothing but the body, so its workspace and UTC batch hour are known only from its name.
-Names have no colon, which Hadoop file systems reject.
+A file holds nothing but the body, so its workspace and batch hour are known only from its name. The
+archive that this module writes has names such as ``20211030/workspace-12-hour-2021103023.json``, in UTC.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.functions.times import as_aware, hour_label, instant
+from roomair.functions.times import as_aware, hour_label, in_range, parse_instant
+from roomair.schemas import DEVICE_RESPONSES, HISTORY_RESPONSES
 from roomair.sources.folders import Location
-from roomair.sources.named_files import write_named_files
+from roomair.sources.named_files import read_named_files, workspace_in_name, write_named_files
 
-_FILE_NAME = r"^workspace-(-?\d+)-hour-(\d{10})\.json$"
+# Hadoop's usual local file system cannot open a file with a colon in its name.
+_COLONS_ALLOWED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_response_files(responses: DataFrame, folder: str) -> int:
-    """Write the body of each response, of which there must be at most one per workspace and hour."""
+    """Write the body of each history response, of which there must be at most one per workspace and hour."""
     hour = hour_label("batch_hour")
     name = F.format_string("%08d/workspace-%d-hour-%010d.json", F.floor(hour / 100), "workspace_id", hour)
     return write_named_files(responses.select(name.alias("name"), F.col("body").alias("content")), folder)
 
 
 def read_response_files(spark: SparkSession, folder: str, start: datetime, end: datetime) -> DataFrame:
-    """``workspace_id``, ``batch_hour`` and ``body`` of the files whose hour lies in ``[start, end)``.
+    """The history responses that ``write_response_files`` wrote for the hours in ``[start, end)``.
 
     Days outside the range are not listed, and files outside it are not opened.
     """
     first_day, last_day = (f"{as_aware(bound).astimezone(UTC):%Y%m%d}" for bound in (start, end))
     days = [f"{folder}/{day}" for day in Location(spark, folder).names() if first_day <= day <= last_day]
-    files = spark.read.schema("body string").text(days, wholetext=True, pathGlobFilter="workspace-*.json")
-
-    workspace, hour = (F.regexp_extract("_metadata.file_name", _FILE_NAME, group) for group in (1, 2))
-    responses = files.select(
-        workspace.cast("long").alias("workspace_id"),
-        F.to_timestamp(F.concat(hour, F.lit("Z")), "yyyyMMddHHX").alias("batch_hour"),
-        "body",
-    )
-    return responses.where((F.col("batch_hour") >= instant(start)) & (F.col("batch_hour") < instant(end)))
+    label = F.regexp_extract("name", r"-hour-(\d{10})\.json$", 1)
+    hour = F.to_timestamp(F.concat(label, F.lit("Z")), "yyyyMMddHHX")
+    responses = _as_responses(read_named_files(spark, days, "workspace-*-hour-*.json"), workspace_in_name(), hour)
+    return responses.where(in_range("batch_hour", start, end))
+
+
+def read_timestamped_files(spark: SparkSession, folder: str, workspace_id: int) -> DataFrame:
+    """One workspace's history responses from files named like ``2021-07-09T10:00:00+00:00.json``."""
+    files = read_named_files(spark, [folder], "*.json", _COLONS_ALLOWED)
+    hour = parse_instant(F.regexp_replace("name", r"\.json$", ""))
+    unreadable = F.raise_error(F.concat(F.lit("Not named after an hour: "), "name"))
+    return _as_responses(files, F.lit(workspace_id).cast("long"), F.coalesce(hour, unreadable))
+
+
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The device snapshots in files named like ``workspace-12.json`` or ``workspace-12-anything.json``."""
+    files = read_named_files(spark, [folder], "workspace-*.json")
+    return files.select("file_id", workspace_in_name(), "modified_at", "content").toDF(*DEVICE_RESPONSES.names)
+
+
+def _as_responses(files: DataFrame, workspace: Column, hour: Column) -> DataFrame:
+    return files.select("file_id", workspace, hour, "modified_at", "content").toDF(*HISTORY_RESPONSES.names)

@@ -7,9 +7,9 @@ in its own order. A file is therefore read into a grid, the form in which export
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.sources.named_files import write_named_files
+from roomair.schemas import DEPLOYMENT_SHEETS
+from roomair.sources.named_files import read_named_files, workspace_in_name, write_named_files
 
-_FILE_NAME = r"^workspace-(-?\d+)\.csv$"
 # Only a cell that starts with a quote can hold commas and line breaks.
 _CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n])({_CELL}(?:,{_CELL})*+)"
@@ -33,7 +33,7 @@ def write_sheet_files(sheets: DataFrame, folder: str) -> int:
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``workspace_id`` and ``grid`` of each file. Blank lines and a byte order mark are skipped."""
+    """Each file as a sheet export that can be loaded. Blank lines and a byte order mark are skipped."""
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
@@ -42,9 +42,7 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     def cells(line: Column) -> Column:
         return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),")), unquoted)
 
-    files = spark.read.schema("text string").text(folder, wholetext=True, pathGlobFilter="workspace-*.csv")
-    lines = F.regexp_extract_all(F.regexp_replace("text", "^﻿", ""), F.lit(_LINE))
-    return files.select(
-        F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).cast("long").alias("workspace_id"),
-        F.transform(lines, cells).alias("grid"),
-    )
+    files = read_named_files(spark, [folder], "workspace-*.csv")
+    lines = F.regexp_extract_all(F.regexp_replace("content", r"^\ufeff", ""), F.lit(_LINE))
+    exports = files.select("file_id", workspace_in_name(), "modified_at", F.transform(lines, cells))
+    return exports.toDF(*DEPLOYMENT_SHEETS.names)

@@ -84,14 +84,14 @@ def follow_alerts(store: Store, feed: Feed) -> StreamingQuery:
     """
     judged, alerts = store.table(JUDGED_READINGS), store.table(ALERTS)
 
-    def judge(batch: DataFrame, _: int) -> None:
+    def update_alerts(batch: DataFrame, _: int) -> None:
         with cached(batch) as arrived:
             judged.upsert(arrived, READING_KEY)
             with frozen(_restart_points(arrived, alerts.read())) as restarts:
                 alerts.replace(alerts.partitions_of(restarts), partial(_rejudged, judged, restarts))
 
     readings = feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2"))
-    return feed.start(readings.select(JUDGED_READINGS.schema.names), judge)
+    return feed.start(readings.select(JUDGED_READINGS.schema.names), update_alerts)
 
 
 def _restart_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:

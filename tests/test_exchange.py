@@ -10,12 +10,35 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import TimestampNTZType
 
 from roomair import schemas
+from roomair.loads.deployments import sync_deployments
+from roomair.loads.devices import sync_devices
+from roomair.loads.history import ingest_responses
+from roomair.plans.research import located_readings
 from roomair.schemas import INSTANT, INTEGER, NUMBER, TEXT, record
 from roomair.sources import csv_files
 from roomair.sources.database import Database
-from roomair.sources.response_files import read_response_files, write_response_files
+from roomair.sources.response_files import (
+    read_response_files,
+    read_snapshot_files,
+    read_timestamped_files,
+    write_response_files,
+)
 from roomair.sources.sheet_files import read_sheet_files, write_sheet_files
-from tests.builders import INF, NAN, at, deployment, export, frame, reading, response, values
+from tests.builders import (
+    INF,
+    NAN,
+    at,
+    deployment,
+    entry,
+    export,
+    frame,
+    history,
+    listing,
+    point,
+    reading,
+    response,
+    values,
+)
 from tests.compare import assert_same_rows
 
 TRICKY_TEXTS = [None, "", " ", "NULL", '""', '"', "\\", 'a,"b"\nc', " x ", "\r", "a\r\nb", "#", "é😷", "\\N", "\t"]
@@ -85,6 +108,21 @@ def test_sheet_files_agree_with_a_standard_csv_reader_and_writer(spark, tmp_path
     assert values(read_sheet_files(spark, str(tmp_path)), "workspace_id", "grid") == [(1, fitted), (2, saved)]
 
 
+def test_a_store_can_be_loaded_from_plain_files(spark, store, tmp_path):
+    files = {
+        "hours/2021-07-09T11:00:00+01:00.json": history(point(at("10:30"), 640)),
+        "devices/workspace-3-morning.json": listing(entry(1)),
+        "sheets/workspace-3.csv": 'Name,Start Date,Site,Serial Number\nOne,1/7/2021,"Hall, east",SN1\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    ingest_responses(store, read_timestamped_files(spark, str(tmp_path / "hours"), workspace_id=3))
+    sync_devices(store, read_snapshot_files(spark, str(tmp_path / "devices")))
+    sync_deployments(store, read_sheet_files(spark, str(tmp_path / "sheets")))
+    assert values(located_readings(spark, store.dataset.folder), "site", "co2") == [("Hall, east", 640)]
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     return Database.embedded(spark, tmp_path.name)
@@ -99,7 +137,8 @@ def test_publishing_replaces_earlier_rows_and_a_failed_publish_does_not(spark, d
     publish(reading(1, repeated_hour[0], NAN, air_quality=""), reading(1, repeated_hour[1], air_quality=None))
     with pytest.raises(Py4JJavaError):
         publish(reading(2, at("10:00"), 400), reading(2, at("10:00"), 500))
-    assert values(database.read("clean", split_by="device_id"), "time_", "air_quality", "co2") == [
+    published = database.read("clean", instants=["time_"], split_by="device_id")
+    assert values(published, "time_", "air_quality", "co2") == [
         (repeated_hour[0], "", None),
         (repeated_hour[1], None, 500),
     ]
