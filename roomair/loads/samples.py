@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomair.operators.cleaning import timed_samples
-from roomair.operators.constraints import check_samples, repeated_keys
-from roomair.operators.keyed import join_on
-from roomair.operators.verdicts import ACCEPTED
+from roomair.operators.constraints import check_samples
+from roomair.operators.keyed import newest
+from roomair.operators.verdicts import ACCEPTED, accepted
 from roomair.schemas import INTEGER, METRICS, RAW_SAMPLES, TEXT, record
 from roomair.session import frozen
-from roomair.sources.dataset import RAW
 from roomair.sources.store import Store
 from roomair.sources.table import TableSpec
 
@@ -18,8 +17,7 @@ REJECTED_SAMPLES = TableSpec(
     "rejected_samples", record(RAW_SAMPLES, reason=TEXT, copies=INTEGER), split_by="received_at"
 )
 
-# ``id`` is the device id in lower case.
-_SAMPLE_KEY = ["id", "time_"]
+_SAMPLE_KEY = ["device_id", "time_"]
 # The last delivery wins. The values only settle ties, so that row order never matters.
 _PRECEDENCE = ["received_at", *METRICS.names, "workspace_id"]
 
@@ -31,36 +29,22 @@ def load_samples(store: Store, raw: DataFrame) -> None:
     its key, including a stored one, is ``superseded``.
     """
     partitions = store.raw.partitions_of(timed_samples(raw))
-    stored = store.raw.read(partitions).drop("instant").withColumn("delivered", F.lit(False))
-    rows = stored.unionByName(raw.withColumn("delivered", F.lit(True))).withColumn("id", F.lower("device_id"))
+    stored = store.raw.read(partitions).drop("instant").withColumn("role", F.lit("stored"))
+    checked = check_samples(stored.unionByName(raw.withColumn("role", F.lit("delivered"))))
+    valid = F.col("status") == ACCEPTED
+    rows = checked.withColumn("device_id", F.when(valid, F.lower("device_id")).otherwise(F.col("device_id")))
 
-    # Most rows are valid and alone with their key. Only the others are grouped and compared in full.
-    with frozen(repeated_keys(rows, _SAMPLE_KEY).withColumnRenamed("copies", "rivals")) as repeated:
-        valid = F.col("status") == ACCEPTED
-        checked = check_samples(rows).join(repeated, _SAMPLE_KEY, "left")
-        checked = checked.withColumn("device_id", F.when(valid, F.col("id")).otherwise(F.col("device_id")))
-        undisputed = valid & F.isnull("rivals")
-        with frozen(_distinct_rows(checked.where(~undisputed))) as disputed:
-            settled = _settle(disputed)
-            store.table(REJECTED_SAMPLES).upsert(settled.where("copies > 0"), RAW_SAMPLES.names)
-            kept = checked.where(undisputed).unionByName(settled.where("wins"), allowMissingColumns=True)
-            store.raw.replace(partitions, lambda _: kept)
+    with frozen(newest(accepted(rows), _SAMPLE_KEY, _PRECEDENCE).withColumn("role", F.lit("kept"))) as kept:
+        with frozen(_left_over(rows.unionByName(kept))) as set_aside:
+            store.table(REJECTED_SAMPLES).upsert(set_aside, RAW_SAMPLES.names)
+        store.raw.replace(partitions, lambda _: kept)
 
 
-def _distinct_rows(checked: DataFrame) -> DataFrame:
+def _left_over(rows: DataFrame) -> DataFrame:
+    """The distinct rows that were seen more often than kept. Copies are counted before the shuffle."""
+    role, status = F.col("role"), F.col("status")
     # A stored row that is delivered again is the same row, not one more copy of it.
-    seen = F.greatest(F.count_if("delivered"), F.lit(1))
-    return checked.groupBy(*RAW.schema.names, "id", "status").agg(seen.alias("seen"))
-
-
-def _settle(distinct: DataFrame) -> DataFrame:
-    """Add whether each row ``wins`` its key, and the ``reason`` and number of ``copies`` to set aside."""
-    precedence = F.when(F.col("status") == ACCEPTED, F.struct(*_PRECEDENCE))
-    best = distinct.groupBy(_SAMPLE_KEY).agg(F.max(precedence).alias("best"))
-    wins = F.coalesce(precedence == F.col("best"), F.lit(False))
-    outcome = {
-        "wins": wins,
-        "reason": F.when(F.col("status") == ACCEPTED, "superseded").otherwise(F.col("status")),
-        "copies": F.col("seen") - wins.cast("int"),
-    }
-    return join_on(distinct, best, _SAMPLE_KEY).withColumns(outcome).drop("best")
+    seen = F.greatest(F.count_if(role == "delivered"), F.lit(1))
+    reason = F.when(status == ACCEPTED, "superseded").otherwise(status).alias("reason")
+    counted = rows.groupBy(*RAW_SAMPLES.names, reason).agg((seen - F.count_if(role == "kept")).alias("copies"))
+    return counted.where("copies > 0")
