@@ -51,10 +51,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which appears only once it is complete."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears only once it is complete."""
         with self.drafted() as draft:
             stream = self._files.create(draft._hadoop_path, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
