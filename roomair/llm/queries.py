@@ -13,8 +13,11 @@ from roomair.llm.decontamination import find_contamination
 from roomair.llm.html_text import extract_main_text
 from roomair.llm.quality import judge_quality
 from roomair.llm.repeated_spans import remove_repeated_spans
+from roomair.llm.secret_scan import scan_secrets, train_secret_forest
 from roomair.llm.simhash import near_duplicate_groups
+from roomair.llm.starter_findings import starter_findings
 from roomair.llm.token_files import read_token_files, write_token_files
+from roomair.llm.toxicity import fit_toxicity, score_toxicity
 from roomair.llm.url_filter import judge_urls, rule_table
 from roomair.session import work_folder
 
@@ -27,6 +30,7 @@ URL_RULES = (
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +86,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of them are ``held_out``: neither their texts nor labels are learnt from.
+
+    Of the other labels, the toxic ones name the confirmed examples, and their share is the class prior.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = fit_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and its text with those masked."""
+    return scan_secrets(read_table(spark, data_dir, "documents"), train_secret_forest(starter_findings(spark)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size and repetition, and whether it is kept."""
     return judge_quality(read_table(spark, data_dir, "documents"))
