@@ -71,6 +71,12 @@ def joined_lists(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return lists(values, part_offsets[offsets])
 
 
+def packed_lists(values: pa.Array) -> pa.Array:
+    """Each list as one binary value of little-endian 32-bit integers."""
+    numbers, offsets = flat_lists(values)
+    return binaries(numbers.astype("<i4", copy=False), 4 * offsets)
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long arrays as one array of structs."""
     return pa.record_batch(fields).to_struct_array()

@@ -13,10 +13,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, offsets_of, run_starts
+from roomair.llm.arrays import (
+    binaries,
+    flat_bytes,
+    flat_lists,
+    joined_lists,
+    lists,
+    offsets_of,
+    packed_lists,
+    run_starts,
+)
 from roomair.llm.workers import ship_library, text_function, whole_text
 
 # How the public 50k byte-level vocabularies cut text into pre-tokens.
@@ -211,23 +220,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
 
-def packed_ids(spark: SparkSession, name: str = "token_ids") -> Column:
-    """A column of id lists as little-endian unsigned 32-bit integers, the form in which they are checksummed."""
-    ship_library(spark)
-
-    def pack(token_ids: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(token_ids)
-        return binaries(ids.astype("<i4", copy=False), 4 * offsets)
-
-    return F.arrow_udf(pack, "binary")(name)
-
-
 def encode_with_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """As ``encode``, with ``n_tokens`` and the SHA-256 of the ids and of what they decode to, for auditing."""
+    """As ``encode``, with ``n_tokens`` and two SHA-256 digests for auditing.
+
+    One is of the ids as little-endian 32-bit integers, and the other of the bytes that they decode to.
+    """
     return decode(encode(documents, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(documents.sparkSession), 256).alias("ids_sha256"),
+        F.sha2(F.arrow_udf(packed_lists, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

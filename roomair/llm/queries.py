@@ -56,11 +56,11 @@ def token_file_index(
     """Write the documents as token files, and read back where each lies and the CRC-32 of its ids."""
     folder, tokenizer = output_dir or work_folder(spark, "tokens"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(bpe.packed_ids(spark)).alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -13,6 +13,7 @@ Executors write and read the files themselves, so the folder must be on a file s
 """
 
 import json
+import os
 import re
 import struct
 import uuid
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, offsets_of
+from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, offsets_of, packed_lists
 from roomair.llm.elias_fano import EliasFano
 from roomair.llm.workers import pieces, ship_library, whole_text
 from roomair.session import frozen
@@ -41,7 +42,6 @@ _MAGIC = b"TOKENS01"
 # The magic, bytes per id, number of ids, first doc_id, and the sizes of the two sequences.
 _HEADER = struct.Struct("<8sQQqQQ")
 _FILES = "partition int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, token_ids array<int>"
 _REMEMBERED_WORD_BYTES = 16 << 20
 _BYTES_PER_CALL = 1 << 15
 _DOCUMENTS_PER_READ = 1024
@@ -50,8 +50,8 @@ _DOCUMENTS_PER_READ = 1024
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied to whole texts. Special tokens are ordinary text.
 
-    A plain byte-level BPE never merges across a space that precedes a word, so it is asked only about
-    words that are new. A bounded memory of the answers lasts as long as the worker.
+    A plain byte-level BPE never merges across the edge of a word, so it is asked only about words that
+    are new. A bounded memory of the answers lasts as long as the worker.
     """
 
     def __init__(self, definition: str):
@@ -60,6 +60,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -98,10 +100,7 @@ class TextEncoder:
             parts = (self._ask(texts[piece].to_pylist()) for piece in pieces(texts))
             return pa.concat_arrays([pa.array(part, pa.list_(pa.int32())) for part in parts])
         data, offsets = flat_bytes(texts)
-        borders = np.zeros(len(data) + 1, bool)
-        # Every white space outside ASCII starts with the byte C2, E1, E2 or E3.
-        starts_word = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
-        borders[: len(data[1:])] = (data[:-1] == 0x20) & starts_word[1:]
+        borders = _word_edges(data)
         borders[offsets] = True
         borders = np.flatnonzero(borders)
         words = binaries(data, borders).dictionary_encode()
@@ -118,14 +117,31 @@ class TextEncoder:
         return word_ids.take(slots)
 
     def _encode_new_words(self, words: pa.Array) -> pa.Array:
-        ids = np.array(self._ask([words.cast(pa.string()).to_pylist()], is_pretokenized=True)[0], np.int32)
-        return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), flat_bytes(words)[1]))
+        # Words are passed run together wherever the tokenizer will part them again, which spares it much overhead.
+        data, offsets = flat_bytes(words)
+        runs = binaries(data, offsets[~_word_edges(data)[offsets]])
+        ids = np.array(self._ask([runs.cast(pa.string()).to_pylist()], is_pretokenized=True)[0], np.int32)
+        return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
 
     def _ask(self, inputs: list, is_pretokenized: bool = False) -> list[list[int]]:
         answers = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
         return [answer.ids for answer in answers]
 
 
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Whether a byte-level BPE is sure to start a pre-token at each offset, and to read each side as if alone.
+
+    That holds where ASCII letters give way to other ASCII, and at a space before anything but white space.
+    """
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # Every white space outside ASCII starts with the byte C2, E1, E2 or E3.
+    visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    edges[1:-2] |= (data[1:-1] == 0x20) & visible[2:]
+    return edges
+
+
 class TokenFile:
     """One open token file. Only the two short sequences are held; ids are read when they are asked for."""
 
@@ -216,10 +232,13 @@ def write_token_files(
     return spark.read.parquet(f"{target.path}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None, packed: bool = False
+) -> DataFrame:
     """Each document's ``doc_id``, its ``start`` among the ids of the whole folder, and its ``token_ids``.
 
     With ``doc_ids``, a first and a last id, only the files and bytes of those documents are read.
+    The ids are an array or, if ``packed``, one binary value of little-endian unsigned 32-bit integers.
     """
     ship_library(spark)
     source = Location(spark, folder)
@@ -236,12 +255,14 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
                 wanted = file.rows_between(*doc_ids) if doc_ids else range(len(file))
                 for first, last in pairwise([*wanted[::_DOCUMENTS_PER_READ], wanted.stop]):
                     starts, token_ids = file.read(range(first, last))
+                    token_ids = packed_lists(token_ids) if packed else token_ids
                     columns = [file.doc_ids(range(first, last)), entry["start"] + starts, token_ids]
                     yield pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
 
     # A manifest row is tiny but stands for a whole file, so Spark must not size these tasks by bytes.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return manifest.select("file", "start").repartition(tasks, "file").mapInArrow(read_files, _DOCUMENTS)
+    schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+    return manifest.select("file", "start").repartition(tasks, "file").mapInArrow(read_files, schema)
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
