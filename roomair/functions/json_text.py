@@ -21,16 +21,22 @@ _STANDARD_JSON = {
 def _enclosed(text: ColumnLike, kind: DataType) -> Column:
     """An array holding the one value of the text, or null if the text is anything else.
 
-    The text is set inside a larger document, whose end is only reached if the text is one whole value.
+    The text is set inside two larger documents, as an array's element and as an object's member. Text
+    can be crafted to close either one early, but whatever may follow a whole value in an array is an
+    error in an object. So both are read to their end only if nothing follows it.
     """
-    document = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    schema = record(values=ArrayType(kind), ended=BooleanType(), unreadable=TEXT)
+    as_element = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    as_member = F.concat(F.lit('{"skipped":'), text, F.lit(',"ended":true}'))
+    ending = record(ended=BooleanType(), unreadable=TEXT)
+
+    def read_to_end(parsed: Column) -> Column:
+        return parsed["ended"] & parsed["unreadable"].isNull()
 
     def values_if_whole(parsed: Column) -> Column:
-        whole = parsed["ended"] & parsed["unreadable"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"])
+        single = read_to_end(parsed) & (F.size(parsed["values"]) == 1)
+        return F.when(single & bind(F.from_json(as_member, ending, _STANDARD_JSON), read_to_end), parsed["values"])
 
-    return bind(F.from_json(document, schema, _STANDARD_JSON), values_if_whole)
+    return bind(F.from_json(as_element, record(ending, values=ArrayType(kind)), _STANDARD_JSON), values_if_whole)
 
 
 def decode_json(text: ColumnLike, kind: DataType) -> Column:

@@ -1,7 +1,9 @@
+import json
 import sys
 import unicodedata
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql.types import DecimalType
@@ -123,5 +125,19 @@ def test_json_must_be_one_whole_standard_value(check):
     check(is_json, valid | invalid)
 
 
+def test_nothing_that_follows_a_json_value_can_disguise_itself(check):
+    def parses(document):
+        try:
+            json.loads(document)
+        except ValueError:
+            return False
+        return True
+
+    pieces = ["]", "}", "[", "{", ",", " ", '"', "1", ',"x":', ',"x":[', ',"values":[', ',"ended":true}', '"skipped":']
+    endings = ["".join(parts) for length in range(5) for parts in product(pieces, repeat=length)]
+    documents = [value + ending for value in ("1", '{"a": []}', "") for ending in endings]
+    check(is_json, {document: parses(document) for document in documents})
+
+
 def test_only_finite_numbers_are_kept(check):
     check(finite, {1.5: 1.5, sys.float_info.max: sys.float_info.max, NAN: None, INF: None, -INF: None}, NUMBER)
