@@ -56,11 +56,13 @@ def _forms_stars(edges: DataFrame) -> bool:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest ``source``; ties go to the least source.
 
-    Nodes are neighbours if ``memberships`` (``node``, ``hub``) puts them in one hub. The search passes
-    through the hubs, so the pairs of a hub's members are never formed. ``sources`` has one column.
+    Nodes are neighbours if ``memberships`` (``node``, ``hub``) puts them in one hub, or, if it has a
+    column ``facing``, in two hubs that face each other. The search passes through the hubs, so the pairs
+    of their members are never formed. ``sources`` has one column.
     """
     spark, folder = memberships.sparkSession, work_folder(memberships.sparkSession, "layers")
     memberships = materialize(memberships, "memberships")
+    facing = F.col("facing" if "facing" in memberships.columns else "hub").alias("hub")
     frontier = sources.toDF("node").withColumn("source", F.col("node"))
     layers = spark.read.schema(frontier.schema)
     previous = frontier.limit(0)
@@ -69,7 +71,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         layer = layers.parquet(f"{folder}/hops={hops}")
         if layer.isEmpty():
             break
-        hubs = memberships.join(layer, "node").groupBy("hub").agg(F.min("source").alias("source"))
+        hubs = memberships.join(layer, "node").groupBy(facing).agg(F.min("source").alias("source"))
         reached = join_on(memberships, hubs, ["hub"]).groupBy("node").agg(F.min("source").alias("source"))
         # Links go both ways, so a neighbour seen before lies in one of the last two layers.
         frontier, previous = reached.join(layer.union(previous), "node", "left_anti"), layer

@@ -61,6 +61,6 @@ def calibration_chains(spark: SparkSession, data_dir: str, as_of: datetime | Non
     data = Dataset(spark, data_dir)
     devices = data.devices
     trusted = with_attributes(devices, "tags").where(F.array_contains("tags", TRUSTED_TAG))
-    gatherings = colocation.room_gatherings(devices, data.deployments, as_of)
-    chains = graphs.nearest_sources(gatherings, trusted.select("device_id"))
+    hubs = colocation.room_hubs(devices, data.deployments, as_of)
+    chains = graphs.nearest_sources(hubs, trusted.select("device_id"))
     return devices.select("device_id").join(chains.toDF("device_id", "hops", "reference_id"), "device_id", "left")

@@ -3,11 +3,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from roomair import schemas
 from roomair.operators import colocation, graphs
 from roomair.plans import calibration
 from roomair.plans.inputs import placed_co2
 from roomair.sources.dataset import Dataset
-from tests.builders import at, deployment, device, reading, uuid, values
+from tests.builders import at, deployment, device, frame, reading, uuid, values
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
@@ -44,6 +45,31 @@ def test_sensors_that_only_hand_over_a_room_are_not_neighbours(spark, dataset):
     assert values(chains, "device_id", "hops") == [(uuid(1), 0), (uuid(2), 1), (uuid(3), 2), (uuid(4), None)]
 
 
+def hubs_of_stays(spark, stays):
+    periods = [[at("2000-01-01", days=day).isoformat() for day in stay] for stay in stays]
+    deployments = [deployment(number, *period, site="Hall", room="1") for number, period in enumerate(periods)]
+    devices = frame(spark, schemas.DEVICES, map(device, range(len(stays))))
+    return colocation.room_hubs(devices, frame(spark, schemas.DEPLOYMENTS, deployments), None)
+
+
+def test_hubs_face_each_other_exactly_where_stays_overlap(spark):
+    chance = random.Random(1)
+    stays = [(start, start + chance.choice([1, 2, 9, 70])) for start in chance.choices(range(200), k=120)]
+    hubs = hubs_of_stays(spark, stays)
+    facing = hubs.selectExpr("node AS other", "facing AS hub")
+    pairs = hubs.join(facing, "hub").where("node < other").select("node", "other").distinct()
+    assert values(pairs, "node", "other") == [
+        (uuid(a), uuid(b))
+        for a, b in combinations(range(120), 2)
+        if max(stays[a][0], stays[b][0]) < min(stays[a][1], stays[b][1])
+    ]
+
+
+def test_doubling_the_staggered_stays_of_a_room_about_doubles_the_work(spark):
+    small, large = (hubs_of_stays(spark, [(day, day + n // 4) for day in range(n)]).count() for n in (2000, 4000))
+    assert large < 2.3 * small
+
+
 @pytest.fixture
 def biased_room(dataset):
     """Seven sensors in one room, each reading ten times its number too high."""
