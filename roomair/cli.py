@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from types import UnionType
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomair.jobs import JOBS, STREAMS
 from roomair.session import build_session
-from roomair.sources.catalog import register_dataset
+from roomair.sources.catalog import register_dataset, register_days
 from roomair.sources.csv_files import write_csv
 from roomair.sources.database import Database
 from roomair.sources.dataset import Dataset
@@ -23,14 +23,28 @@ from roomair.streaming.feeds import Feed
 # How the text of an option becomes an argument of each type that is not simply called on it.
 _CONVERTERS: dict[type, Callable[[str], Any]] = {
     datetime: lambda text: None if text == "now" else datetime.fromisoformat(text),
+    date: date.fromisoformat,
     Database: lambda url: Database(_session(), url),
     Dataset: lambda folder: Dataset(_session(), folder),
 }
 
 
-def sql(spark: SparkSession, data_dir: str, query: str, as_of: datetime | None = None) -> DataFrame:
-    """Run a query on the tables raw, clean, device and deployment, or the views over them."""
-    register_dataset(Dataset(spark, data_dir), as_of)
+def sql(
+    spark: SparkSession,
+    data_dir: str,
+    query: str,
+    as_of: datetime | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Run a query on the tables raw, clean, device and deployment, or the views over them.
+
+    Given one local day, or a first and a last, the query sees and reads only those days' samples and readings.
+    """
+    if first_day or last_day:
+        register_days(Dataset(spark, data_dir), as_of, first_day or last_day, last_day or first_day)
+    else:
+        register_dataset(Dataset(spark, data_dir), as_of)
     return spark.sql(query)
 
 
@@ -82,7 +96,9 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable, skip: i
             command.add_argument(parameter.name, **reading)
         else:
             flag, about = "--" + parameter.name.replace("_", "-"), "default: %(default)s"
-            command.add_argument(flag, default=parameter.default, help=about, **reading)
+            # Commands serve live data, so their open placements last until now, not until the study's cut-off.
+            default = "now" if parameter.name == "as_of" else parameter.default
+            command.add_argument(flag, default=default, help=about, **reading)
 
 
 def _run_job(function: Callable[..., DataFrame], save: str | None, save_as: str, **arguments: Any) -> None:

@@ -1,6 +1,7 @@
 """Instants, wall-clock times and calendar days. No result depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,13 @@ def hours_between(start: datetime, end: datetime) -> range:
     return range(*map(int, bounds))
 
 
+def span_of_days(first: date, last: date, zone: str = LOCAL_ZONE) -> tuple[datetime, datetime]:
+    """The instants at which ``first`` begins and ``last`` ends in ``zone``."""
+    midnights = (datetime(day.year, day.month, day.day, tzinfo=ZoneInfo(zone)) for day in (first, last + timedelta(1)))
+    start, end = (midnight.astimezone(UTC) for midnight in midnights)
+    return start, end
+
+
 def hour_start(hour: int) -> datetime:
     """The instant at which a numbered hour begins."""
     return datetime.fromtimestamp(hour * HOUR, UTC)

@@ -41,6 +41,14 @@ def is_complete(metrics: Sequence[str] = CLEAN_METRICS) -> Column:
     return all_of(F.col(metric).isNotNull() for metric in metrics)
 
 
-def complete_minutes(samples: DataFrame, metrics: Sequence[str] = CLEAN_METRICS) -> DataFrame:
-    """The merged minutes of timed samples that lack none of the metrics."""
-    return merge_minutes(samples, metrics).where(is_complete(metrics))
+def complete_minutes(
+    samples: DataFrame, metrics: Sequence[str] = CLEAN_METRICS, collation: str | None = None
+) -> DataFrame:
+    """The merged minutes of timed samples that lack none of the metrics.
+
+    A ``collation`` such as ``"en"`` chooses the greatest label as a dictionary would, not by code point.
+    """
+    if collation is None:
+        return merge_minutes(samples, metrics).where(is_complete(metrics))
+    minutes = complete_minutes(samples.withColumn("air_quality", F.collate("air_quality", collation)), metrics)
+    return minutes.withColumn("air_quality", F.col("air_quality").cast("string"))

@@ -4,24 +4,24 @@ A reading belongs to every deployment of its device's serial number whose period
 included. This is an interval join, not an as-of join: a gap gives no location and an overlap gives
 several.
 
-While devices and deployments are below Spark's broadcast threshold, readings are joined to each in
-turn and are not shuffled at all. Beyond it the two are first joined to each other, so that readings
-are shuffled once. That join is salted, and adaptive execution splits what is still hot.
+Devices and deployments are first joined to each other, so readings are shuffled at most once. They meet
+by device and block of time, so a reading is compared only with the few periods of its own block, and a
+busy device is spread over its blocks. Adaptive execution chooses the join and splits what is still hot.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomair.functions.times import DAY, instant, local_time
+from roomair.functions.times import DAY, MICROS, instant, local_time, slot_number
 from roomair.operators.series import over_earlier
-from roomair.session import fits_broadcast
 
 # Placements start on whole days, so their series are cut into longer blocks than those of readings.
 PLACEMENT_BLOCK_SECONDS = 32 * DAY
-# Periods are copied once per salt. A sensor has hundreds of readings per period, so that costs little.
-_SALTS = 8
+# A period is copied into each block that it overlaps. A block can hold ten thousand readings of one sensor.
+_JOIN_BLOCK_SECONDS = 16 * DAY
 _END_OF_TIME = 2**62
 
 PLACEMENT_KEY = ("serial_number", "start_time")
@@ -63,18 +63,6 @@ def co2_excess() -> Column:
     return F.col("co2") - F.coalesce(F.col("co2_baseline").cast("double"), F.lit(0.0))
 
 
-def attach_device(readings: DataFrame, devices: DataFrame, how: str = "left") -> DataFrame:
-    """Readings with the serial number and name of their device."""
-    return readings.join(_identities(devices), "device_id", how)
-
-
-def attach_deployment(
-    readings: DataFrame, deployments: DataFrame, as_of: datetime | None, how: str = "left"
-) -> DataFrame:
-    """Readings that have a serial number, with each deployment whose period holds their ``time_``."""
-    return _join_periods(readings, _periods(deployments, as_of), ["serial_number"], how)
-
-
 def place(
     readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None, how: str = "inner"
 ) -> DataFrame:
@@ -82,14 +70,18 @@ def place(
 
     Those without a location drop out, unless ``how`` is ``left``: then they stay once, with nulls.
     """
-    identities, periods = _identities(devices), _periods(deployments, as_of)
-    if fits_broadcast(identities) and fits_broadcast(deployments):
-        return attach_deployment(attach_device(readings, devices, how), deployments, as_of, how)
+    periods, cuts = _periods(deployments, as_of), _block_cuts(deployments)
     if how == "left":
         periods = periods.unionByName(_idle_periods(devices, periods), allowMissingColumns=True)
-    salted = readings.withColumn("_salt", F.pmod(F.hash("time_"), F.lit(_SALTS)))
-    copies = identities.join(periods, "serial_number").withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    return _join_periods(salted, copies, ["device_id", "_salt"], how).drop("_salt")
+    blocks = F.sequence(_block_of("_first", cuts), _block_of("_last", cuts))
+    held = (
+        devices.selectExpr("device_id AS _device", "serial_number", "verbose_name")
+        .join(periods.where("_first <= _last"), "serial_number")
+        .withColumn("_period_block", F.explode(blocks))
+    )
+    timed = readings.withColumn("_micros", F.unix_micros("time_")).withColumn("_own_block", _block_of("_micros", cuts))
+    holds = F.expr("device_id = _device AND _own_block = _period_block AND _micros BETWEEN _first AND _last")
+    return timed.join(held, holds, how).drop("_device", "_micros", "_own_block", "_period_block", "_first", "_last")
 
 
 def locate(readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -102,8 +94,25 @@ def locate(readings: DataFrame, devices: DataFrame, deployments: DataFrame, as_o
     return joined.withColumns(derived).selectExpr(*LOCATED_COLUMNS, "start_time")
 
 
-def _identities(devices: DataFrame) -> DataFrame:
-    return devices.select("device_id", "serial_number", "verbose_name")
+def _block_cuts(deployments: DataFrame) -> list[int]:
+    """The microseconds at which blocks begin: only where some placement starts, so a mistyped year adds one block.
+
+    Any cuts give the same rows, so a view stays right when its placements are edited later.
+    """
+    slots = deployments.agg(F.collect_set(slot_number("start_time", _JOIN_BLOCK_SECONDS))).first()[0]
+    return [slot * _JOIN_BLOCK_SECONDS * MICROS for slot in sorted(slots)]
+
+
+def _block_of(micros: str, cuts: Sequence[int]) -> Column:
+    """How many of the cuts a column has reached, by binary search."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if({micros} < {cuts[middle]}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(cuts)))
 
 
 def _periods(deployments: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -119,17 +128,8 @@ def _idle_periods(devices: DataFrame, periods: DataFrame) -> DataFrame:
     before_each = over_earlier(spans, ["serial_number"], ["start_time"], reach, block_seconds=PLACEMENT_BLOCK_SECONDS)
     serials = spans.unionByName(devices.select("serial_number"), allowMissingColumns=True)
     after_all = serials.groupBy("serial_number").agg(F.max("_last").alias("_reach"))
-    idle = before_each.unionByName(after_all, allowMissingColumns=True).select(
+    return before_each.unionByName(after_all, allowMissingColumns=True).select(
         "serial_number",
         F.coalesce(F.col("_reach") + 1, F.lit(-_END_OF_TIME)).alias("_first"),
         F.coalesce(F.col("_first") - 1, F.lit(_END_OF_TIME)).alias("_last"),
     )
-    return idle.where("_first <= _last")
-
-
-def _join_periods(readings: DataFrame, periods: DataFrame, keys: list[str], how: str) -> DataFrame:
-    renamed = {key: f"_period_{key}" for key in keys}
-    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    holds_reading = F.unix_micros("time_").between(F.col("_first"), F.col("_last"))
-    joined = readings.join(periods.withColumnsRenamed(renamed), [*same_keys, holds_reading], how)
-    return joined.drop(*renamed.values(), "_first", "_last")

@@ -1,21 +1,22 @@
 """The two research views. Both are lazy, so an edited placement changes past readings at once."""
 
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.functions.times import DAY, local_date, slot_number, wall_clock
-from roomair.operators.keyed import top_rows
+from roomair.functions.times import HOUR, instant, local_date, slot_number, wall_clock
+from roomair.operators.keyed import join_on, top_rows
 from roomair.operators.placement import READING_ORDER, locate
 from roomair.operators.rolling import rolling_rows
 from roomair.schemas import CLIMATE_METRICS
+from roomair.session import materialize
 from roomair.settings import LOCAL_ZONE
 
-ROWS_PER_BLOCK = 250_000
-# Two numbers for each of this many zone-days can always be broadcast. Any other zone-day holds less
-# than one row in this many, so it is a small task as it is.
-_BUSIEST_DAYS = 200_000
+# The days before a range at which the search for its zones' earlier rows pauses, to see whether it has enough.
+_LOOK_BACK_DAYS = (0, 1, 8, 64, 512)
 
 _DAILY_LEVELS = ("area", "zone")
 _PARTIAL_TOTALS = ("min", "max", "sum", "count")
@@ -56,14 +57,16 @@ EXTRACT_COLUMNS = (
 )
 
 
-def with_daily_stats(rows: DataFrame, located: DataFrame, time_zone: str = LOCAL_ZONE) -> DataFrame:
+def with_daily_stats(
+    rows: DataFrame, located: DataFrame, time_zone: str = LOCAL_ZONE, within: Sequence[str] = ()
+) -> DataFrame:
     """Add to ``rows`` the statistics, such as ``co2_area_min``, of ``located`` per area, zone and day.
 
-    Equal names pool across sites, and so do all readings without a location. Both levels come from
-    the same partial totals, so the readings are aggregated once.
+    Equal names pool unless the ``within`` columns, such as ``site``, tell them apart. So do all readings
+    without a location. Both levels come from the same partial totals, so the readings are aggregated once.
     """
     day = local_date("time_utc", time_zone).alias("day")
-    totals = located.groupBy(*_DAILY_LEVELS, day).agg(
+    totals = located.groupBy(*within, *_DAILY_LEVELS, day).agg(
         *(F.expr(f"{total}({metric}) AS {metric}_{total}") for metric in CLIMATE_METRICS for total in _PARTIAL_TOTALS)
     )
     for level in _DAILY_LEVELS:
@@ -74,28 +77,20 @@ def with_daily_stats(rows: DataFrame, located: DataFrame, time_zone: str = LOCAL
         ]
         # In a struct a null name matches itself under plain equality. That lets Spark see that the
         # join cannot change the rows, and drop it when a query uses none of its columns.
-        daily = totals.groupBy(F.struct(level, "day").alias("_group")).agg(*statistics)
+        daily = totals.groupBy(F.struct(*within, level, "day").alias("_group")).agg(*statistics)
         # Only with a shuffle between the aggregate and the join can a hot day be split.
         daily = daily.hint("rebalance")
-        rows = rows.withColumn("_group", F.struct(level, day)).join(daily, "_group", "left").drop("_group")
+        rows = rows.withColumn("_group", F.struct(*within, level, day)).join(daily, "_group", "left").drop("_group")
     return rows
 
 
-def with_rolling_co2(located: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def with_rolling_co2(located: DataFrame, within: Sequence[str] = (), block_seconds: int = HOUR) -> DataFrame:
     """Add ``ROLLING_FRAMES`` over the rows of each zone name, from all devices and across days and gaps.
 
-    A block is one zone's day. The busiest are cut into as many spans of time as they need to have about
-    ``rows_per_block`` in each. Which days are cut affects only the size of tasks, never a result.
+    A task sorts one zone's rows of ``block_seconds`` at a time, which never affects a result.
     """
-    zone_day = F.xxhash64("zone", slot_number("time_utc", DAY)).alias("_zone_day")
-    spans = located.groupBy(zone_day).agg(F.ceil(F.count("*") / rows_per_block).alias("_spans"))
-    busiest = spans.where("_spans > 1").orderBy(F.desc("_spans"), "_zone_day").limit(_BUSIEST_DAYS)
-    sized = located.select("*", zone_day).join(busiest, "_zone_day", "left").fillna({"_spans": 1})
-
-    second = F.pmod(F.unix_seconds("time_utc"), F.lit(DAY))
-    span_start = F.floor(F.floor(second * F.col("_spans") / DAY) * DAY / F.col("_spans"))
-    block = F.unix_seconds("time_utc") - second + span_start
-    return rolling_rows(sized, ["zone"], READING_ORDER, block, "co2", ROLLING_FRAMES).drop("_zone_day", "_spans")
+    block = slot_number("time_utc", block_seconds)
+    return rolling_rows(located, [*within, "zone"], READING_ORDER, block, "co2", ROLLING_FRAMES)
 
 
 def reading(
@@ -104,14 +99,55 @@ def reading(
     deployments: DataFrame,
     as_of: datetime | None,
     time_zone: str = LOCAL_ZONE,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Every located reading with the daily statistics of its area and zone, and its zone's rolling CO2.
 
-    Days are cut in ``time_zone``. A query pays only for the statistics that it selects.
+    Days are cut in ``time_zone``. With ``within=["site"]``, equally named areas and zones of different
+    sites are kept apart. A query pays only for the statistics that it selects.
     """
     located = locate(clean, devices, deployments, as_of)
-    rows = with_daily_stats(with_rolling_co2(located).drop("start_time"), located, time_zone)
-    return rows.selectExpr(*(name for name in rows.columns if name not in ROLLING_FRAMES), *ROLLING_FRAMES)
+    return _in_view_order(with_daily_stats(with_rolling_co2(located, within), located, time_zone, within))
+
+
+def reading_between(
+    clean_between: Callable[[datetime | None, datetime | None], DataFrame],
+    devices: DataFrame,
+    deployments: DataFrame,
+    as_of: datetime | None,
+    start: datetime,
+    end: datetime,
+) -> DataFrame:
+    """The rows that ``reading`` has from one local midnight up to another, without reading all history.
+
+    Rolling frames reach back by rows, and so arbitrarily far. Ever longer spans before ``start`` are read,
+    but only while some zone of the range lacks rows and had a placement that early.
+    """
+
+    def located(first: datetime | None, last: datetime | None) -> DataFrame:
+        return locate(clean_between(first, last), devices, deployments, as_of)
+
+    own, reach = located(start, end), max(preceding for _, preceding in ROLLING_FRAMES.values())
+    # Readings without a zone need no placement, so they have no opening and may be of any age.
+    openings = deployments.groupBy("zone").agg(F.min("start_time").alias("opened"))
+    zones = materialize(own.select("zone").distinct().join(openings, "zone", "left"), "zones")
+    lead_in = own.select("zone", *READING_ORDER, "co2").limit(0)
+    for last, first in pairwise([*(start - timedelta(days=days) for days in _LOOK_BACK_DAYS), None]):
+        counted = join_on(zones, lead_in.groupBy("zone").count(), ["zone"], "left")
+        old_enough = F.isnull("opened") | (F.col("opened") < instant(last))
+        if counted.where(old_enough & (F.zeroifnull("count") < reach)).isEmpty():
+            break
+        if not clean_between(first, last).isEmpty():
+            earlier = lead_in.union(located(first, last).select(lead_in.columns))
+            latest = top_rows(earlier, ["zone"], [F.desc(name) for name in READING_ORDER], reach, "_position")
+            lead_in = materialize(latest.drop("_position"), "lead-in")
+    rolled = with_rolling_co2(own.unionByName(lead_in, allowMissingColumns=True))
+    return _in_view_order(with_daily_stats(rolled.where(F.col("time_utc") >= instant(start)), own))
+
+
+def _in_view_order(rows: DataFrame) -> DataFrame:
+    leading = (name for name in rows.columns if name != "start_time" and name not in ROLLING_FRAMES)
+    return rows.selectExpr(*leading, *ROLLING_FRAMES)
 
 
 def device_deployment(devices: DataFrame, deployments: DataFrame) -> DataFrame:

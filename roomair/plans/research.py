@@ -16,9 +16,9 @@ from roomair.sources import catalog
 from roomair.sources.dataset import Dataset
 
 
-def clean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw samples merged into one complete reading per device and minute."""
-    return cleaning.complete_minutes(Dataset(spark, data_dir).timed_samples())
+def clean_minutes(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """Raw samples merged into one complete reading per device and minute. ``collation`` orders the labels."""
+    return cleaning.complete_minutes(Dataset(spark, data_dir).timed_samples(), collation=collation)
 
 
 def two_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ Registering again is harmless. Loads in the same session refresh the tables that
 a load in another session, run ``REFRESH TABLE`` on the changed table, and the views follow.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomair.functions.times import span_of_days
 from roomair.operators import views
 from roomair.operators.keyed import union_all
+from roomair.schemas import RAW_COLUMNS
 from roomair.sources.dataset import Dataset
 
 KINDS = {
@@ -41,10 +43,24 @@ def register_views(data: Dataset, as_of: datetime | None) -> None:
 
 def register_dataset(data: Dataset, as_of: datetime | None) -> None:
     """Offer all six objects, without the columns that only the loads need."""
-    data.raw_samples.drop("workspace_id", "received_at").createOrReplaceTempView("raw")
+    data.raw_samples.select(*RAW_COLUMNS).createOrReplaceTempView("raw")
     register_views(data, as_of)
 
 
+def register_days(data: Dataset, as_of: datetime | None, first_day: date, last_day: date) -> None:
+    """Offer all six objects, with ``raw``, ``clean`` and ``reading`` cut to a range of local days, both included.
+
+    The rows are those of the whole objects, statistics and all, but a store's other partitions are not
+    even listed. These three show the store as it is now; register them again after a load.
+    """
+    start, end = span_of_days(first_day, last_day)
+    register_device_deployment(data)
+    data.timed_samples(start, end).select(*RAW_COLUMNS).createOrReplaceTempView("raw")
+    data.clean_between(start, end).createOrReplaceTempView("clean")
+    readings = views.reading_between(data.clean_between, data.devices, data.deployments, as_of, start, end)
+    readings.createOrReplaceTempView("reading")
+
+
 def describe_registered(spark: SparkSession) -> DataFrame:
     """One row per registered object of the data set and column, with the object's number of rows."""
     registered = [view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.viewName in KINDS]

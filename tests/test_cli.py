@@ -18,7 +18,7 @@ def data(dataset):
 
 
 def test_a_job_takes_its_arguments_as_options(spark, data, tmp_path):
-    options = ["--site-pattern", "%Hall", "--first", "2021-11-05", "--last", "2021-11-06", "--as-of", "now"]
+    options = ["--site-pattern", "%Hall", "--first", "2021-11-05", "--last", "2021-11-06"]
     main(["site_extract", data, *options, "--save", str(tmp_path / "out")])
     assert values(spark.read.parquet(str(tmp_path / "out")), "co2") == [640]
 
@@ -29,6 +29,12 @@ def test_sql_sees_the_views(data, capsys):
     assert "Town Hall" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_sql_can_be_confined_to_a_day(data, capsys):
+    main(["sql", data, "SELECT 'rows=' || count(*) FROM reading", "--first-day", "2021-11-04"])
+    assert "rows=0" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_ends(spark, data, tmp_path):
     store = tmp_path / "store"
     main(["follow_clean_minutes", str(store), f"{data}/raw_samples*", str(tmp_path / "checkpoint")])

@@ -45,7 +45,8 @@ def test_series_are_shuffled_in_blocks(spark, awkward_data, plan_of, name):
 def test_a_query_on_the_view_pays_only_for_the_statistics_it_selects(spark, awkward_data, plan_of):
     plan = plan_of(research.reading_view(spark, awkward_data).select("site", "co2"))
     assert plan.count("clean_readings.parquet") == 1
-    assert not re.search("Window|Aggregate|hashpartitioning|humidity", plan)
+    assert not re.search(r"(avg|min|max|sum|count)\(co2|humidity", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*\bco2#", plan)) <= 1
 
 
 def test_an_extract_filters_time_and_site_in_the_scans(spark, awkward_data, plan_of):

@@ -1,16 +1,23 @@
 import math
-from datetime import datetime
+import re
+from datetime import date, datetime
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from roomair import schemas
 from roomair.loads.deployments import sync_deployments
 from roomair.operators import views
+from roomair.operators.cleaning import with_instant
+from roomair.operators.placement import place
 from roomair.plans import research
 from roomair.plans.inputs import located
 from roomair.settings import REPORT_TIME
-from roomair.sources.catalog import register_dataset
+from roomair.sources.catalog import register_dataset, register_days
 from roomair.sources.dataset import Dataset
 from tests.builders import NAN, SHEET_HEADER, at, deployment, device, export, frame, reading, sample, uuid, values
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_same_rows
 
 
 def test_partial_samples_merge_only_within_their_minute(spark, dataset):
@@ -76,7 +83,7 @@ def test_rolling_frames_are_six_and_thirty_one_rows_whatever_the_gaps(spark, dat
 def test_cutting_busy_days_into_blocks_changes_nothing(spark, awkward_data):
     readings = located(Dataset(spark, awkward_data), REPORT_TIME)
     narrow = readings.select("zone", "time_utc", "device_id", "start_time", "co2")
-    assert_matches_statement(views.with_rolling_co2(narrow, rows_per_block=7), "zone_rolling_by_rows", awkward_data)
+    assert_matches_statement(views.with_rolling_co2(narrow, block_seconds=300), "zone_rolling_by_rows", awkward_data)
 
 
 def test_days_can_be_cut_in_utc(spark, dataset):
@@ -111,3 +118,63 @@ def test_an_edited_sheet_shows_in_the_registered_views_without_a_reload(spark, s
         sync_deployments(store, frame(spark, schemas.DEPLOYMENT_SHEETS, [export(export_id, grid)]))
         assert values(spark.table("reading"), "site") == [site]
         assert values(spark.table("device_deployment"), "site") == [site]
+
+
+def test_a_collation_orders_labels_as_a_dictionary_does(spark, dataset):
+    data = dataset(raw_samples=[sample(1, at("10:00"), air_quality=label) for label in ("good", "Poor")])
+    minutes = research.clean_minutes(spark, data, collation="en")
+    assert values(minutes, "air_quality") == ["Poor"]
+    assert minutes.dtypes == research.clean_minutes(spark, data).dtypes
+
+
+def test_sites_can_be_kept_apart_in_the_statistics(spark, dataset):
+    folder = dataset(
+        clean_readings=[reading(1, at("10:00"), 400), reading(2, at("10:00"), 600)],
+        devices=[device(1), device(2)],
+        deployments=[deployment(1, site="A", zone="Z1"), deployment(2, site="B", zone="Z1")],
+    )
+    data = Dataset(spark, folder)
+    rows = views.reading(data.clean_readings, data.devices, data.deployments, None, within=["site"])
+    assert values(rows, "co2_zone_mean", "co2_area_min", "co2_mean_rolling_5_rows") == [(400,) * 3, (600,) * 3]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_sensor_that_moved_daily_for_years_is_placed_by_blocks(spark):
+    days = [at("2010-01-01", days=day).isoformat() for day in range(4001)]
+    moves = [deployment(1, days[day], days[day + 1], zone=str(day)) for day in range(4000)]
+    mistyped = [deployment(1, "0201-06-01", "0201-06-02"), deployment(1, "9021-06-01")]
+    time = F.timestamp_seconds(at("2010-01-01 00:30").timestamp() + 3600 * F.col("id"))
+    readings = spark.range(24 * 4000).select("id", F.lit(uuid(1)).alias("device_id"), time.alias("time_"))
+    dimensions = frame(spark, schemas.DEVICES, [device(1)]), frame(spark, schemas.DEPLOYMENTS, moves + mistyped)
+    placed = place(readings, *dimensions, None, "left")
+    assert tuple(placed.selectExpr("count(*)", "count_if(zone = string(id div 24))").first()) == (96_000, 96_000)
+
+
+def test_one_day_in_sql_equals_the_whole_view_without_reading_all_history(spark, store):
+    def spell(number, day, rows):
+        return [reading(number, at(day, minutes=7 * row), 400 + 31 * row % 97 + number) for row in range(rows)]
+
+    # The second zone was silent for weeks, the third is new, and the day begins at 23:00 UTC.
+    readings = [
+        *(row for day in ("2020-01-01", "2021-07-08 18:00", "2021-07-09 22:00") for row in spell(1, day, 60)),
+        *(row for day in ("2020-01-01", "2021-05-20", "2021-06-10", "10:00") for row in spell(2, day, 20)),
+        *spell(3, "12:00", 3),
+    ]
+    zones = [deployment(1, "2019-01-01", zone="A"), deployment(2, "2019-01-01", zone="B")]
+    store.deployments.create(frame(spark, schemas.DEPLOYMENTS, [*zones, deployment(3, "2021-07-08 23:00", zone="C")]))
+    store.devices.create(frame(spark, schemas.DEVICES, map(device, (1, 2, 3))))
+    store.clean.create(frame(spark, schemas.CLEAN_READINGS, readings))
+    store.raw.create(with_instant(frame(spark, schemas.RAW_SAMPLES, [sample(1, row["time_"]) for row in readings])))
+    register_dataset(store.dataset, None)
+    expected = spark.sql("SELECT * FROM reading WHERE date(time_europe_london) = '2021-07-09'").toArrow()
+
+    # Opening any file of the distant past would now fail.
+    for file in Path(store.dataset.folder).glob("*/part=2020*/*.parquet"):
+        file.write_text("corrupted on purpose")
+    register_days(store.dataset, None, date(2021, 7, 9), date(2021, 7, 9))
+    assert spark.table("reading").columns == expected.column_names
+    assert_same_rows(spark.sql("SELECT * FROM reading").toArrow(), expected)
+    for name in ("raw", "clean", "reading"):
+        assert spark.table(name).count() == len(expected)
+        hours = re.findall(r"part=(\d{10})", " ".join(spark.table(name).inputFiles()))
+        assert (min(hours), max(hours)) == ("2021070823", "2021070922")

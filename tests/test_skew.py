@@ -75,4 +75,4 @@ def test_daily_statistics_of_one_busy_day(spark):
 
 
 def test_rolling_statistics_of_one_busy_day(spark):
-    assert_spread(with_rolling_co2(one_day_of_places(spark), rows_per_block=1000))
+    assert_spread(with_rolling_co2(one_day_of_places(spark)))
