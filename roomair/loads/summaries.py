@@ -1,4 +1,4 @@
-"""Stored daily summaries. A day is always replaced whole, so repeating an update changes nothing."""
+"""Stored daily summaries. A summary is always replaced whole, so repeating an update changes nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ ZONE_DAYS = TableSpec(
     order_by=("site", "zone"),
 )
 ACTIVE_DEVICES = TableSpec(
-    "active_devices", record(day=DateType(), samples=INTEGER, sketch=BinaryType()), split_by="day"
+    "active_devices", record(day=DateType(), source=TEXT, samples=INTEGER, sketch=BinaryType()), split_by="day"
 )
 
 # A sketch of 2**14 registers takes 16 KiB at most and has a standard error below 1%.
@@ -41,10 +41,13 @@ def refresh_zone_days(store: Store, placed: DataFrame, changed: DataFrame) -> No
         store.table(ZONE_DAYS).upsert(zone_days(placed).join(days, "day", "left_semi"), ["day"], scope=days)
 
 
-def refresh_active_devices(store: Store, samples: DataFrame) -> None:
-    """Store, for each UTC day of timed ``samples``, their number and a HyperLogLog sketch of their devices."""
+def refresh_active_devices(store: Store, samples: DataFrame, source: str) -> None:
+    """Store, for each UTC day of timed ``samples``, their number and a HyperLogLog sketch of their devices.
+
+    They replace what the same ``source`` gave for that day before, and add to what others gave.
+    """
     # Ids are hashed first because a sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), _SKETCH_BITS)
     days = samples.groupBy(utc_date("instant").alias("day"))
     with frozen(days.agg(F.count("*").alias("samples"), sketch.alias("sketch"))) as summaries:
-        store.table(ACTIVE_DEVICES).upsert(summaries, ["day"])
+        store.table(ACTIVE_DEVICES).upsert(summaries.withColumn("source", F.lit(source)), ["day", "source"])

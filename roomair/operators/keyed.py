@@ -36,11 +36,12 @@ def oldest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
 
 
 def not_superseded(
-    rows: DataFrame, loaded: DataFrame, keys: Sequence[str], version: Sequence[str]
+    rows: DataFrame, loaded: DataFrame, keys: Sequence[str], version: Sequence[str], reload: bool = True
 ) -> DataFrame:
-    """The rows for whose key ``loaded`` holds no greater ``version``. An equal one may be loaded again."""
+    """The rows for whose key ``loaded`` holds no greater ``version``, nor, without ``reload``, an equal one."""
     latest = loaded.select(*keys, F.struct(*version).alias("_loaded"))
-    current = F.col("_loaded").isNull() | (F.struct(*version) >= F.col("_loaded"))
+    own, known = F.struct(*version), F.col("_loaded")
+    current = known.isNull() | (own >= known if reload else own > known)
     return join_on(rows, latest, keys, "left").where(current).drop("_loaded")
 
 

@@ -15,6 +15,7 @@ from roomair.operators.verdicts import ACCEPTED
 from roomair.schemas import CLEAN_METRICS
 from roomair.settings import MAX_STEP_SECONDS
 from roomair.sources.dataset import Dataset
+from roomair.sources.folders import Location
 from roomair.sources.store import open_store
 
 
@@ -101,10 +102,11 @@ def approx_active_devices(spark: SparkSession, data_dir: str, store_dir: str | N
     """About how many different sensors reported per UTC day, per week and overall.
 
     The samples are read once, into a stored sketch per day. Weeks and the total merge those sketches.
+    Deliveries in different folders add up, also within a day; running one folder again counts it once.
     """
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    refresh_active_devices(store, data.timed_samples())
+    refresh_active_devices(store, data.timed_samples(), Location(spark, data_dir).uri())
 
     starts = F.create_map(F.lit("day"), "day", F.lit("week"), F.trunc("day", "week"), F.lit("all"), F.lit(None))
     periods = store.table(ACTIVE_DEVICES).read().select("*", F.explode(starts).alias("period", "start"))

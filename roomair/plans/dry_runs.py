@@ -1,38 +1,44 @@
-"""What a load would change. These run the loads' own validation and leave the stored tables alone."""
+"""What loading the payloads in ``data_dir`` would change in the store at ``store_dir``.
+
+These run the loads' own validation, respect the store's record of what it has loaded, and leave it
+untouched. Without ``store_dir``, the tables are those that lie beside the payloads.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomair.functions.times import hour_start, local_date
+from roomair.loads.deployments import pending_sheets
+from roomair.loads.devices import pending_entries
+from roomair.loads.history import Replacement, pending_batches
 from roomair.operators import history, sheets, snapshots
 from roomair.operators.cleaning import READING_KEY
 from roomair.operators.history import HOUR_KEY
-from roomair.operators.keyed import changed_rows, count_copies
+from roomair.operators.keyed import changed_rows, count_copies, union_all
 from roomair.operators.placement import PLACEMENT_KEY, place
 from roomair.operators.verdicts import accepted, rejected
 from roomair.schemas import RAW_COLUMNS
-from roomair.session import materialize
+from roomair.session import concurrently, materialize
 from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 
 _LOCATION = ("site", "area", "zone")
 
 
-def history_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_dry_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per workspace and hour that would be loaded, the raw rows that would be added, removed or kept.
 
     Rows are compared as multisets: one stored twice and proposed once is one kept and one removed.
     """
-    data = Dataset(spark, data_dir)
-    chosen = history.newest_accepted(history.check_responses(data.history_responses))
-    chosen = materialize(chosen.select(*HOUR_KEY, "response_id", "devices"), "responses")
-    hours = chosen.select(F.explode(history.clock_hours()).alias("hour"))
-    span = hours.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour") + 1)).first()
-    stored = history.match_batches(data.timed_samples(*map(hour_start, span)), chosen)
+    data, target = Dataset(spark, data_dir), Dataset(spark, store_dir or data_dir)
+    replacement, span = _proposed_replacement(data, target)
+    chosen = replacement.batches.select(*HOUR_KEY, "response_id")
     compared = [*HOUR_KEY, *RAW_COLUMNS]
-    copies = count_copies(stored.select(compared), history.hour_samples(chosen).select(compared))
+    sides = (target.timed_samples(*span), replacement.incoming())
+    copies = count_copies(*(history.match_batches(side, chosen).select(compared) for side in sides))
 
     kept = F.least("copies_before", "copies_after")
     changes = copies.groupBy(*HOUR_KEY).agg(
@@ -40,48 +46,69 @@ def history_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("copies_before") - kept).alias("removed"),
         F.sum(kept).alias("unchanged"),
     )
-    return chosen.drop("devices").join(changes, list(HOUR_KEY), "left").fillna(0)
+    return chosen.join(changes, list(HOUR_KEY), "left").fillna(0)
 
 
-def device_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_dry_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The devices that merging the snapshots would add or change, and the entries it would refuse.
 
     ``detail`` lists the changed columns, or gives the reason for a refusal.
     """
-    data = Dataset(spark, data_dir)
-    register = data.devices
-    entries = materialize(snapshots.newest_entries(snapshots.check_snapshots(data.device_responses)), "entries")
-    judged = snapshots.check_entries(entries, register)
-
-    def comparable(devices: DataFrame) -> DataFrame:
-        # Parsing and printing an object sorts its keys and settles its spacing.
-        return devices.withColumn("object", F.coalesce(F.to_json(F.try_parse_json("object")), "object"))
-
-    merged = snapshots.upsert_devices(register, accepted(judged))
-    changes = changed_rows(comparable(register), comparable(merged), ["device_id"])
+    data, target = Dataset(spark, data_dir), Dataset(spark, store_dir or data_dir)
+    judged = _judged_entries(data, target)
     refusals = rejected(judged).select("device_id", F.lit("refused"), "reason")
-    return changes.union(refusals).withColumnRenamed("changed_columns", "detail")
+    return _device_changes(judged, target).union(refusals).withColumnRenamed("changed_columns", "detail")
 
 
-def deployment_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_dry_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The placements that loading the sheets would add, remove or change, with the columns that differ."""
-    data = Dataset(spark, data_dir)
-    return changed_rows(data.deployments, _proposed_deployments(data), ["workspace_id", *PLACEMENT_KEY])
+    data, target = Dataset(spark, data_dir), Dataset(spark, store_dir or data_dir)
+    return changed_rows(target.deployments, _proposed_deployments(data, target), ["workspace_id", *PLACEMENT_KEY])
+
 
+def store_dry_run(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Per table and sensor, how many rows all three loads together would add, remove or change.
 
-def sheet_edit_impact(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+    A deployment's ``sensor`` is its serial number, and that of any other row its device id.
+    """
+    data, target = Dataset(spark, data_dir), Dataset(spark, store_dir)
+    (replacement, span), judged, deployment_changes = concurrently(
+        spark,
+        partial(_proposed_replacement, data, target),
+        partial(_judged_entries, data, target),
+        partial(deployment_dry_run, spark, data_dir, store_dir),
+    )
+    old_raw, old_clean = target.timed_samples(*span), target.clean_between(*span)
+    new_raw = replacement.raw(old_raw)
+    raw_sides = (side.select("workspace_id", *RAW_COLUMNS) for side in (old_raw, new_raw))
+    changes = {
+        "raw": changed_rows(*raw_sides, ["workspace_id", "device_id", "time_"]),
+        "clean": changed_rows(old_clean, replacement.clean(old_clean, old_raw, new_raw), READING_KEY),
+        "device": _device_changes(judged, target),
+        "deployment": deployment_changes.withColumnRenamed("serial_number", "device_id"),
+    }
+    by_sensor = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col("device_id").alias("sensor"), "change")
+        for name, rows in changes.items()
+    ).groupBy("table_name", "sensor")
+    return by_sensor.agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed", "changed")))
+
+
+def sheet_edit_impact(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime | None = REPORT_TIME
+) -> DataFrame:
     """Per device and local day, the past readings that would gain, lose or change their location.
 
     A reading's location is the set of its sites, areas and zones, with empty text taken as null.
     Only the readings of sensors whose periods or locations were edited are compared.
     """
-    data = Dataset(spark, data_dir)
+    data, target = Dataset(spark, data_dir), Dataset(spark, store_dir or data_dir)
     period = [*PLACEMENT_KEY, "end_time", *(F.nullif(name, F.lit("")).alias(name) for name in _LOCATION)]
-    periods = count_copies(data.deployments.select(period), _proposed_deployments(data).select(period))
+    periods = count_copies(target.deployments.select(period), _proposed_deployments(data, target).select(period))
     periods = periods.withColumns({"old": F.col("copies_before") > 0, "new": F.col("copies_after") > 0})
     edited = periods.join(periods.where("old != new").select("serial_number"), "serial_number", "left_semi")
 
-    held = place(data.clean_readings, data.devices, materialize(edited, "periods"), as_of)
+    held = place(target.clean_readings, target.devices, materialize(edited, "periods"), as_of)
     sides = [F.bool_or(side).alias(side) for side in ("old", "new")]
     locations = held.groupBy(*READING_KEY, *_LOCATION).agg(*sides)
     readings = locations.groupBy(*READING_KEY).agg(*sides, F.expr("bool_or(old != new) AS differs"))
@@ -96,6 +123,28 @@ def sheet_edit_impact(spark: SparkSession, data_dir: str, as_of: datetime | None
     )
 
 
-def _proposed_deployments(data: Dataset) -> DataFrame:
-    incoming = sheets.to_deployments(sheets.newest_sheets(sheets.check_sheets(data.deployment_sheets)))
-    return sheets.replace_workspaces(data.deployments, materialize(incoming, "deployments"))
+def _proposed_replacement(data: Dataset, target: Dataset) -> tuple[Replacement, tuple[datetime, datetime]]:
+    """The batches that would be loaded, and a range of time that holds them all."""
+    checked = materialize(accepted(history.check_responses(data.history_responses)).drop("body"), "responses")
+    replacement = Replacement(materialize(pending_batches(target, checked), "batches"), checked)
+    hours = replacement.report().hours
+    return replacement, (hour_start(min(hours, default=0)), hour_start(max(hours, default=-1) + 1))
+
+
+def _judged_entries(data: Dataset, target: Dataset) -> DataFrame:
+    entries = materialize(pending_entries(target, snapshots.check_snapshots(data.device_responses)), "entries")
+    return snapshots.check_entries(entries, target.devices)
+
+
+def _device_changes(judged: DataFrame, target: Dataset) -> DataFrame:
+    def comparable(devices: DataFrame) -> DataFrame:
+        # Parsing and printing an object sorts its keys and settles its spacing.
+        return devices.withColumn("object", F.coalesce(F.to_json(F.try_parse_json("object")), "object"))
+
+    merged = snapshots.upsert_devices(target.devices, accepted(judged))
+    return changed_rows(comparable(target.devices), comparable(merged), ["device_id"])
+
+
+def _proposed_deployments(data: Dataset, target: Dataset) -> DataFrame:
+    incoming = sheets.to_deployments(pending_sheets(target, sheets.check_sheets(data.deployment_sheets)))
+    return sheets.replace_workspaces(target.deployments, materialize(incoming, "deployments"))

@@ -11,21 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.functions.times import hours_between
+from roomair.functions.columns import finite
+from roomair.functions.times import HOUR, hours_between, slot_number
 from roomair.loads import history
 from roomair.loads.clean import rebuild_clean
 from roomair.loads.deployments import sync_deployments
 from roomair.loads.devices import sync_devices
 from roomair.loads.samples import load_samples
-from roomair.operators.history import HOUR_KEY, match_batches
+from roomair.operators.history import HOUR_KEY, clock_hours, in_batch_hour, match_batches
 from roomair.operators.placement import LOCATED_COLUMNS
 from roomair.operators.snapshots import with_attributes
+from roomair.operators.verdicts import ACCEPTED
 from roomair.schemas import RAW_COLUMNS
-from roomair.session import concurrently
+from roomair.session import concurrently, materialize
 from roomair.settings import REPORT_TIME
 from roomair.sources.catalog import register_dataset
-from roomair.sources.dataset import CLEAN, DEPLOYMENTS, DEVICES, RAW, Dataset
-from roomair.sources.store import open_store
+from roomair.sources.dataset import ARCHIVE, CLEAN, DEPLOYMENTS, DEVICES, RAW, Dataset
+from roomair.sources.store import Store, open_store
 
 # The three loads by name. They write different tables, so they may run in any order or side by side.
 LOADS = {
@@ -33,6 +35,9 @@ LOADS = {
     "devices": lambda store, data: sync_devices(store, data.device_responses),
     "deployments": lambda store, data: sync_deployments(store, data.deployment_sheets),
 }
+# The ranges of the study that a trial in a scratch store covers, if it is given none.
+_TRIAL_REBUILD = (datetime(2021, 10, 18, tzinfo=UTC), datetime(2021, 10, 31, 1, tzinfo=UTC))
+_TRIAL_BACKFILL = (datetime(2021, 10, 31, tzinfo=UTC), datetime(2021, 11, 1, tzinfo=UTC))
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -51,8 +56,8 @@ def response_archive(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Archive the newest body of each workspace and hour, and list the archive with sizes and checksums."""
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    history.archive_responses(store, data.read("history_responses"))
-    archive = store.table(history.ARCHIVE).read()
+    history.archive_responses(store, data.history_responses)
+    archive = store.table(ARCHIVE).read()
     return archive.select(
         *HOUR_KEY,
         "response_id",
@@ -73,10 +78,11 @@ def clean_range_rebuild(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    start: datetime = datetime(2021, 10, 18, tzinfo=UTC),
-    end: datetime = datetime(2021, 10, 31, 1, tzinfo=UTC),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the whole hours ``[start, end)`` of the clean table from raw samples, and return the table."""
+    start, end = _range_to_replace(store_dir, start, end, _TRIAL_REBUILD)
     data, hours = Dataset(spark, data_dir), hours_between(start, end)
     store = open_store(data, store_dir, CLEAN)
     rebuild_clean(store, hours, data.timed_samples(start, end))
@@ -87,20 +93,57 @@ def history_backfill(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    start: datetime = datetime(2021, 10, 31, tzinfo=UTC),
-    end: datetime = datetime(2021, 11, 1, tzinfo=UTC),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Repair ``[start, end)`` of the raw and clean tables from kept responses, and return the clean table.
 
     This is how late and corrected samples get in. An hour without an accepted response keeps its
-    stored samples.
+    stored samples. If ``data_dir`` is a store, the responses are those of its archive.
     """
+    start, end = _range_to_replace(store_dir, start, end, _TRIAL_BACKFILL)
     data, hours = Dataset(spark, data_dir), hours_between(start, end)
     store = open_store(data, store_dir, RAW, CLEAN)
     history.backfill(store, data.history_responses, hours)
     return store.clean.read()
 
 
+def archive_replay(spark: SparkSession, store_dir: str, start: datetime, end: datetime) -> DataFrame:
+    """Repair ``[start, end)`` of a store from its own archive, and report on each archived response.
+
+    One whose ``status`` is not ``accepted`` cannot supply its hour, which keeps its samples and has to be
+    fetched again. The counts are of the workspace's hour: raw rows before and after, and the clean rows
+    of the devices that it has afterwards, with their mean CO2.
+    """
+    store, hours, key = Store(spark, store_dir), hours_between(start, end), list(HOUR_KEY)
+    archived = store.table(ARCHIVE).read_hours(hours)
+    # A batch that does not start on the hour reaches into the next.
+    entries, reached = archived.select(*key, "response_id"), range(hours.start, hours.stop + 1)
+
+    def samples_per_device(name: str) -> DataFrame:
+        samples = match_batches(store.raw.read_hours(reached), entries)
+        return materialize(samples.groupBy(*key, "device_id").agg(F.count("*").alias(name)), name)
+
+    before = samples_per_device("raw_before")
+    history.backfill(store, archived, hours)
+    after = samples_per_device("raw_after")
+
+    readings = store.clean.read_hours(reached).withColumn("hour", slot_number("time_", HOUR))
+    own_readings = readings.join(after.withColumn("hour", F.explode(clock_hours())), ["device_id", "hour"])
+    measures = [
+        before.groupBy(key).agg(F.sum("raw_before").alias("raw_before")),
+        after.groupBy(key).agg(F.sum("raw_after").alias("raw_after")),
+        own_readings.where(in_batch_hour(F.col("time_")))
+        .groupBy(key)
+        .agg(F.count("*").alias("clean_rows"), F.avg(finite("co2")).alias("co2_mean")),
+    ]
+    reasons = store.table(history.REJECTED_RESPONSES).read_hours(hours).selectExpr(*entries.columns, "reason AS status")
+    report = entries.join(reasons, entries.columns, "left")
+    for measure in measures:
+        report = report.join(measure, key, "left")
+    return report.fillna({"status": ACCEPTED, "raw_before": 0, "raw_after": 0, "clean_rows": 0})
+
+
 def failed_hour_rerun(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load each hour's first response, rerun only the hours that failed, and report how each one ended.
 
@@ -108,7 +151,7 @@ def failed_hour_rerun(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    history.load_first_attempts(store, data.read("history_responses"))
+    history.load_first_attempts(store, data.history_responses)
     history.rerun_failed_hours(store, data.history_responses)
     states = store.table(history.HOUR_STATES).read()
     counts = match_batches(store.raw.read(), states).groupBy(*HOUR_KEY).agg(F.count("*").alias("raw_rows"))
@@ -158,3 +201,14 @@ def full_dataset_build(
     concurrently(spark, *(partial(LOADS[name], store, data) for name in set(loads)))
     register_dataset(store.dataset, as_of)
     return spark.table("reading").select(*LOCATED_COLUMNS)
+
+
+def _range_to_replace(
+    store_dir: str | None, start: datetime | None, end: datetime | None, trial: tuple[datetime, datetime]
+) -> tuple[datetime, datetime]:
+    """A store that the caller names is never changed over a range that the caller did not."""
+    if start and end:
+        return start, end
+    if start or end or store_dir:
+        raise ValueError("Give the start and the end of the range to replace")
+    return trial

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -74,6 +75,10 @@ DEPLOYMENTS = record(
     workspace_id=INTEGER,
 )
 
+# The researchers' field work.
+ROOMS = record(room_id=INTEGER, workspace_id=INTEGER, site=TEXT, room=TEXT, volume_m3=NUMBER)
+HEAD_COUNTS = record(count_id=INTEGER, room_id=INTEGER, counted_at=INSTANT, people=IntegerType())
+
 # Longest text, in characters, that a stored column may hold. None means any length.
 _USUAL_LENGTH_LIMIT = 128
 _LENGTH_LIMITS = {

@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads compress so well, and so many files can come of few rows, that even small pieces are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A range of hourly folders is listed in this many tasks, rather than in one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,31 +66,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/roomair/{label}-{uuid.uuid4().hex}"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within its threshold for broadcast joins."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read from there.
 
     This cuts lineage in a way that outlives executors, and tells Spark the true size of the rows,
     which it needs to choose between broadcast and shuffle joins.
     """
-    return _written(rows, work_folder(rows.sparkSession, label))
+    return _written(rows, work_folder(rows.sparkSession, label), rows.sparkSession)
 
 
 @contextmanager
-def frozen(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the block, in which the tables behind ``rows`` may be changed."""
+def frozen(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, in which the tables behind ``rows`` may be changed.
+
+    The rows are read back in ``spark``, if given. That takes a micro-batch out of its stream's own session.
+    """
     with Location(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/roomair").scratch() as folder:
-        yield _written(rows, f"{folder.path}/rows")
+        yield _written(rows, f"{folder.path}/rows", spark or rows.sparkSession)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from roomair import schemas
 from roomair.functions.times import in_range
 from roomair.operators.cleaning import with_instant
 from roomair.sources.folders import Location
+from roomair.sources.landed_files import FEEDS, payloads_of, scan_files
 from roomair.sources.table import Layout, Table, TableSpec
 
 PAYLOAD_SCHEMAS = {
@@ -23,7 +24,9 @@ TABLE_SCHEMAS = {
     "devices": schemas.DEVICES,
     "deployments": schemas.DEPLOYMENTS,
 }
-_SCHEMAS = PAYLOAD_SCHEMAS | TABLE_SCHEMAS
+FIELD_SCHEMAS = {"rooms": schemas.ROOMS, "head_counts": schemas.HEAD_COUNTS}
+SCHEMAS = PAYLOAD_SCHEMAS | TABLE_SCHEMAS | FIELD_SCHEMAS
+FEED_OF_PAYLOADS = dict(zip(PAYLOAD_SCHEMAS, FEEDS, strict=True))
 
 # The four research tables as a store keeps them. Beside its verbatim time text the raw table has the
 # ``instant`` that the text names, or null, so that it is parsed only once.
@@ -44,15 +47,7 @@ CLEAN = TableSpec(
 DEVICES = TableSpec("devices", schemas.DEVICES, split_by="device_id", sql_name="device")
 DEPLOYMENTS = TableSpec("deployments", schemas.DEPLOYMENTS, split_by="workspace_id", sql_name="deployment")
 RESEARCH_TABLES = {spec.name: spec for spec in (RAW, CLEAN, DEVICES, DEPLOYMENTS)}
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores if it has fewer splits than that. A large scan is left as it is.
-
-    Text that needs parsing compresses so well that a single split can hold minutes of work.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+ARCHIVE = TableSpec("response_archive", schemas.HISTORY_RESPONSES, "batch_hour", ("workspace_id", "batch_hour"))
 
 
 @dataclass(frozen=True)
@@ -76,20 +71,25 @@ class Dataset:
         return Table(Location(self.spark, self.path(spec.name)), spec, self.layout)
 
     def read(self, name: str) -> DataFrame:
-        """The named table, with exactly its declared columns."""
-        schema = _SCHEMAS[name]
+        """The named table, with exactly its declared columns.
+
+        Where there is no Parquet table of some payloads, a store offers the history responses in its
+        archive, and any other folder the JSON and CSV files that have landed in it.
+        """
+        schema = SCHEMAS[name]
         if name in RESEARCH_TABLES and self.layout:
             return self.table(RESEARCH_TABLES[name]).read().selectExpr(*schema.names)
+        if name in PAYLOAD_SCHEMAS and not Location(self.spark, self.path(name)).exists():
+            if not self.layout:
+                return payloads_of(scan_files(self.spark.read, str(self.folder)), FEED_OF_PAYLOADS[name])
+            if schema == ARCHIVE.schema:
+                return self.table(ARCHIVE).read()
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def tables(self) -> dict[str, DataFrame]:
         """The four research tables by name."""
         return {name: self.read(name) for name in RESEARCH_TABLES}
 
-    def size_in_bytes(self) -> int:
-        """The size on disk of the tables that are present."""
-        return sum(Location(self.spark, self.path(name)).size_in_bytes() for name in _SCHEMAS)
-
     def timed_samples(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The raw samples that have a readable time, as ``instant``, in ``[start, end)``."""
         if self.layout:
@@ -105,17 +105,17 @@ class Dataset:
     @property
     def history_responses(self) -> DataFrame:
         """One reply of the sensor service per request for a workspace's hour of samples."""
-        return spread(self.read("history_responses"), "response_id")
+        return self.read("history_responses")
 
     @property
     def device_responses(self) -> DataFrame:
         """One listing of a workspace's devices per request."""
-        return spread(self.read("device_responses"), "snapshot_id")
+        return self.read("device_responses")
 
     @property
     def deployment_sheets(self) -> DataFrame:
         """One grid of cells per export of a workspace's placement sheet."""
-        return spread(self.read("deployment_sheets"), "export_id")
+        return self.read("deployment_sheets")
 
     @property
     def raw_samples(self) -> DataFrame:

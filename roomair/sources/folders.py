@@ -1,7 +1,7 @@
 """Folders and small marker files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,9 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.name = self.path.rpartition("/")[2]
+        self._as_hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._as_hadoop_path(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -33,14 +35,26 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
 
-    def size_in_bytes(self) -> int:
-        """The total size of all files at or below this path."""
-        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
-
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._hadoop_path)
 
+    def take_in(self, paths: Iterable[str]) -> None:
+        """Move files or folders into this folder, under their own names."""
+        if paths := list(paths):
+            self.make_folder()
+        for path in paths:
+            self._move(path, path.rpartition("/")[2])
+
+    def rename_inside(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one a name that is not yet taken."""
+        self._move(f"{self.path}/{name}", new_name)
+
+    def _move(self, path: str, name: str) -> None:
+        target = self._as_hadoop_path(f"{self.path}/{name}")
+        if self._files.exists(target) or not self._files.rename(self._as_hadoop_path(path), target):
+            raise OSError(f"Could not move {path} to {self.path}/{name}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path)

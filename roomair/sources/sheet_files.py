@@ -15,25 +15,21 @@ _CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n])({_CELL}(?:,{_CELL})*+)"
 
 
-def write_sheet_files(sheets: DataFrame, folder: str) -> int:
-    """Write each workspace's one ``grid``, with every row cut or padded to the width of the header."""
+def grid_to_csv(grid: Column) -> Column:
+    """A grid as CSV text, with every row cut or padded to the width of the header."""
 
     def quoted(cell: Column) -> Column:
         return F.concat_ws("", F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
 
     def line(cells: Column) -> Column:
-        fitted = F.transform(F.get("grid", 0), lambda _, index: quoted(F.get(cells, index)))
+        fitted = F.transform(F.get(grid, 0), lambda _, index: quoted(F.get(cells, index)))
         return F.concat(F.array_join(fitted, ","), F.lit("\r\n"))
 
-    files = sheets.select(
-        F.format_string("workspace-%d.csv", "workspace_id").alias("name"),
-        F.array_join(F.transform("grid", line), "").alias("content"),
-    )
-    return write_named_files(files, folder)
+    return F.array_join(F.transform(grid, line), "")
 
 
-def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file as a sheet export that can be loaded. Blank lines and a byte order mark are skipped."""
+def csv_to_grid(text: Column) -> Column:
+    """The cells of CSV text, row by row. Blank lines and a byte order mark are skipped."""
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
@@ -42,7 +38,17 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     def cells(line: Column) -> Column:
         return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),")), unquoted)
 
+    return F.transform(F.regexp_extract_all(F.regexp_replace(text, r"^\ufeff", ""), F.lit(_LINE)), cells)
+
+
+def write_sheet_files(sheets: DataFrame, folder: str) -> int:
+    """Write each workspace's one ``grid``."""
+    name = F.format_string("workspace-%d.csv", "workspace_id")
+    return write_named_files(sheets.select(name.alias("name"), grid_to_csv(F.col("grid")).alias("content")), folder)
+
+
+def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file as a sheet export that can be loaded."""
     files = read_named_files(spark, [folder], "workspace-*.csv")
-    lines = F.regexp_extract_all(F.regexp_replace("content", r"^\ufeff", ""), F.lit(_LINE))
-    exports = files.select("file_id", workspace_in_name(), "modified_at", F.transform(lines, cells))
+    exports = files.select("file_id", workspace_in_name(), "modified_at", csv_to_grid(F.col("content")))
     return exports.toDF(*DEPLOYMENT_SHEETS.names)

@@ -47,11 +47,9 @@ class Store:
 def open_store(source: Dataset, root: str | None, *adopted: TableSpec) -> Store:
     """The store at ``root``, or a new one in the shared folder if ``root`` is None.
 
-    A new store is partitioned to suit the volume of ``source``. The ``adopted`` tables start as
-    copies of those in ``source`` if the store lacks them.
+    The ``adopted`` tables start as copies of those in ``source`` if the store lacks them.
     """
     spark = source.spark
-    root = root or work_folder(spark, "store")
-    store = Store(spark, root, Dataset(spark, root).layout or Layout.for_volume(source.size_in_bytes()))
+    store = Store(spark, root or work_folder(spark, "store"))
     concurrently(spark, *(partial(store.adopt, source, spec) for spec in adopted))
     return store

@@ -1,20 +1,15 @@
 """A partitioned Parquet table whose rows can be replaced.
 
-Parquet has no DELETE or MERGE, so a change rewrites the partitions it touches with Spark's dynamic
-partition overwrite. That overwrite drops a partition just before it puts the new one in place. So
-that a stop between the two loses nothing, the new content is first staged under ``_pending``;
-readers see it from then on, and the next change finishes putting it in place.
-
-A table may have one writer at a time.
+Parquet has no DELETE or MERGE, so a change rewrites the partitions that it touches. It takes effect for
+all of them or for none. A table may have one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
@@ -29,18 +24,16 @@ from roomair.functions.times import (
     slot_number,
     slot_start,
 )
-from roomair.operators.keyed import newest, without_keys
-from roomair.session import concurrently
+from roomair.operators.keyed import count_copies, newest, without_keys
+from roomair.session import frozen
 from roomair.sources.folders import Location
+from roomair.sources.partitions import PARTITION, Partitions, partition_folders
 
-PARTITION = "part"
+# The file in a table of running totals that names the stream checkpoint they were counted with.
+OWNER_MARKER = "_feed"
 _NO_TIME = -1
+_TICK = timedelta(microseconds=1)
 _LAYOUT_FILE = "layout.json"
-_PENDING = "_pending"
-_STAGED_ROWS = "rows"
-_STAGED_PARTITIONS = "partitions.json"
-_APPLIED = "applied"
-_GIB = 2**30
 
 
 @dataclass(frozen=True)
@@ -48,12 +41,7 @@ class Layout:
     """How finely tables are partitioned: hours per time partition, and buckets for other tables."""
 
     period_hours: int = 1
-    buckets: int = 64
-
-    @classmethod
-    def for_volume(cls, size_in_bytes: int) -> "Layout":
-        """Hourly partitions for a large data set; daily ones where hours would only be tiny files."""
-        return cls() if size_in_bytes >= 2 * _GIB else cls(period_hours=24, buckets=4)
+    buckets: int = 16
 
     @classmethod
     def load(cls, root: Location) -> "Layout | None":
@@ -72,6 +60,7 @@ class TableSpec:
 
     ``split_by`` decides a row's partition: a time or date by its period, anything else by its hash.
     ``order_by`` sorts the rows of each file. ``sql_name`` is its name in SQL, if it is offered there.
+    A table of summaries, for which the layout's period would be too fine, has its own ``period_hours``.
     """
 
     name: str
@@ -79,6 +68,20 @@ class TableSpec:
     split_by: str
     order_by: tuple[str, ...] = ()
     sql_name: str | None = None
+    period_hours: int | None = None
+
+
+def write_partitions(rows: DataFrame, order_by: Sequence[str], folder: Location, mode: str = "error") -> None:
+    """Write rows that carry their partition, sorted within each file."""
+    # Rebalancing splits a hot partition over many tasks and gives a small one a single file.
+    ordered = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *order_by)
+    ordered.write.mode(mode).partitionBy(PARTITION).parquet(folder.path)
+
+
+def show_schema_if_empty(schema: StructType, folder: Location) -> None:
+    """Give a table without partitions one empty file, which shows any reader the schema and the partition column."""
+    if not partition_folders(folder):
+        folder.spark.read.schema(schema).parquet().write.parquet(f"{folder.path}/{PARTITION}={_NO_TIME}")
 
 
 class Table:
@@ -89,11 +92,11 @@ class Table:
         self.location = location
         self.spec = spec
         self.layout = layout
+        self._stored = Partitions(location)
 
     def partitions(self) -> set[int]:
         """The partitions that have a folder."""
-        prefix = f"{PARTITION}="
-        return {int(name.removeprefix(prefix)) for name in self.location.names() if name.startswith(prefix)}
+        return set(self._stored.folders())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall in: at most one per calendar period or bucket."""
@@ -105,7 +108,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table. Other partitions are not even listed."""
-        if partitions is None and self.location.exists() and self._unfinished_stage() is None:
+        if partitions is None and self.location.exists() and self._stored.settled():
             # A scan of the whole folder also finds new partitions when it is refreshed.
             return self._scan([self.location.path])
         return self._read(lambda partition: partitions is None or partition in partitions)
@@ -120,55 +123,52 @@ class Table:
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a table split by time that lie in ``[start, end)``. Either bound may be open."""
-        first, last = (self._partition_at(bound) if bound else None for bound in (start, end))
+        first, last = (self._partition_at(bound) if bound else None for bound in (start, end and end - _TICK))
 
         def overlaps(partition: int) -> bool:
             return (first or partition) <= partition <= (last or partition)
 
         return self._read(overlaps).where(in_range(self.spec.split_by, start, end))
 
+    def read_undated_or_since(self, start: datetime) -> DataFrame:
+        """The rows without a time, and those of every period from the one that holds ``start``."""
+        first = self._partition_at(start)
+        return self._read(lambda partition: partition == _NO_TIME or partition >= first)
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, with ``rows`` or empty. A table that exists is left as it is."""
         if self.location.exists():
             return
         with self.location.drafted() as draft:
             if rows is not None:
-                self._writer(rows).parquet(draft.path)
-            if not any(name.startswith(PARTITION) for name in draft.names()):
-                # One empty file shows any reader the schema and the partition column.
-                self._empty().write.parquet(f"{draft.path}/{PARTITION}={_NO_TIME}")
+                self._write(rows, draft)
+            show_schema_if_empty(self.spec.schema, draft)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored files alone."""
-        self._finish_interrupted_change()
-        self._writer(rows).mode("append").parquet(self.location.path)
+        self._stored.settle()
+        self._write(rows, self.location, "append")
         self._refresh_sql()
 
     def replace(
         self,
         partitions: Collection[int],
         change: Callable[[DataFrame], DataFrame],
-        verify: Callable[[DataFrame], None] | None = None,
+        before_swap: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Give ``partitions`` the content ``change(their stored rows)``, even if that empties them.
 
-        The new rows must all belong to those partitions. ``verify`` is shown the staged rows before
-        any stored file is replaced, and refuses the change by raising.
+        The new rows must all belong to those partitions. ``before_swap`` is shown them once they are
+        written, while the table still has its old rows, and can refuse the change by raising.
         """
         if not partitions:
             return
-        self._finish_interrupted_change()
-        present = self.partitions() & set(partitions)
-        stored = self._scan(map(self._folder, present))
-        if present:
-            with (self.location / _PENDING).scratch() as stage:
-                self._conform(change(stored)).write.parquet((stage / _STAGED_ROWS).path)
-                if verify:
-                    verify(self._scan([(stage / _STAGED_ROWS).path]))
-                (stage / _STAGED_PARTITIONS).write_text(json.dumps(sorted(partitions)))
-                self._apply(stage)
-        else:
-            self._overwrite(change(stored))
+        with self._stored.replacing(partitions) as staged:
+            self._write(change(self.read(partitions)), staged)
+            if self.partitions() <= set(partitions):
+                show_schema_if_empty(self.spec.schema, staged)
+            if before_swap:
+                before_swap(self._scan([staged.path]))
         self._refresh_sql()
 
     def replace_hours(self, hours: Collection[int], rows: DataFrame) -> None:
@@ -185,6 +185,12 @@ class Table:
         incoming = rows.select(self.spec.schema.names)
         self._merge(scope, lambda stored: without_keys(stored, scope, keys).unionByName(incoming))
 
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put the distinct rows ``new`` in place of the stored rows ``old``, rewriting only where they differ."""
+        copies = count_copies(self._conform(old), self._conform(new))
+        with frozen(copies.where("copies_before != copies_after")) as changes:
+            self.upsert(changes.where("copies_after > 0"), self.spec.schema.names, scope=changes)
+
     def keep_newest(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Hold, per key, the stored or given row with the greatest ``version``."""
         incoming = rows.select(self.spec.schema.names)
@@ -196,25 +202,23 @@ class Table:
         else:
             self.create(change(self._empty()))
 
+    def _period_seconds(self) -> int:
+        return (self.spec.period_hours or self.layout.period_hours) * HOUR
+
     def _partition(self) -> Column:
         column = F.col(self.spec.split_by)
         kind = self.spec.schema[self.spec.split_by].dataType
         if not isinstance(kind, TimestampType | DateType):
             return F.pmod(F.xxhash64(column.cast(kind)), F.lit(self.layout.buckets))
         time = local_midnight(column, "UTC") if isinstance(kind, DateType) else column
-        return F.coalesce(hour_label(slot_start(time, self.layout.period_hours * HOUR)), F.lit(_NO_TIME))
+        return F.coalesce(hour_label(slot_start(time, self._period_seconds())), F.lit(_NO_TIME))
 
     def _partition_at(self, moment: datetime) -> int:
-        second, period = as_aware(moment).timestamp(), self.layout.period_hours * HOUR
+        second, period = as_aware(moment).timestamp(), self._period_seconds()
         return int(f"{datetime.fromtimestamp(second - second % period, UTC):%Y%m%d%H}")
 
     def _read(self, wanted: Callable[[int], bool]) -> DataFrame:
-        present, stage = set(filter(wanted, self.partitions())), self._unfinished_stage()
-        if stage is None:
-            return self._scan(map(self._folder, present))
-        staged, replaced = self._read_stage(stage)
-        staged = staged.where(self._partition().isin(list(filter(wanted, replaced))))
-        return self._scan(map(self._folder, present - replaced)).unionByName(staged)
+        return self._scan(folder for partition, folder in self._stored.folders().items() if wanted(partition))
 
     def _within(self, hours: Collection[int]) -> Column:
         if not hours:
@@ -225,9 +229,6 @@ class Table:
             return inside
         return inside & slot_number(self.spec.split_by, HOUR).isin(list(hours))
 
-    def _folder(self, partition: int) -> str:
-        return f"{self.location.path}/{PARTITION}={partition}"
-
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         rows = self.spark.read.schema(self.spec.schema).parquet(*sorted(paths))
         return rows.drop(PARTITION)
@@ -239,42 +240,8 @@ class Table:
         # Starting from this table's session keeps adaptive execution on for the rows of a micro-batch.
         return self._empty().union(rows.to(self.spec.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing splits a hot partition over many tasks and gives a small one a single file.
-        balanced = self._conform(rows).withColumn(PARTITION, self._partition()).hint("rebalance", PARTITION)
-        return balanced.sortWithinPartitions(PARTITION, *self.spec.order_by).write.partitionBy(PARTITION)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path)
-
-    def _read_stage(self, stage: Location) -> tuple[DataFrame, set[int]]:
-        partitions = set(json.loads((stage / _STAGED_PARTITIONS).read_text()))
-        return self._scan([(stage / _STAGED_ROWS).path]), partitions
-
-    def _apply(self, stage: Location) -> None:
-        rows, partitions = self._read_stage(stage)
-        filled, _ = concurrently(self.spark, partial(self.partitions_of, rows), partial(self._overwrite, rows))
-        # A dynamic overwrite skips the partitions for which it has no rows.
-        emptied = (partitions & self.partitions()) - filled
-        concurrently(self.spark, *(partial(self._clear, partition) for partition in emptied))
-
-    def _clear(self, partition: int) -> None:
-        self._empty().write.mode("overwrite").parquet(self._folder(partition))
-
-    def _unfinished_stage(self) -> Location | None:
-        pending = self.location / _PENDING
-        for name in pending.names():
-            markers = (pending / name).names()
-            if _STAGED_PARTITIONS in markers and _APPLIED not in markers:
-                return pending / name
-        return None
-
-    def _finish_interrupted_change(self) -> None:
-        stage = self._unfinished_stage()
-        if stage is not None:
-            self._apply(stage)
-            (stage / _APPLIED).write_text("")
+    def _write(self, rows: DataFrame, folder: Location, mode: str = "error") -> None:
+        write_partitions(self._conform(rows).withColumn(PARTITION, self._partition()), self.spec.order_by, folder, mode)
 
     def _refresh_sql(self) -> None:
         if self.spec.sql_name and self.spark.catalog.tableExists(self.spec.sql_name):

@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomair.functions.columns import is_finite
-from roomair.functions.times import HOUR, hour_start, slot_number
+from roomair.functions.columns import any_of, is_finite
+from roomair.functions.times import DAY, HOUR, MINUTE, hour_start, instant, slot_number, slot_start
 from roomair.operators.alerts import co2_alerts
 from roomair.operators.cleaning import READING_KEY
-from roomair.operators.keyed import join_on
+from roomair.operators.keyed import join_on, without_keys
 from roomair.operators.placement import place
 from roomair.schemas import CLEAN_READINGS, INSTANT, INTEGER, NUMBER, TEXT, record
-from roomair.session import cached, frozen
+from roomair.session import frozen
 from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 from roomair.sources.store import Store, open_store
 from roomair.sources.table import Table, TableSpec
 from roomair.streaming.feeds import Feed, replay
 
+_WINDOW_STEP_SECONDS = 10 * MINUTE
+_WINDOW_KEY = ("site", "zone", "window_start")
+
+# Totals that later readings can be added to. ``batch`` is the last micro-batch that a window includes.
 ZONE_WINDOWS = TableSpec(
     "zone_windows",
     record(
@@ -31,17 +35,22 @@ ZONE_WINDOWS = TableSpec(
         co2_min=NUMBER,
         co2_mean=NUMBER,
         co2_max=NUMBER,
+        co2_sum=NUMBER,
+        batch=INTEGER,
     ),
     split_by="window_start",
-    order_by=("site", "zone", "window_start"),
+    order_by=_WINDOW_KEY,
+    period_hours=24,
 )
+# An alert is filed under the day on which it cleared, so the open ones lie apart from the history.
 ALERTS = TableSpec(
     "co2_alerts",
     record(
         device_id=TEXT, opened_at=INSTANT, cleared_at=INSTANT, readings=INTEGER, peak_co2=NUMBER, last_reading=INSTANT
     ),
-    split_by="device_id",
+    split_by="cleared_at",
     order_by=("device_id", "opened_at"),
+    period_hours=24,
 )
 # The readings judged so far. A late one changes how those after it are to be judged.
 JUDGED_READINGS = TableSpec(
@@ -50,30 +59,44 @@ JUDGED_READINGS = TableSpec(
 
 
 def follow_zone_windows(
-    store: Store, feed: Feed, dimensions: Dataset, as_of: datetime | None = None, lateness: str | None = None
+    store: Store, feed: Feed, dimensions: Dataset, as_of: datetime | None = None
 ) -> StreamingQuery:
     """Keep CO2 statistics per site and zone in ``zone_windows``, for hours that start every ten minutes.
 
-    Readings are placed with the devices and deployments of ``dimensions``, which must not change while
-    the stream runs. By default every window stays open for late readings. A ``lateness`` such as
-    ``"14 days"`` bounds the state of a stream that runs for years, but ignores readings later than that.
+    Readings are placed with the devices and deployments that ``dimensions`` has when they arrive. The
+    table is the only state: a reading counts however late it is, and rewrites only its own day.
     """
-    readings = feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2"))
-    if lateness:
-        readings = readings.withWatermark("time_", lateness)
-    windows = (
-        place(readings, dimensions.devices, dimensions.deployments, as_of)
-        .groupBy("site", "zone", F.window("time_", "1 hour", "10 minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("co2").alias("co2_min"),
-            F.avg("co2").alias("co2_mean"),
-            F.max("co2").alias("co2_max"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    return feed.start_upserts(windows, store.table(ZONE_WINDOWS), ["site", "zone", "window_start"])
+    table = store.table(ZONE_WINDOWS)
+    feed.claim(table)
+
+    def add(readings: DataFrame, batch: int) -> None:
+        with frozen(readings, store.spark) as arrived:
+            placed = place(arrived, dimensions.devices, dimensions.deployments, as_of)
+            with frozen(_window_totals(placed, batch)) as added:
+                table.replace(table.partitions_of(added), partial(_with_added, added, batch))
+
+    return feed.start(_finite_co2(store, feed), add)
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    """Totals that share a window, as one."""
+    merges = {"readings": F.sum, "co2_min": F.min, "co2_max": F.max, "co2_sum": F.sum, "batch": F.max}
+    return totals.groupBy(*_WINDOW_KEY).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def _window_totals(placed: DataFrame, batch: int) -> DataFrame:
+    """Readings are summed per ten minutes first, and only those totals are copied into their six windows."""
+    alone = {"window_start": slot_start("time_", _WINDOW_STEP_SECONDS), "readings": F.lit(1), "batch": F.lit(batch)}
+    steps = _summed(placed.withColumns(alone | dict.fromkeys(("co2_min", "co2_max", "co2_sum"), F.col("co2"))))
+    copies = steps.withColumn("earlier", F.explode(F.lit(list(range(0, HOUR, _WINDOW_STEP_SECONDS)))))
+    start = F.timestamp_seconds(F.unix_seconds("window_start") - F.col("earlier"))
+    return _summed(copies.withColumn("window_start", start))
+
+
+def _with_added(added: DataFrame, batch: int, stored: DataFrame) -> DataFrame:
+    # When a micro-batch runs again, the windows that already have it are left as they are.
+    fresh = without_keys(added, stored.where(F.col("batch") >= batch), _WINDOW_KEY)
+    return _summed(stored.drop("co2_mean").unionByName(fresh)).withColumn("co2_mean", F.expr("co2_sum / readings"))
 
 
 def follow_alerts(store: Store, feed: Feed) -> StreamingQuery:
@@ -81,17 +104,26 @@ def follow_alerts(store: Store, feed: Feed) -> StreamingQuery:
 
     Readings may come in any order. Those that come in order carry on from the stored alert. After a late
     one, its device is judged again from there, or from the start of the alert that it falls into.
+    Only the open alerts are rewritten, and the days on which some alert changes.
     """
     judged, alerts = store.table(JUDGED_READINGS), store.table(ALERTS)
 
     def update_alerts(batch: DataFrame, _: int) -> None:
-        with cached(batch) as arrived:
+        with frozen(batch, store.spark) as arrived:
+            first_hour = arrived.agg(F.min(slot_number("time_", HOUR))).first()[0]
+            if first_hour is None:
+                return
             judged.upsert(arrived, READING_KEY)
-            with frozen(_restart_points(arrived, alerts.read())) as restarts:
-                alerts.replace(alerts.partitions_of(restarts), partial(_rejudged, judged, restarts))
+            stored = alerts.read_undated_or_since(hour_start(first_hour))
+            with frozen(_restart_points(arrived, stored)) as restarts:
+                reached = stored.join(restarts.select("device_id", "restart"), "device_id")
+                alerts.exchange(reached.where("opened_at >= restart"), _rejudged(judged, restarts))
 
-    readings = feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2"))
-    return feed.start(readings.select(JUDGED_READINGS.schema.names), update_alerts)
+    return feed.start(_finite_co2(store, feed), update_alerts)
+
+
+def _finite_co2(store: Store, feed: Feed) -> DataFrame:
+    return feed.read(store.spark, CLEAN_READINGS).where(is_finite("co2")).select(*READING_KEY, "co2")
 
 
 def _restart_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -110,15 +142,21 @@ def _restart_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def _rejudged(judged: Table, restarts: DataFrame, stored: DataFrame) -> DataFrame:
-    first_hour = restarts.agg(F.min(slot_number("read_from", HOUR))).first()[0]
-    recent = join_on(judged.read_between(hour_start(first_hour), None), restarts, ["device_id"])
+def _rejudged(judged: Table, restarts: DataFrame) -> DataFrame:
+    """The alerts of each device from its restart point on."""
+    by_week = restarts.groupBy(slot_number("read_from", 7 * DAY))
+    weeks = by_week.agg(F.min(slot_number("read_from", HOUR)), F.min("device_id"), F.max("device_id")).collect()
+    # Files are sorted by device, so these bounds let the scan skip most of what only a few late devices need.
+    needed = any_of(
+        (F.col("time_") >= instant(hour_start(hour))) & F.col("device_id").between(least, greatest)
+        for _, hour, least, greatest in weeks
+    )
+    since = hour_start(min(hour for _, hour, _, _ in weeks))
+    recent = join_on(judged.read_between(since, None).where(needed), restarts, ["device_id"])
     readings = recent.where("time_ >= read_from").selectExpr("device_id", "time_", "co2", "1 AS readings")
     # One reading at its peak stands for all that an open alert has seen.
     resumed = restarts.where("restart < read_from").select("device_id", "restart", "peak_co2", "readings")
-    known = stored.join(restarts.select("device_id", "restart"), "device_id", "left")
-    settled = known.where("restart IS NULL OR opened_at < restart").drop("restart")
-    return settled.unionByName(co2_alerts(readings.union(resumed), weight="readings"))
+    return co2_alerts(readings.union(resumed), weight="readings")
 
 
 def stream_zone_windows(
@@ -127,13 +165,14 @@ def stream_zone_windows(
     """Stream the clean readings, and return the sliding hourly CO2 statistics of each site and zone."""
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    replay(data.clean_readings, "time_", partial(follow_zone_windows, store, dimensions=data, as_of=as_of))
-    return store.table(ZONE_WINDOWS).read()
+    follow = partial(follow_zone_windows, store, dimensions=data, as_of=as_of)
+    replay(data.clean_readings, "time_", follow, Feed.inside(store, ZONE_WINDOWS.name))
+    return store.table(ZONE_WINDOWS).read().drop("co2_sum", "batch")
 
 
 def stream_co2_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the clean readings, and return every CO2 alert, open or cleared."""
     data = Dataset(spark, data_dir)
     store = open_store(data, store_dir)
-    replay(data.clean_readings, "time_", partial(follow_alerts, store))
+    replay(data.clean_readings, "time_", partial(follow_alerts, store), Feed.inside(store, ALERTS.name))
     return store.table(ALERTS).read().drop("last_reading")

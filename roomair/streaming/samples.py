@@ -7,12 +7,12 @@ per sample would grow for ever, so those jobs look earlier rows up in the partit
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomair.functions.columns import finite
-from roomair.functions.times import MINUTE
+from roomair.functions.times import HOUR, MINUTE, hour_start, slot_number
 from roomair.operators.cleaning import READING_KEY, is_complete, maxima, merge_minutes, timed_samples
 from roomair.operators.keyed import without_keys
 from roomair.operators.sessions import merge_sessions, sample_spans
@@ -37,12 +37,15 @@ DEVICE_STATUS = TableSpec(
     ),
     split_by="device_id",
 )
-# ``batch`` is the last micro-batch whose samples the device's sessions include.
+_SESSION = record(device_id=TEXT, session_start=INSTANT, session_end=INSTANT, deliveries=INTEGER)
+# A session is filed under the start of the next, so each device's newest one lies apart from the history.
+# That one notes the last micro-batch whose samples the device's sessions include.
 SESSIONS = TableSpec(
     "reporting_sessions",
-    record(device_id=TEXT, session_start=INSTANT, session_end=INSTANT, deliveries=INTEGER, batch=INTEGER),
-    split_by="device_id",
+    record(_SESSION, next_start=INSTANT, batch=INTEGER),
+    split_by="next_start",
     order_by=("device_id", "session_start"),
+    period_hours=24,
 )
 
 
@@ -98,22 +101,26 @@ def follow_device_status(store: Store, feed: Feed) -> StreamingQuery:
 def follow_sessions(store: Store, feed: Feed, gap: int = 30 * MINUTE) -> StreamingQuery:
     """Keep each device's spells of samples less than ``gap`` seconds apart in ``reporting_sessions``.
 
-    A late sample joins two sessions if it bridges them.
+    A late sample joins two sessions if it bridges them. Only the newest sessions are rewritten, and the
+    days on which some session changes.
     """
     table = store.table(SESSIONS)
     feed.claim(table)
 
     def extend(samples: DataFrame, batch: int) -> None:
-        with cached(sample_spans(samples, gap)) as spans:
-
-            def merged(stored: DataFrame) -> DataFrame:
-                # When a micro-batch runs again, the devices that already have it are left out.
-                fresh = spans.join(stored.where(F.col("batch") >= batch), "device_id", "left_anti")
-                earlier = stored.join(fresh, "device_id", "left_semi").drop("batch")
-                sessions = merge_sessions(earlier.unionByName(fresh), gap).withColumn("batch", F.lit(batch))
-                return stored.join(fresh, "device_id", "left_anti").unionByName(sessions)
-
-            table.replace(table.partitions_of(spans), merged)
+        with frozen(sample_spans(samples, gap), store.spark) as spans:
+            first_hour = spans.agg(F.min(slot_number("session_start", HOUR))).first()[0]
+            if first_hour is None:
+                return
+            stored = table.read_undated_or_since(hour_start(first_hour))
+            # When a micro-batch runs again, the devices that already have it are left out.
+            fresh = spans.join(stored.where(F.col("batch") >= batch), "device_id", "left_anti")
+            earliest = fresh.groupBy("device_id").agg(F.min("session_start").alias("earliest"))
+            reached = stored.join(earliest, "device_id").where("next_start IS NULL OR next_start > earliest")
+            next_start = F.lead("session_start").over(Window.partitionBy("device_id").orderBy("session_start"))
+            sessions = merge_sessions(reached.select(_SESSION.names).unionByName(fresh), gap)
+            filed = sessions.withColumn("next_start", next_start)
+            table.exchange(reached, filed.withColumn("batch", F.when(F.isnull("next_start"), batch)))
 
     return feed.start(_samples(store, feed), extend)
 
@@ -135,7 +142,7 @@ def stream_device_status(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the raw samples, and return each sensor's unbroken spells of reporting."""
-    return _replay_samples(Dataset(spark, data_dir), store_dir, follow_sessions, SESSIONS).drop("batch")
+    return _replay_samples(Dataset(spark, data_dir), store_dir, follow_sessions, SESSIONS).select(_SESSION.names)
 
 
 def _samples(store: Store, feed: Feed) -> DataFrame:
@@ -146,5 +153,5 @@ def _replay_samples(
     data: Dataset, store_dir: str | None, follow: Callable[[Store, Feed], StreamingQuery], result: TableSpec
 ) -> DataFrame:
     store = open_store(data, store_dir)
-    replay(data.raw_samples, "received_at", partial(follow, store))
+    replay(data.raw_samples, "received_at", partial(follow, store), Feed.inside(store, result.name))
     return store.table(result).read()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomair.sources.dataset import PAYLOAD_SCHEMAS, TABLE_SCHEMAS
+from roomair.sources.dataset import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 USUAL_DAY = "2021-07-09"
@@ -111,7 +111,7 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
 
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[dict]], base: Path | None = None) -> str:
     """Write all tables of a data set: the given rows, after those in ``base`` if there is one."""
-    for name, schema in (PAYLOAD_SCHEMAS | TABLE_SCHEMAS).items():
+    for name, schema in SCHEMAS.items():
         inherited = pq.read_table(base / f"{name}.parquet").to_pylist() if base else []
         pq.write_table(arrow_table(schema, [*inherited, *tables.get(name, [])]), folder / f"{name}.parquet")
     return str(folder)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roomair.sources.dataset import PAYLOAD_SCHEMAS, TABLE_SCHEMAS
+from roomair.sources.dataset import SCHEMAS
 from roomair.statements import expand
 
 
@@ -16,7 +16,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL, which may mention statements, over the tables of a data set."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in PAYLOAD_SCHEMAS | TABLE_SCHEMAS:
+        for name in SCHEMAS:
             connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return connection.sql(expand(sql)).to_arrow_table()
 

@@ -1,12 +1,15 @@
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from roomair.functions.times import hours_between
+from roomair.loads.upkeep import compact
 from roomair.schemas import CLEAN_READINGS
 from roomair.sources.dataset import Dataset
-from roomair.sources.store import Store
-from roomair.sources.table import Layout, Table
+from roomair.sources.folders import Location
+from roomair.sources.store import Store, open_store
+from roomair.sources.table import Layout
 from tests.builders import at, frame, reading, values
 
 
@@ -43,14 +46,17 @@ def test_a_table_can_be_emptied(spark, table):
     assert table.read().count() == 0
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch):
-    def drop_partitions_and_stop(self, rows):
-        for file in Path(self.location.path).glob("part=20210709*/*.parquet"):
-            file.unlink()
-        raise Stopped
+@pytest.mark.parametrize("share_done", [0, 0.5, 0.99])
+def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch, share_done):
+    moves, all_moves = count(), 2 * (len(table.partitions()) - 1)
+
+    def move_or_stop(folder, path, name, move=Location._move):
+        if next(moves) == int(share_done * all_moves):
+            raise Stopped
+        move(folder, path, name)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_overwrite", drop_partitions_and_stop)
+        patch.setattr(Location, "_move", move_or_stop)
         table.upsert(readings(spark, "09:30", "10:00", "11:30", "12:00", co2=900), ["device_id", "time_"])
 
     changed = [500, 500, 500, 900, 900, 900, 900]
@@ -78,9 +84,26 @@ def test_a_store_keeps_its_layout_and_its_tables(spark, table, tmp_path):
     assert [rows.count() for rows in reopened.dataset.tables().values()] == [0, 5, 0, 0]
 
 
-def test_large_data_sets_are_partitioned_by_hour():
-    assert Layout.for_volume(10**8).period_hours == 24
-    assert Layout.for_volume(10**14).period_hours == 1
+def test_even_the_smallest_store_is_partitioned_by_hour(spark, dataset):
+    assert open_store(Dataset(spark, dataset()), None).layout.period_hours == 1
+
+
+def test_new_rows_are_written_once_and_the_old_files_are_set_aside(table):
+    def names(files):
+        return {Path(file).name for file in files}
+
+    old, staged = names(table.read().inputFiles()), []
+    table.replace(table.partitions(), lambda stored: stored, lambda rows: staged.extend(rows.inputFiles()))
+    assert names(table.read().inputFiles()) == names(staged) != old
+    assert names(Path(table.location.path).glob("_replaced/*/part=*/*.parquet")) == old
+
+
+def test_part_of_a_day_is_compacted(spark, table):
+    for _ in range(2):
+        table.append(readings(spark, "10:30"))
+    compact(table, hours_between(at("06:00"), at("18:00")))
+    assert len(table.read_hours(hours_between(at("10:00"), at("11:00"))).inputFiles()) == 1
+    assert table.read().count() == 7
 
 
 def test_a_folder_of_plain_tables_is_not_taken_for_a_store(spark, dataset):
