@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from roomair import schemas
 from roomair.loads.deployments import sync_deployments
 from roomair.loads.devices import sync_devices
 from roomair.loads.history import ingest_responses
+from roomair.operators.constraints import ConstraintViolation
 from roomair.plans.research import located_readings
 from roomair.schemas import INSTANT, INTEGER, NUMBER, TEXT, record
 from roomair.sources import csv_files
@@ -75,6 +75,14 @@ def test_sorted_files_follow_the_order_for_any_csv_reader(spark, tmp_path):
     assert values(numbered, "position", "text") == list(enumerate(texts, 1))
 
 
+def test_over_a_thousand_files_of_one_task_are_in_name_order(spark, tmp_path):
+    rows = spark.range(1100, numPartitions=1)
+    csv_files.write_sorted_csv(rows, ["id"], ["id"], str(tmp_path / "out"), rows_per_file=1)
+    files = sorted((tmp_path / "out").glob("*.csv"))
+    assert len({file.name.split("-")[1] for file in files}) == 1
+    assert [file.read_text() for file in files] == [f"id\n{number}\n" for number in range(1100)]
+
+
 def test_an_export_never_overwrites_a_folder(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         csv_files.write_csv(spark.range(1), str(tmp_path))
@@ -135,7 +143,11 @@ def test_publishing_replaces_earlier_rows_and_a_failed_publish_does_not(spark, d
     repeated_hour = [at("2021-10-31 00:30"), at("2021-10-31 01:30")]
     publish(reading(9, at("10:00")))
     publish(reading(1, repeated_hour[0], NAN, air_quality=""), reading(1, repeated_hour[1], air_quality=None))
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(ConstraintViolation, match="null"):
+        publish(reading(2, None))
+    with pytest.raises(Exception, match="truncation"):
+        publish(reading(2, at("10:00"), device_id="x" * 2000))
+    with pytest.raises(ConstraintViolation, match="unique"):
         publish(reading(2, at("10:00"), 400), reading(2, at("10:00"), 500))
     published = database.read("clean", instants=["time_"], split_by="device_id")
     assert values(published, "time_", "air_quality", "co2") == [
@@ -156,3 +168,12 @@ def test_split_reads_and_queries_miss_no_row(spark, database):
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
         database.publish(spark.range(1), "clean; DROP TABLE device", ["id"])
+
+
+def test_the_table_definition_for_postgresql(spark):
+    schema = record(device_id=TEXT, time_=INSTANT, note=TEXT, co2=NUMBER, height=DecimalType(4, 2))
+    assert Database(spark, "jdbc:postgresql:unused").table_definition("clean", schema, ["device_id", "time_"]) == (
+        'CREATE TABLE clean ("device_id" VARCHAR(1024) NOT NULL, "time_" TIMESTAMP WITH TIME ZONE NOT NULL, '
+        '"note" TEXT, "co2" DOUBLE PRECISION, "height" decimal(4,2))',
+        'ALTER TABLE clean ADD PRIMARY KEY ("device_id", "time_")',
+    )
