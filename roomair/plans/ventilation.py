@@ -5,19 +5,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomair.functions.columns import first_that_applies
+from roomair.functions.columns import first_that_applies, is_finite
 from roomair.functions.times import HOUR, MINUTE, local_date, seconds_between
 from roomair.operators import views
 from roomair.operators.decay import co2_decays
 from roomair.operators.keyed import top_rows
 from roomair.operators.placement import READING_ORDER, place
 from roomair.operators.series import elapsed, find_runs, over_neighbours
+from roomair.operators.statistics import exact_medians
 from roomair.plans.inputs import co2_series, located, placed_co2
 from roomair.settings import FRESH_CO2, HIGH_CO2, MAX_STEP_SECONDS, REPORT_TIME
 from roomair.sources.dataset import Dataset
 
 _ZONE = ("site", "zone")
 _USUAL_STEP_SECONDS = 2 * MINUTE
+_LITRES_PER_M3 = 1000
 
 
 def zone_rolling_by_rows(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
@@ -109,3 +111,30 @@ def worst_zones_per_city(
 def air_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ventilation in air changes per hour, estimated from each period in which a sensor's CO2 decays."""
     return co2_decays(co2_series(Dataset(spark, data_dir)), ["device_id"])
+
+
+def ventilation_per_person(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+    """Each surveyed room's fresh air per person, to find rooms that are too crowded for their ventilation.
+
+    It takes the median air change rate of the decays measured in the room, the room's volume, and the
+    median of its head counts when occupied. A room that lacks any of the three is listed with a null.
+    """
+    data = Dataset(spark, data_dir)
+    rooms = data.read("rooms")
+    decays = air_change_rates(spark, data_dir).selectExpr("device_id", "decay_start AS time_", "air_changes_per_hour")
+    in_rooms = place(decays, data.devices, data.deployments, as_of).select(*decays.columns, "site", "room").distinct()
+    rates = exact_medians(in_rooms, ["site", "room"], "air_changes_per_hour").toDF("site", "room", "decays", "rate")
+    counts = exact_medians(data.read("head_counts").where("people > 0"), ["room_id"], "people")
+
+    volume = F.when(is_finite("volume_m3") & (F.col("volume_m3") > 0), F.col("volume_m3"))
+    supply = F.col("rate") * volume * _LITRES_PER_M3 / HOUR
+    measured = rooms.join(rates, ["site", "room"], "left").join(counts, "room_id", "left")
+    return measured.select(
+        "room_id",
+        "site",
+        "room",
+        F.zeroifnull("decays").alias("decays"),
+        F.col("rate").alias("air_changes_per_hour"),
+        F.col("median").alias("typical_people"),
+        (supply / F.col("median")).alias("litres_per_second_per_person"),
+    )
