@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomair.functions.columns import computed_once
 from roomair.llm.arrays import (
     binaries,
     flat_bytes,
@@ -202,7 +203,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     token_ids = text_function(spark, lambda texts: shared.value.encode(texts), "array<int>", _PIECE_BYTES)
-    return documents.select("doc_id", token_ids(whole_text()).alias("token_ids"))
+    # Spark would otherwise chain the encoding into each Python function that uses the ids, and so repeat it.
+    return documents.select("doc_id", computed_once(token_ids(whole_text())).alias("token_ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
