@@ -32,6 +32,8 @@ class QualityLimits:
     repeat_word_percent: int = 50
     line_share: float = 0.20
     ngram_shares: Mapping[int, float] = field(default_factory=_NGRAM_SHARES.copy)
+    # A share of ``word_chars`` this small always passes: one sentence said twice is a large share of a short text.
+    tolerated_chars: int = 150
 
 
 def judge_quality(documents: DataFrame, limits: QualityLimits | None = None) -> DataFrame:
@@ -67,11 +69,14 @@ def drop_low_quality(documents: DataFrame, limits: QualityLimits | None = None)
 
 
 def _faults(measures: Column, limits: QualityLimits) -> dict[str, Column]:
+    def exceeds(name: str, limit: float) -> Column:
+        return (measures[name] > limit) & (measures[name] * measures["word_chars"] > limits.tolerated_chars)
+
     return {
         "too_short": measures["n_words"] < limits.min_words,
         "repeated_words": 100 * measures["n_repeat_words"] > limits.repeat_word_percent * measures["n_words"],
-        "repeated_lines": measures["dup_line_share"] > limits.line_share,
-        **{f"repeated_{n}grams": measures[f"dup_{n}gram_share"] > share for n, share in limits.ngram_shares.items()},
+        "repeated_lines": exceeds("dup_line_share", limits.line_share),
+        **{f"repeated_{n}grams": exceeds(f"dup_{n}gram_share", share) for n, share in limits.ngram_shares.items()},
     }
 
 
