@@ -9,6 +9,7 @@ tags rather than from line breaks, so minified pages read like any other.
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,7 +42,7 @@ _BLOCKS = (_HEADINGS | _CONTAINERS).union(
     "summary table th tr ul".split(),
 )
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 # Words by which class names, ids and roles commonly mark furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
@@ -56,6 +57,8 @@ _QUALIFIERS = frozenset("category has is no tag with without".split())
 _SCOPES = {"main": 1, "article": 2}
 _LEAST_SCOPE_SHARE = 0.1
 _MOSTLY_LINKS = 0.7
+# A top-level heading with this many paragraphs after it is a story; with one it may be a name and a slogan.
+_STORY_PARAGRAPHS = 2
 
 
 @dataclass(slots=True)
@@ -66,6 +69,8 @@ class _Element:
     heading: bool = False
     scope: int = 0
     first_line: int = 0
+    # Where the tag starts, if the element is furniture only by being a form or by its attributes.
+    suspect_position: int | None = None
 
 
 @dataclass(slots=True)
@@ -78,9 +83,17 @@ class _Line:
 
 
 class _Stripper:
-    """Turns markup into lines in one pass, forgiving unclosed and stray tags as browsers do."""
+    """Turns markup into lines in one pass, forgiving unclosed and stray tags as browsers do.
 
-    def __init__(self, page: str):
+    A form, or an element with a class such as "sidebar-layout", may wrap the whole story. Such ``wrappers``
+    are noted by position, and are not taken for furniture by a pass that is given them as ``spared``.
+    """
+
+    def __init__(self, page: str, spared: Collection[int] = ()):
+        self.wrappers: set[int] = set()
+        self._spared = spared
+        # Where the last title starts, the paragraphs since, and where the last title with enough of them starts.
+        self._title_position, self._paragraphs, self._story_position = -1, 0, -1
         self.lines: list[_Line] = []
         # The lines before which a container of several lines starts or ends, by the scope around the container.
         self.edges: set[tuple[int, int]] = set()
@@ -94,7 +107,7 @@ class _Stripper:
             if mark["closing"]:
                 self._close(mark["name"].lower())
             elif mark["name"]:
-                self._start(mark["name"].lower(), mark["attributes"])
+                self._start(mark["name"].lower(), mark["attributes"], mark.start())
         self._add_text(page[position:])
         self._end_line()
         while len(self._open) > 1:
@@ -112,7 +125,7 @@ class _Stripper:
             self.lines.append(_Line(text, element.scope, element.heading, mostly_links, self._after_furniture))
             self._after_furniture = False
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, position: int) -> None:
         if name in _BLOCKS:
             self._close("p")
         elif name == "br":
@@ -123,15 +136,19 @@ class _Stripper:
             return
         parent = self._open[-1]
         scope = max(parent.scope, _SCOPES.get(name, 0))
-        furniture = name not in ("html", "body", "main") and (
-            parent.furniture
-            or name in _FURNITURE
-            or (name == "header" and not scope)
-            or bool(attributes and _marks_furniture(attributes))
-        )
+        certain = name in _FURNITURE or (name == "header" and not scope)
+        suspect = position not in self._spared and (name == "form" or bool(attributes and _marks_furniture(attributes)))
+        furniture = name not in ("html", "body", "main") and (parent.furniture or certain or suspect)
+        if name == "h1":
+            self._title_position, self._paragraphs = position, 0
+        elif name == "p":
+            self._paragraphs += 1
+            if self._paragraphs == _STORY_PARAGRAPHS:
+                self._story_position = self._title_position
         self._after_furniture |= furniture and name in _BLOCKS
         link, heading = parent.link or name == "a", parent.heading or name in _HEADINGS
-        self._open.append(_Element(name, furniture, link, heading, scope, len(self.lines)))
+        suspect_position = position if suspect and furniture and not certain else None
+        self._open.append(_Element(name, furniture, link, heading, scope, len(self.lines), suspect_position))
         self._open_names[name] += 1
 
     def _close(self, name: str) -> None:
@@ -144,6 +161,8 @@ class _Stripper:
     def _pop(self) -> str:
         element = self._open.pop()
         self._open_names[element.name] -= 1
+        if element.suspect_position is not None and element.suspect_position < self._story_position:
+            self.wrappers.add(element.suspect_position)
         if element.name in _SCOPES or (element.name in _CONTAINERS and len(self.lines) - element.first_line > 1):
             self.edges.update((line, self._open[-1].scope) for line in (element.first_line, len(self.lines)))
         return element.name
@@ -161,6 +180,8 @@ def _marks_furniture(attributes: str) -> bool:
 def stripped_lines(page: str, gap: int) -> list[str]:
     """The text of each block, with blank lines for furniture and ``gap`` of them where the layout changes."""
     stripped = _Stripper(page)
+    if stripped.wrappers:
+        stripped = _Stripper(page, stripped.wrappers)
     lines, volume = stripped.lines, Counter()
     for line in lines:
         volume[line.scope] += 0 if line.mostly_links else len(line.text)

@@ -27,6 +27,8 @@ LAYOUTS = {
     "teasers": f"<article><h2>Older</h2><p>{prose(5, 8)}</p></article><article>{STORY}</article>",
     "unmarked notice": f"<div>{prose(5, 70)}</div><main>{STORY}</main>",
     "wrapped in a form": f"<body class=sidebar><form><main><div class=has-sidebar>{STORY}</div></main></form>",
+    "misleading wrappers": f"<form><div class=sidebar-layout><div id=side>{CHATTER}</div><div>{STORY}</div></div>",
+    "masthead": f"<div class=masthead><h1>Site</h1><p>{prose(5, 70)}</div><div>{STORY}</div>",
     "advert inside": "<article>" + STORY.replace("<p>Yes.", f"<div class=ad>{CHATTER}</div>{LINKS}<p>Yes."),
     "sections": "<article><section>" + STORY.replace("<p>So.", "</section><section><p>So.") + "</section></article>",
     "a div per block": "<div>" + "".join(f"<div><div>{block}</div></div>" for block in BLOCKS) + "</div><div>c</div>",
@@ -57,7 +59,7 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <p> <div </div> <article> <nav> <!-- =' \" <li> <script> &# x".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|<p>|<div|</div>|<article>|<!--|='|<h1>|<form>|<script>|&#|x| ".split("|"))))
 def test_broken_markup_gives_tidy_lines(parts):
     text = main_text("".join(parts))
     assert text == "\n".join(" ".join(line.split()) for line in text.split("\n") if line.strip())

@@ -47,7 +47,7 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert (len(survivors), set(survivors)) == (len(expected), expected)
 
 
-@pytest.mark.parametrize(("name", "lost"), zip(dict(corpus_pipeline.STAGES), [10, 5, 0, 0, 0], strict=True))
+@pytest.mark.parametrize(("name", "lost"), [*zip(dict(corpus_pipeline.STAGES), [10, 5, 0, 0, 0], strict=True)])
 def test_each_stage_takes_odd_rows_and_empty_tables_on_its_own(spark, data_dir, name, lost):
     stage, rows = dict(corpus_pipeline.STAGES)[name], with_odd_rows([])
     given = documents(spark, rows)

@@ -60,7 +60,7 @@ def test_secrets_are_located_and_masked_and_look_alikes_left(spark, forest):
     texts = [setting.format(secret) for setting, secret in SECRETS] + LOOK_ALIKES
     found = scan_secrets(table(spark, list(enumerate(texts))), forest, path=None).collect()
     assert {row.n_candidates for row in found} == {1}
-    expected = [([(setting.format("\0").index("\0"), len(secret))], setting.format(MASK)) for setting, secret in SECRETS]
+    expected = [([(around.format("\0").index("\0"), len(secret))], around.format(MASK)) for around, secret in SECRETS]
     assert [([secret[:2] for secret in row.secrets], row.text) for row in sorted(found)] == expected + [
         ([], text) for text in LOOK_ALIKES
     ]
