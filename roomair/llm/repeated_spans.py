@@ -37,7 +37,7 @@ from roomair.llm.arrays import (
     scramble,
     structs,
 )
-from roomair.llm.suffix_arrays import WindowIndex, byte_words
+from roomair.llm.suffix_arrays import Suffixes, WindowIndex
 from roomair.llm.workers import ship_library
 from roomair.operators.keyed import join_on
 
@@ -224,7 +224,7 @@ class _Guests:
         strings = np.flatnonzero(self.divided)
         rows, data = self.example_rows[strings], memoryview(self.texts.data)
         digests = [
-            hashlib.blake2b(data[start : start + self.index.width], digest_size=16).digest()
+            hashlib.blake2b(data[start : start + self.index.suffixes.width], digest_size=16).digest()
             for start in self.index.examples[strings].tolist()
         ]
         windows = _window_runs(self.shards[rows], self.starts[rows] + self.example_starts[strings], 1)
@@ -241,7 +241,7 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``data``, the least hash of the strings inside it that are about a third as long."""
     if len(data) < width:
         return np.empty(0, np.uint64)
-    hashes, span = scramble(byte_words(data)[: len(data) - 7]), 8
+    hashes, span = scramble(Suffixes(data).words[: len(data) - 7]), 8
     while 4 * span <= width:
         hashes, span = hashes[:-span] * (HASH_BASE + span) + hashes[span:], 2 * span
     choices, covered = width - span + 1, 1

@@ -8,12 +8,30 @@ from roomair.llm.arrays import run_heads
 
 _WORD = 8
 _LANE_LENGTH = 32
+_PAIRS_AT_ONCE = 2048
 
 
-def byte_words(data: np.ndarray, reach: int = 0) -> np.ndarray:
-    """The eight bytes from each position as a little-endian number, for up to ``reach`` positions past the end."""
-    padded = np.concatenate([data, np.zeros(reach + _WORD, np.uint8)])
-    return np.ndarray(len(data) + reach + 1, "<u8", padded, strides=(1,)).copy()
+class Suffixes:
+    """The first ``width`` bytes of every suffix of some data, padded with zeros, in two shapes for comparing.
+
+    ``words`` has the first eight as a little-endian number, and ``windows`` has them all as a row.
+    """
+
+    def __init__(self, data: np.ndarray, width: int = _WORD):
+        padded = np.concatenate([data, np.zeros(width + _WORD, np.uint8)])
+        self.width = width
+        self.words = np.ndarray(len(data) + width + 1, "<u8", padded, strides=(1,)).copy()
+        self.windows = np.lib.stride_tricks.sliding_window_view(padded, width)
+
+    def shared_bytes(self, starts: np.ndarray, other: "Suffixes", other_starts: np.ndarray) -> np.ndarray:
+        """How many leading bytes, up to ``width``, each pair of suffixes has in common."""
+        shared = np.empty(len(starts), np.int64)
+        for first in range(0, len(starts), _PAIRS_AT_ONCE):
+            pairs = slice(first, first + _PAIRS_AT_ONCE)
+            differs = self.windows[starts[pairs]] != other.windows[other_starts[pairs]]
+            earliest = differs.argmax(axis=1)
+            shared[pairs] = np.where((earliest > 0) | differs[:, 0], earliest, self.width)
+        return shared
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -45,7 +63,7 @@ def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
     symbol_of = np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
     symbol_bits = max(int(symbol_of[-1]).bit_length(), 1)
     depth = key_bits // symbol_bits
-    symbols = np.concatenate([symbol_of[data], np.zeros(depth, np.uint16)])
+    symbols = np.concatenate([symbol_of.take(data), np.zeros(depth, np.uint16)])
     keys = np.zeros(len(data), np.int64)
     for offset in range(depth):
         keys <<= symbol_bits
@@ -64,45 +82,34 @@ def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tup
     return pairs >> value_bits, pairs & ((1 << value_bits) - 1)
 
 
-def _extend_matches(
-    left_words: np.ndarray, left: np.ndarray, right_words: np.ndarray, right: np.ndarray, known: np.ndarray, limit: int
-) -> np.ndarray:
-    """How many bytes, up to ``limit``, pairs of suffixes share, given that they share ``known`` bytes."""
-    lengths, open_pairs = known.copy(), np.arange(len(known))
-    while len(open_pairs):
-        difference = left_words[left + known] ^ right_words[right + known]
-        equal_bytes = np.bitwise_count(~difference & (difference - 1)) >> 3
-        lengths[open_pairs] = known = known + equal_bytes
-        going = np.flatnonzero((equal_bytes == _WORD) & (known < limit))
-        open_pairs, left, right, known = open_pairs[going], left[going], right[going], known[going]
-    return np.minimum(lengths, limit)
-
-
-def common_prefixes(words: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+def common_prefixes(suffixes: Suffixes, order: np.ndarray) -> np.ndarray:
+    """How many bytes, up to their width, each of the suffixes in ``order`` shares with the one before it.
 
     As in Kasai et al. (2001), suffixes are visited in text order, in which each shares at most one byte
-    fewer than the last. The text is cut into lanes that take these steps side by side.
-    ``words`` are the ``byte_words`` of the text, with a reach of ``limit``.
+    fewer than the last, so comparing resumes there. The text is cut into lanes that step side by side.
     """
     size = len(order)
     neighbour, shared = np.empty(size, np.int32), np.empty(size, np.int32)
     neighbour[order] = np.append(size, order[:-1])
     lengths = np.zeros(-(-size // _LANE_LENGTH), np.int64)
     for step in range(min(_LANE_LENGTH, size)):
-        suffixes, others = np.arange(step, size, _LANE_LENGTH), neighbour[step::_LANE_LENGTH].astype(np.int64)
-        known = np.maximum(lengths[: len(suffixes)] - 1, 0)
-        lengths = _extend_matches(words, suffixes, words, others, known, limit)
-        shared[step::_LANE_LENGTH] = lengths = np.minimum(lengths, size - np.maximum(suffixes, others))
+        starts, others = np.arange(step, size, _LANE_LENGTH), neighbour[step::_LANE_LENGTH].astype(np.int64)
+        known = np.maximum(lengths[: len(starts)] - 1, 0)
+        difference = suffixes.words[starts + known] ^ suffixes.words[others + known]
+        lengths = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
+        # Only where a new repeat begins does the match grow by more than one word.
+        growing = np.flatnonzero((difference == 0) & (lengths < suffixes.width))
+        lengths[growing] = suffixes.shared_bytes(starts[growing], suffixes, others[growing])
+        lengths = np.minimum(lengths, np.minimum(size - np.maximum(starts, others), suffixes.width))
+        shared[step::_LANE_LENGTH] = lengths
     return shared[order]
 
 
 @dataclass(frozen=True)
 class WindowIndex:
-    """The strings of ``width`` bytes that lie within the texts of a shard, in suffix order."""
+    """The strings of one width that lie within the texts of a shard, in suffix order."""
 
-    words: np.ndarray
-    width: int
+    suffixes: Suffixes
     starts: np.ndarray
     # For each start, the number of its distinct string; and for each distinct string, one start and its count.
     strings: np.ndarray
@@ -112,32 +119,32 @@ class WindowIndex:
     @classmethod
     def build(cls, data: np.ndarray, copies: np.ndarray, width: int) -> "WindowIndex":
         """Index ``data``. ``copies`` says how often the window at each position counts; 0 leaves it out."""
-        order, words = suffix_array(data), byte_words(data, width)
-        runs = np.cumsum(common_prefixes(words, order, width) < width, dtype=np.int32)
+        order, suffixes = suffix_array(data), Suffixes(data, width)
+        runs = np.cumsum(common_prefixes(suffixes, order) < width, dtype=np.int32)
         copies = copies[order]
         counted = copies > 0
         starts, heads = order[counted], run_heads(runs[counted])
         strings = np.cumsum(heads) - 1
         counts = np.bincount(strings, copies[counted])
-        return cls(words, width, starts, strings, starts[heads], counts)
+        return cls(suffixes, starts, strings, starts[heads], counts)
 
     def positions_of(self, chosen: np.ndarray) -> np.ndarray:
         """Whether one of the chosen distinct strings starts at each position."""
-        flags = np.zeros(len(self.words), bool)
+        flags = np.zeros(len(self.suffixes.words), bool)
         flags[self.starts[chosen[self.strings]]] = True
         return flags
 
     def find(self, other: "WindowIndex") -> np.ndarray:
         """For each distinct string of ``other``, its number here or -1. All binary searches advance together."""
-        own_heads, heads = self.words[self.examples].byteswap(), other.words[other.examples].byteswap()
+        own, foreign = self.suffixes, other.suffixes
+        own_heads, heads = own.words[self.examples].byteswap(), foreign.words[other.examples].byteswap()
         low, high = np.searchsorted(own_heads, heads, "left"), np.searchsorted(own_heads, heads, "right")
         found, sought = np.full(len(heads), -1), np.flatnonzero(low < high)
         while len(sought):
             middle = (low[sought] + high[sought]) // 2
             here, there = self.examples[middle], other.examples[sought]
-            shared = _extend_matches(self.words, here, other.words, there, np.zeros_like(middle), self.width)
-            equal = shared == self.width
-            later = self.words[here + shared] & 0xFF < other.words[there + shared] & 0xFF
+            shared = own.shared_bytes(here, foreign, there)
+            equal, later = shared == own.width, own.words[here + shared] & 0xFF < foreign.words[there + shared] & 0xFF
             found[sought[equal]] = middle[equal]
             low[sought[later]], high[sought[~later]] = middle[later] + 1, middle[~later]
             sought = sought[~equal & (low[sought] < high[sought])]
