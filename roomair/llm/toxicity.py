@@ -64,7 +64,11 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1")
     ship_library(documents.sparkSession)
-    with frozen(_training_sample(documents, confirmed, training)) as sample:
+    examples = documents.select("doc_id", F.xxhash64(document_key()).alias("example"), "text")
+    with (
+        frozen(examples.drop("text")) as listed,
+        frozen(_training_sample(examples, listed, confirmed, training)) as sample,
+    ):
         n_positives, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
         if not n_positives or prior in (0, 1):
             odds = np.clip([prior, 1 - prior], 1e-12, None)
@@ -101,13 +105,13 @@ def _drawn(values: DataFrame, size: int) -> DataFrame:
     return F.broadcast(thinned.orderBy(draw).limit(size))
 
 
-def _training_sample(documents: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
+def _training_sample(examples: DataFrame, listed: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
     """Texts with a hash as ``example``, and whether they were drawn as ``positive``, ``unlabelled`` or both."""
-    examples = documents.select("doc_id", F.xxhash64(document_key()).alias("example"), "text")
-    positives = _drawn(confirmed.select("doc_id"), training.max_positives).withColumn("positive", F.lit(True))
-    unlabelled = _drawn(examples.select("example"), training.max_unlabelled).withColumn("unlabelled", F.lit(True))
+    toxic = listed.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    positives = _drawn(toxic.select("example"), training.max_positives).withColumn("positive", F.lit(True))
+    unlabelled = _drawn(listed.select("example"), training.max_unlabelled).withColumn("unlabelled", F.lit(True))
     return (
-        examples.join(positives, "doc_id", "left")
+        examples.join(positives, "example", "left")
         .join(unlabelled, "example", "left")
         .where("positive OR unlabelled")
         .select("example", whole_text(), "positive", "unlabelled")
