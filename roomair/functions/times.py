@@ -1,5 +1,6 @@
 """Instants, wall-clock times and calendar days. No result depends on the session's time zone."""
 
+import os
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomair.functions.columns import ColumnLike, as_column
-from roomair.settings import LOCAL_ZONE
+from roomair.settings import LOCAL_ZONE, NOW_VARIABLE
 
 MICROS = 1_000_000
 MINUTE = 60
@@ -25,7 +26,9 @@ def as_aware(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime | None) -> Column:
-    """A constant instant. None is the time at which the query runs."""
+    """A constant instant. None is now: the time at which the query runs, unless the environment pins it."""
+    if moment is None and (pinned := os.environ.get(NOW_VARIABLE)):
+        moment = datetime.fromisoformat(pinned)
     return F.current_timestamp() if moment is None else F.lit(as_aware(moment))
 
 

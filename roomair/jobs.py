@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from roomair.models import clusters, faults, forecast, labels, occupancy
+from roomair.models import clusters, faults, field_checks, forecast, labels, occupancy
 from roomair.plans import (
     calibration,
     climate,
@@ -26,7 +26,7 @@ from roomair.streaming import readings, samples
 _STORE_MODULES = (ingest, dry_runs, payloads, research, exchange, upkeep, integrity)
 _REPORT_MODULES = (coverage, placements, fleet, climate, ventilation, calibration)
 _STREAM_MODULES = (live_ingest, samples, readings)
-_MODEL_MODULES = (clusters, forecast, labels, faults, occupancy)
+_MODEL_MODULES = (clusters, forecast, labels, faults, occupancy, field_checks)
 
 
 def _public_functions(modules: tuple[ModuleType, ...], first_argument: str) -> dict[str, Callable]:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from roomair.functions.columns import all_of, finite, first_that_applies, is_finite, named
 from roomair.functions.times import local_date, seconds_between
 from roomair.operators.colocation import SLOT_SECONDS, shared_levels
+from roomair.operators.keyed import join_on
 from roomair.operators.placement import place
 from roomair.operators.series import over_neighbours
-from roomair.operators.statistics import correlation
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
-from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
+from roomair.settings import MAX_STEP_SECONDS
 from roomair.sources.dataset import Dataset
 
 _DAY_KEY = ["device_id", "day"]
@@ -27,19 +27,22 @@ _DAY_KEY = ["device_id", "day"]
 _PLAUSIBLE = {"co2": (250.0, 10_000.0), "humidity": (1.0, 100.0), "temperature": (-10.0, 50.0)}
 # Room air does not change by this many ppm from one reading to the next.
 _JUMP = 300.0
-# A room whose CO2 varies by fewer ppm than this says nothing about who is in it.
-_LIVELY_ROOM = 40.0
+# One stray sensor also unsettles the mean that its room-mates are compared with, but by half as much at most.
+_BLAMED_SHARE = 0.75
+# The first days of a sensor or placement show what is normal for it. Later days may all be troubled.
+_SETTLING_DAYS = 3
 # A signal is only taken from at least this many values.
 _MIN_VALUES = 15
+_THRESHOLD = 4.0
 
 # The signals, each with the least spread assumed for it, so that a uniform fleet raises no false alarms.
 _LEAST_SPREAD = {
     "frozen_share": 0.02,
-    "jump_share": 0.02,
-    "implausible_share": 0.01,
+    "jump_share": 0.03,
+    "implausible_share": 0.02,
     "floor_shift": 15.0,
     "peer_shift": 15.0,
-    "peer_disagreement": 0.1,
+    "peer_disagreement": 20.0,
     "rssi_shift": 2.0,
 }
 
@@ -76,18 +79,22 @@ def _own_behaviour(clean: DataFrame) -> DataFrame:
 
 
 def _among_peers(placed: DataFrame) -> DataFrame:
-    day = local_date(F.timestamp_seconds(F.col("slot") * SLOT_SECONDS)).alias("day")
-    telling = (F.count("*") >= _MIN_VALUES) & (F.stddev_pop("peer_level") >= _LIVELY_ROOM)
-    return shared_levels(placed).groupBy("device_id", day).agg(
-        _quantile(F.col("level") - F.col("peer_level"), 0.5).alias("peer_offset"),
-        F.when(telling, 1 - correlation("level", "peer_level")).alias("peer_disagreement"),
+    """The median and the interquartile range, in ppm, of how far each sensor-day is from its room-mates."""
+    day = local_date(F.timestamp_seconds(F.col("slot") * SLOT_SECONDS))
+    room_day, offset = ["site", "room", "day"], F.col("level") - F.col("peer_level")
+    sensors = shared_levels(placed).withColumn("day", day).groupBy(*room_day, "device_id")
+    compared = sensors.agg(
+        _quantile(offset, 0.5).alias("offset"), (_quantile(offset, 0.75) - _quantile(offset, 0.25)).alias("range")
     )
+    rooms = join_on(compared, compared.groupBy(room_day).agg(F.max("range").alias("widest")), room_day)
+    blamed = F.when(F.col("range") < _BLAMED_SHARE * F.col("widest"), 0.0).otherwise(F.col("range"))
+    return rooms.groupBy(_DAY_KEY).agg(F.avg("offset").alias("peer_offset"), F.min(blamed).alias("peer_disagreement"))
 
 
 def daily_signals(clean: DataFrame, placed: DataFrame, samples: DataFrame) -> DataFrame:
     """The signals of each device and local day with clean readings; null where there is too little data.
 
-    The shifts are distances from the sensor's own median day: of its lowest CO2, of its CO2 against its
+    The shifts are distances from the sensor's own first days: of its lowest CO2, of its CO2 against its
     room-mates, and of its radio signal strength while the sheet has it in the same place.
     """
     placements = placed.groupBy("device_id", local_date("time_").alias("day")).agg(
@@ -102,7 +109,9 @@ def daily_signals(clean: DataFrame, placed: DataFrame, samples: DataFrame) -> Da
 
     def shift(name: str, *keys: str) -> Column:
         # By now a device has one row per day of the calendar.
-        return F.abs(F.col(name) - F.median(name).over(Window.partitionBy("device_id", *keys)))
+        series = Window.partitionBy("device_id", *keys)
+        settling = F.when(F.count(name).over(series.orderBy("day")) <= _SETTLING_DAYS, F.col(name))
+        return F.abs(F.col(name) - F.median(settling).over(series))
 
     shifts = {
         "floor_shift": shift("co2_floor"),
@@ -114,16 +123,16 @@ def daily_signals(clean: DataFrame, placed: DataFrame, samples: DataFrame) -> Da
 
 def learn_scores(signals: DataFrame) -> dict[str, Column]:
     """Learn each signal's median and spread over the fleet, and return its score as an expression."""
-    quantiles = signals.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in _LEAST_SPREAD)).first()
+    quantiles = signals.agg(*(F.percentile_approx(name, [0.5, 0.75]) for name in _LEAST_SPREAD)).first()
     scores = {}
     for (name, least_spread), found in zip(_LEAST_SPREAD.items(), quantiles, strict=True):
-        median, high = found or (0.0, 0.0)
-        scores[name] = (F.col(name) - median) / max(high - median, least_spread)
+        median, quartile = found or (0.0, 0.0)
+        scores[name] = (F.col(name) - median) / max(2 * (quartile - median), least_spread)
     return scores
 
 
 def sensor_fault_scores(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, threshold: float = _THRESHOLD, as_of: datetime | None = None
 ) -> DataFrame:
     """Per sensor and local day: the signals, a score for each kind of trouble, and a ``verdict``.
 
@@ -133,8 +142,15 @@ def sensor_fault_scores(
     - ``normal``: no score reaches ``threshold``.
     """
     data = Dataset(spark, data_dir)
-    placed = place(data.clean_readings.where(is_finite("co2")), data.devices, data.deployments, as_of)
-    signals = materialize(daily_signals(data.clean_readings, placed, data.timed_samples()), "signals")
+    return judge_days(data.clean_readings, data.timed_samples(), data, as_of, threshold)
+
+
+def judge_days(
+    clean: DataFrame, samples: DataFrame, data: Dataset, as_of: datetime | None, threshold: float = _THRESHOLD
+) -> DataFrame:
+    """``sensor_fault_scores`` for any readings and timed samples of the sensors that ``data`` places."""
+    placed = place(clean.where(is_finite("co2")), data.devices, data.deployments, as_of)
+    signals = materialize(daily_signals(clean, placed, samples), "signals")
 
     score, zero = learn_scores(signals), F.lit(0.0)
     troubles = {

@@ -9,7 +9,6 @@ from roomair.operators import colocation, graphs
 from roomair.operators.snapshots import with_attributes
 from roomair.operators.statistics import correlation, varies
 from roomair.plans.inputs import placed_co2
-from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 
 # The tag that marks a trusted instrument in the register.
@@ -19,7 +18,7 @@ MIN_SLOTS = 30
 
 
 def colocated_sensor_agreement(
-    spark: SparkSession, data_dir: str, min_slots: int = MIN_SLOTS, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, min_slots: int = MIN_SLOTS, as_of: datetime | None = None
 ) -> DataFrame:
     """How closely each two sensors agreed on CO2 while they measured the same room."""
     levels = colocation.shared_levels(placed_co2(Dataset(spark, data_dir), as_of))
@@ -27,7 +26,7 @@ def colocated_sensor_agreement(
 
 
 def sensor_offsets(
-    spark: SparkSession, data_dir: str, iterations: int = 10, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, iterations: int = 10, as_of: datetime | None = None
 ) -> DataFrame:
     """Each sensor's CO2 bias in ppm, positive if it reads high, from the whole network of comparisons."""
     pairs = colocated_sensor_agreement(spark, data_dir, as_of=as_of)
@@ -42,7 +41,7 @@ def sensor_offsets(
 
 
 def sensor_calibration_fit(
-    spark: SparkSession, data_dir: str, min_slots: int = MIN_SLOTS, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, min_slots: int = MIN_SLOTS, as_of: datetime | None = None
 ) -> DataFrame:
     """Per sensor, the least-squares line that maps its CO2 to the mean of the others in its room."""
     levels = colocation.shared_levels(placed_co2(Dataset(spark, data_dir), as_of))
@@ -56,7 +55,7 @@ def sensor_calibration_fit(
     return lines.where(F.col("slots") >= min_slots)
 
 
-def calibration_chains(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def calibration_chains(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """For each sensor, the nearest trusted instrument and how many shared rooms away it is, if any."""
     data = Dataset(spark, data_dir)
     devices = data.devices

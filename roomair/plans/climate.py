@@ -13,7 +13,6 @@ from roomair.operators.cleaning import complete_minutes, timed_samples
 from roomair.operators.placement import co2_excess, place
 from roomair.operators.statistics import climate_summary, exact_quantiles
 from roomair.plans.inputs import located, placed, placed_co2
-from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 from roomair.sources.store import open_store
 
@@ -23,12 +22,12 @@ _PARTICULATES = ("pm1", "pm25", "pm10")
 _QUANTILE_ACCURACY = 2000
 
 
-def area_daily_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def area_daily_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The area statistics of the ``reading`` view as a compact table: one row per area name and local day."""
     return _daily_stats(located(Dataset(spark, data_dir), as_of), "area")
 
 
-def zone_daily_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def zone_daily_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The zone statistics of the ``reading`` view as a compact table: one row per zone name and local day."""
     return _daily_stats(located(Dataset(spark, data_dir), as_of), "zone")
 
@@ -38,7 +37,7 @@ def zone_daily_stats_incremental(
     data_dir: str,
     store_dir: str | None = None,
     since: datetime = datetime(2021, 10, 31, 1, tzinfo=UTC),
-    as_of: datetime | None = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Bring the stored statistics per site, zone and UTC day up to date with the readings from ``since`` on.
 
@@ -59,7 +58,7 @@ def zone_daily_stats_incremental(
     return table.read()
 
 
-def location_rollup(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def location_rollup(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """CO2 at every ``level`` from the whole estate (0) down through city, site and area to zone (4).
 
     Readings are first reduced to one row per zone and device, so only those are copied to five levels.
@@ -90,7 +89,7 @@ def location_rollup(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return report.where("readings > 0 OR level = 0")
 
 
-def weekly_profile(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def weekly_profile(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The typical week in each kind of area: exact CO2 statistics by local weekday (1 is Monday) and hour."""
     readings = placed_co2(Dataset(spark, data_dir), as_of).withColumns(
         {"weekday": F.weekday(local_date("time_")) + 1, "hour": F.hour(local_time("time_"))}
@@ -100,9 +99,7 @@ def weekly_profile(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return profile.selectExpr(*keys, "row_count AS readings", "co2_sum / row_count AS co2_mean", *quantiles)
 
 
-def approx_site_co2_quantiles(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME
-) -> DataFrame:
+def approx_site_co2_quantiles(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The median, 90th and 99th percentile of CO2 per site, estimated in one pass with mergeable sketches."""
     quantiles = {"co2_p50": 0.5, "co2_p90": 0.9, "co2_p99": 0.99}
     estimates = F.percentile_approx("co2", list(quantiles.values()), _QUANTILE_ACCURACY)
@@ -112,7 +109,7 @@ def approx_site_co2_quantiles(
     )
 
 
-def particulate_daily(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def particulate_daily(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Particulate levels per site and local day, from the raw metrics that the clean table leaves out."""
     data = Dataset(spark, data_dir)
     # Most sensors measure no particulates; their samples are dropped before their times are parsed.

@@ -22,7 +22,6 @@ from roomair.operators.placement import PLACEMENT_KEY, place
 from roomair.operators.verdicts import accepted, rejected
 from roomair.schemas import RAW_COLUMNS
 from roomair.session import concurrently, materialize
-from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 
 _LOCATION = ("site", "area", "zone")
@@ -95,7 +94,7 @@ def store_dry_run(spark: SparkSession, data_dir: str, store_dir: str) -> DataFra
 
 
 def sheet_edit_impact(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Per device and local day, the past readings that would gain, lose or change their location.
 

@@ -17,11 +17,11 @@ from roomair.operators.statistics import most_frequent
 from roomair.plans.inputs import co2_series
 from roomair.schemas import CLIMATE_METRICS
 from roomair.session import materialize
-from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
+from roomair.settings import MAX_STEP_SECONDS
 from roomair.sources.dataset import Dataset
 
 
-def fleet_status(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def fleet_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """One line per registered sensor: its attributes, its last reading and its ``status`` at ``as_of``.
 
     A sensor is ``unplaced`` without an active placement, ``reporting`` with a reading in the last 24

@@ -13,7 +13,6 @@ from roomair.operators.placement import PLACEMENT_BLOCK_SECONDS, PLACEMENT_KEY,
 from roomair.operators.series import number_rows, over_earlier
 from roomair.operators.statistics import exact_quantiles, most_frequent
 from roomair.plans.inputs import located, placed, placed_co2
-from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 
 
@@ -67,7 +66,7 @@ def placement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unplaced_readings(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def unplaced_readings(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Per device, why readings have no location, so that the register or the sheet can be fixed."""
     data = Dataset(spark, data_dir)
     first_starts = data.deployments.groupBy("serial_number").agg(F.min("start_time").alias("first_start"))
@@ -87,7 +86,7 @@ def unplaced_readings(spark: SparkSession, data_dir: str, as_of: datetime | None
     )
 
 
-def placement_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def placement_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """What each placement yielded, including those that produced no data."""
     data = Dataset(spark, data_dir)
     excess = F.when(is_finite("co2"), co2_excess())
@@ -116,7 +115,7 @@ def placement_summary(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 
 def co2_baseline_estimate(
-    spark: SparkSession, data_dir: str, min_readings: int = 30, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, min_readings: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
     """Each placement's fresh-air CO2, estimated as its exact 5th percentile, beside the sheet's baseline."""
     readings = placed_co2(Dataset(spark, data_dir), as_of)

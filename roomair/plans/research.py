@@ -11,7 +11,7 @@ from roomair.operators.placement import LOCATED_COLUMNS, READING_ORDER, locate
 from roomair.operators.series import over_neighbours
 from roomair.operators.statistics import column_profile
 from roomair.plans.inputs import co2_series, located
-from roomair.settings import MAX_STEP_SECONDS, REPORT_TIME
+from roomair.settings import MAX_STEP_SECONDS
 from roomair.sources import catalog
 from roomair.sources.dataset import Dataset
 
@@ -57,12 +57,12 @@ def minute_interpolation(spark: SparkSession, data_dir: str, max_step: int = MAX
     )
 
 
-def located_readings(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def located_readings(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each clean reading with its device, its location at that moment, local time and excess CO2."""
     return located(Dataset(spark, data_dir), as_of)
 
 
-def reading_view(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def reading_view(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The SQL view ``reading``: located readings with daily area and zone statistics and rolling CO2."""
     catalog.register_views(Dataset(spark, data_dir), as_of)
     return spark.table("reading")
@@ -74,7 +74,7 @@ def device_deployment_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("device_deployment")
 
 
-def dataset_catalog(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def dataset_catalog(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Open the data set to SQL as four tables and two views, and list them with their columns and sizes."""
     catalog.register_dataset(Dataset(spark, data_dir), as_of)
     return catalog.describe_registered(spark)
@@ -86,7 +86,7 @@ def site_extract(
     site_pattern: str = "%Theatre%",
     first: datetime = datetime(2021, 7, 9),
     last: datetime = datetime(2021, 7, 10),
-    as_of: datetime | None = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Nine columns of the readings at sites LIKE the pattern, from one local time to another, inclusive."""
     data = Dataset(spark, data_dir)
@@ -95,14 +95,12 @@ def site_extract(
     return views.site_extract(locate(near, data.devices, data.deployments, as_of), site_pattern, first, last)
 
 
-def reading_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def reading_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The located readings at a glance: each column's type, and how many rows have a value in it."""
     return column_profile(located(Dataset(spark, data_dir), as_of).select(*LOCATED_COLUMNS))
 
 
-def reading_preview(
-    spark: SparkSession, data_dir: str, rows: int = 5, as_of: datetime | None = REPORT_TIME
-) -> DataFrame:
+def reading_preview(spark: SparkSession, data_dir: str, rows: int = 5, as_of: datetime | None = None) -> DataFrame:
     """The first located readings in time order. Each task keeps only its own first few, so nothing is sorted."""
     first_rows = located(Dataset(spark, data_dir), as_of).orderBy(*READING_ORDER).limit(rows)
     position = F.row_number().over(Window.orderBy(*READING_ORDER)).alias("position")

@@ -14,7 +14,7 @@ from roomair.operators.placement import READING_ORDER, place
 from roomair.operators.series import elapsed, find_runs, over_neighbours
 from roomair.operators.statistics import exact_medians
 from roomair.plans.inputs import co2_series, located, placed_co2
-from roomair.settings import FRESH_CO2, HIGH_CO2, MAX_STEP_SECONDS, REPORT_TIME
+from roomair.settings import FRESH_CO2, HIGH_CO2, MAX_STEP_SECONDS
 from roomair.sources.dataset import Dataset
 
 _ZONE = ("site", "zone")
@@ -22,13 +22,13 @@ _USUAL_STEP_SECONDS = 2 * MINUTE
 _LITRES_PER_M3 = 1000
 
 
-def zone_rolling_by_rows(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def zone_rolling_by_rows(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The rolling CO2 columns of the ``reading`` view alone: over the last 6 and 31 rows of each zone name."""
     readings = located(Dataset(spark, data_dir), as_of).select("zone", *READING_ORDER, "co2")
     return views.with_rolling_co2(readings)
 
 
-def zone_rolling_by_time(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def zone_rolling_by_time(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Per site, zone and instant, the mean CO2 of the last ten minutes and the extremes of the last hour."""
     readings = placed_co2(Dataset(spark, data_dir), as_of)
     instants = readings.groupBy(*_ZONE, "time_").agg(
@@ -49,7 +49,7 @@ def zone_rolling_by_time(spark: SparkSession, data_dir: str, as_of: datetime | N
 
 
 def co2_exceedance_episodes(
-    spark: SparkSession, data_dir: str, limit: float = HIGH_CO2, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, limit: float = HIGH_CO2, as_of: datetime | None = None
 ) -> DataFrame:
     """The periods in which the highest CO2 of a zone stayed above ``limit``, without a break in the record."""
     readings = placed_co2(Dataset(spark, data_dir), as_of)
@@ -66,7 +66,7 @@ def co2_exceedance_episodes(
     )
 
 
-def co2_band_exposure(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def co2_band_exposure(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The time-weighted share of each site's local day spent at ``low``, ``raised`` and ``high`` CO2.
 
     A reading lasts until the sensor's next one, or for the usual two minutes where the record breaks off.
@@ -93,7 +93,7 @@ def worst_zones_per_city(
     data_dir: str,
     top: int = 5,
     min_readings: int = 30,
-    as_of: datetime | None = REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The ``top`` zones of each city by their share of readings with high CO2."""
     zones = (
@@ -113,7 +113,7 @@ def air_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return co2_decays(co2_series(Dataset(spark, data_dir)), ["device_id"])
 
 
-def ventilation_per_person(spark: SparkSession, data_dir: str, as_of: datetime | None = REPORT_TIME) -> DataFrame:
+def ventilation_per_person(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each surveyed room's fresh air per person, to find rooms that are too crowded for their ventilation.
 
     It takes the median air change rate of the decays measured in the room, the room's volume, and the

@@ -78,6 +78,9 @@ DEPLOYMENTS = record(
 # The researchers' field work.
 ROOMS = record(room_id=INTEGER, workspace_id=INTEGER, site=TEXT, room=TEXT, volume_m3=NUMBER)
 HEAD_COUNTS = record(count_id=INTEGER, room_id=INTEGER, counted_at=INSTANT, people=IntegerType())
+SENSOR_VISITS = record(
+    visit_id=INTEGER, device_id=TEXT, visited_at=INSTANT, site=TEXT, room=TEXT, reference_co2=NUMBER, shown_co2=NUMBER
+)
 
 # Longest text, in characters, that a stored column may hold. None means any length.
 _USUAL_LENGTH_LIMIT = 128

@@ -1,13 +1,11 @@
 """Defaults shared by the jobs. Jobs take them as arguments, so a caller can override any of them."""
 
-from datetime import UTC, datetime
-
 # The zone in which sheets state dates, researchers read times and daily statistics are cut.
 LOCAL_ZONE = "Europe/London"
 
-# The study's cut-off. Open placements end here unless a job is given another ``as_of``, so that
-# published figures can be reproduced. ``as_of=None`` means the moment at which the query runs.
-REPORT_TIME = datetime(2021, 10, 31, 2, tzinfo=UTC)
+# Open placements end at a job's ``as_of``, by default now. To reproduce a whole set of reports, give this
+# environment variable an instant in ISO form, and every job takes that for now.
+NOW_VARIABLE = "ROOMAIR_NOW"
 
 # The metrics that are pulled out of history responses, named as the sensor service names them.
 SELECTED_METRICS = (

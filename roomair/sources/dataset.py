@@ -24,7 +24,12 @@ TABLE_SCHEMAS = {
     "devices": schemas.DEVICES,
     "deployments": schemas.DEPLOYMENTS,
 }
-FIELD_SCHEMAS = {"rooms": schemas.ROOMS, "head_counts": schemas.HEAD_COUNTS}
+FIELD_SCHEMAS = {
+    "rooms": schemas.ROOMS,
+    "head_counts": schemas.HEAD_COUNTS,
+    "trial_readings": schemas.CLEAN_READINGS,
+    "sensor_visits": schemas.SENSOR_VISITS,
+}
 SCHEMAS = PAYLOAD_SCHEMAS | TABLE_SCHEMAS | FIELD_SCHEMAS
 FEED_OF_PAYLOADS = dict(zip(PAYLOAD_SCHEMAS, FEEDS, strict=True))
 

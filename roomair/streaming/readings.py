@@ -15,7 +15,6 @@ from roomair.operators.keyed import join_on, without_keys
 from roomair.operators.placement import place
 from roomair.schemas import CLEAN_READINGS, INSTANT, INTEGER, NUMBER, TEXT, record
 from roomair.session import frozen
-from roomair.settings import REPORT_TIME
 from roomair.sources.dataset import Dataset
 from roomair.sources.store import Store, open_store
 from roomair.sources.table import Table, TableSpec
@@ -58,9 +57,7 @@ JUDGED_READINGS = TableSpec(
 )
 
 
-def follow_zone_windows(
-    store: Store, feed: Feed, dimensions: Dataset, as_of: datetime | None = None
-) -> StreamingQuery:
+def follow_zone_windows(store: Store, feed: Feed, dimensions: Dataset, as_of: datetime | None = None) -> StreamingQuery:
     """Keep CO2 statistics per site and zone in ``zone_windows``, for hours that start every ten minutes.
 
     Readings are placed with the devices and deployments that ``dimensions`` has when they arrive. The
@@ -160,7 +157,7 @@ def _rejudged(judged: Table, restarts: DataFrame) -> DataFrame:
 
 
 def stream_zone_windows(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime | None = REPORT_TIME
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Stream the clean readings, and return the sliding hourly CO2 statistics of each site and zone."""
     data = Dataset(spark, data_dir)

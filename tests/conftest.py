@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from roomair.session import build_session
+from roomair.settings import NOW_VARIABLE
 from roomair.sources.store import Store
 from roomair.sources.table import Layout
 from tests.awkward import awkward_rows
@@ -28,6 +29,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def pinned_now(monkeypatch):
+    """Jobs take for now the instant at which the SQL statements end open placements."""
+    monkeypatch.setenv(NOW_VARIABLE, "2021-10-31T02:00:00Z")
+
+
+@pytest.fixture
+def real_now(pinned_now, monkeypatch):
+    monkeypatch.delenv(NOW_VARIABLE)
+
+
 @pytest.fixture(scope="session")
 def test_data():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -8,7 +8,7 @@ from tests.builders import at, deployment, device, reading, sample, values
 
 
 @pytest.fixture
-def data(dataset):
+def data(dataset, real_now):
     return dataset(
         clean_readings=[reading(1, at("2021-11-05 10:00"), 640)],
         raw_samples=[sample(1, at("10:00"), 710)],

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from roomair.models import clusters, faults, forecast, labels, occupancy
+from roomair.models import clusters, faults, field_checks, forecast, labels, occupancy
 from roomair.plans import climate, coverage
 from tests.builders import at, deployment, device, reading, sample, uuid, values
 from tests.compare import assert_same_rows, run_sql
@@ -178,3 +178,22 @@ def test_planted_troubles_get_their_verdict_and_healthy_days_none(spark, dataset
 def test_odd_rows_still_give_finite_estimates(spark, awkward_data, job, estimate):
     estimates = values(job(spark, awkward_data), estimate)
     assert estimates and all(math.isfinite(value) and value >= 0 for value in estimates)
+
+
+def test_estimated_people_follow_the_head_counts(spark, test_data):
+    counts = field_checks.occupancy_against_counts(spark, str(test_data / "sf0.1")).toArrow().to_pandas()
+    busy = counts[counts.counted_people > 0]
+    assert counts.count_id.is_unique
+    assert (busy.estimated_people / busy.counted_people).median() == pytest.approx(1, abs=0.2)
+    assert (counts.occupied == (counts.counted_people > 0)).mean() > 0.85
+
+
+def test_troubles_that_technicians_found_are_flagged_far_more_often_than_sound_days(spark, test_data):
+    days = field_checks.faults_against_visits(spark, str(test_data / "sf0.1"))
+    findings = ["abs(gas_error) > 100", "found_elsewhere", "abs(gas_error) < 60 AND NOT found_elsewhere"]
+    shares = (f"avg(int(verdict != 'normal')) FILTER (WHERE {finding})" for finding in findings)
+    drifted, moved, sound = days.selectExpr(*shares).first()
+    assert drifted > 0.7
+    assert moved > 0.6
+    # A visit cannot show that a sensor freezes or jumps, so some of these are rightly flagged.
+    assert sound < 0.12

@@ -13,7 +13,6 @@ from roomair.operators.cleaning import with_instant
 from roomair.operators.placement import place
 from roomair.plans import research
 from roomair.plans.inputs import located
-from roomair.settings import REPORT_TIME
 from roomair.sources.catalog import register_dataset, register_days
 from roomair.sources.dataset import Dataset
 from tests.builders import NAN, SHEET_HEADER, at, deployment, device, export, frame, reading, sample, uuid, values
@@ -62,6 +61,13 @@ def test_readings_of_unknown_devices_or_from_the_future_stay_without_a_location(
     assert values(rows, "serial_number", "zone") == [(None, None), ("SN1", None), ("SN1", "Z1")]
 
 
+@pytest.mark.usefixtures("real_now")
+def test_an_open_placement_lasts_until_now(spark, dataset):
+    readings = [reading(1, at("2022-06-01")), reading(1, at("2999-06-01"))]
+    data = dataset(clean_readings=readings, devices=[device(1)], deployments=[deployment(1, site="Hall")])
+    assert [site for _, site in values(research.located_readings(spark, data), "time_utc", "site")] == ["Hall", None]
+
+
 def test_statistics_pool_a_zone_name_across_sites_even_when_a_query_picks_one(spark, dataset):
     data = dataset(
         clean_readings=[reading(1, at("10:00"), 400), reading(2, at("10:00"), 600)],
@@ -81,7 +87,7 @@ def test_rolling_frames_are_six_and_thirty_one_rows_whatever_the_gaps(spark, dat
 
 
 def test_cutting_busy_days_into_blocks_changes_nothing(spark, awkward_data):
-    readings = located(Dataset(spark, awkward_data), REPORT_TIME)
+    readings = located(Dataset(spark, awkward_data), None)
     narrow = readings.select("zone", "time_utc", "device_id", "start_time", "co2")
     assert_matches_statement(views.with_rolling_co2(narrow, block_seconds=300), "zone_rolling_by_rows", awkward_data)
 
