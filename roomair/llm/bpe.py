@@ -5,7 +5,7 @@ corpus, is broadcast. A task merges each distinct pre-token of a piece of texts
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +16,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.functions.columns import computed_once
 from roomair.llm.arrays import (
     binaries,
     flat_bytes,
@@ -27,13 +26,13 @@ from roomair.llm.arrays import (
     packed_lists,
     run_starts,
 )
-from roomair.llm.workers import ship_library, text_function, whole_text
+from roomair.llm.workers import pieces, ship_library, whole_text
 
 # How the public 50k byte-level vocabularies cut text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Large pieces have fewer distinct pre-tokens for their size, and fuller buckets.
 _PIECE_BYTES = 6 << 20
-_DECODED_ROWS = 256
+_ROWS_AT_ONCE = 256
 
 
 class RankQueue:
@@ -194,17 +193,30 @@ class _Symbols:
         return positions[(steps - chain_starts) % 2 == 0]
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of the whole text, for every row, repeated or not.
 
+    ``round_trip`` adds the ids as little-endian 32-bit integers (``packed_ids``) and the bytes that they
+    decode to (``decoded``), without the second Python worker that ``decode`` would need.
+
     A null or empty text has no ids. Special tokens are ordinary text. The time for one pre-token
     grows as n log n with its length, so text without any spaces is fine. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    token_ids = text_function(spark, lambda texts: shared.value.encode(texts), "array<int>", _PIECE_BYTES)
-    # Spark would otherwise chain the encoding into each Python function that uses the ids, and so repeat it.
-    return documents.select("doc_id", computed_once(token_ids(whole_text())).alias("token_ids"))
+    ship_library(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def with_round_trip(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = rows["token_ids"]
+        return rows.append_column("packed_ids", packed_lists(ids)).append_column("decoded", shared.value.decode(ids))
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], _PIECE_BYTES)):
+            encoded = pa.table({"doc_id": rows["doc_id"], "token_ids": shared.value.encode(rows["text"])})
+            for part in encoded.to_batches(_ROWS_AT_ONCE):
+                yield with_round_trip(part) if round_trip else part
+
+    schema = "doc_id long, token_ids array<int>" + (", packed_ids binary, decoded binary" if round_trip else "")
+    return documents.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(encode_batches, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -216,8 +228,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def spell(token_ids: pa.Array) -> pa.Array:
-        firsts = range(0, len(token_ids), _DECODED_ROWS)
-        return pa.concat_arrays([shared.value.decode(token_ids.slice(first, _DECODED_ROWS)) for first in firsts])
+        firsts = range(0, len(token_ids), _ROWS_AT_ONCE)
+        return pa.concat_arrays([shared.value.decode(token_ids.slice(first, _ROWS_AT_ONCE)) for first in firsts])
 
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
@@ -227,10 +239,10 @@ def encode_with_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFra
 
     One is of the ids as little-endian 32-bit integers, and the other of the bytes that they decode to.
     """
-    return decode(encode(documents, vocabulary), vocabulary).select(
+    return encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(packed_lists, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
