@@ -17,14 +17,15 @@ from roomair.session import frozen
 MASK = "[SECRET]"
 CONTEXT_CHARS = 48
 
-# A private key block; a long run of token characters; a value that is assigned; a password in a URL.
-# Every repetition is possessive, so matching takes linear time.
+# A private key block; an assigned value that is not a URL; a password in a URL; a long run of token characters.
+# Every unbounded repetition is possessive, so matching takes linear time.
 CANDIDATE = r"""(?x) (?<![\w+/-]) (?:
       -----BEGIN[A-Z\x20]{1,30}KEY-----[\w+/=\s\\]*+-----END[A-Z\x20]{1,30}KEY-----
-    | (?=[\w+/-]{16}) [\w+/-]++ (?:\.[\w-]{16,}+){0,2}+ ={0,2}+
-    | (?<=[=:\x20"']) (?<=[=:]\x20{0,2}["']|=\x20{0,2}|(?i:password|passwd|secret|token|key):\x20{0,2})
-      [^\s"'=,;&][^\s"',;&]{7,}+
+    | (?=[^\s"'=,;&][^\s"',;&]{7}) (?<=[=:\x20"'])
+      (?<=[=:]\x20{0,2}["']|=\x20{0,2}|(?i:password|passwd|secret|token|key):\x20{0,2})
+      (?![a-z+]{2,20}://) [^\s"',;&]++
     | (?<=:) [^\s:/@"']{6,}+ (?=@)
+    | [\w+/-]{16,}+ (?:\.[\w-]{16,}+){0,2}+ ={0,2}+
 )"""
 
 # Common words of code, configuration and placeholders. A real credential is hardly covered by them.
@@ -155,7 +156,10 @@ def _scanned(
     text, gaps = F.coalesce("text", F.lit("")), F.col("gaps")
 
     def score(candidate: Column, number: Column) -> Column:
-        neighbours = F.array(*_context(gaps[number], gaps[number + 1]))
+        # A long name is a candidate itself, so the context has to run on through the adjacent candidates.
+        before = F.concat_ws("", F.get(gaps, number - 1), F.get("candidates", number - 1), gaps[number])
+        after = F.concat_ws("", gaps[number + 1], F.get("candidates", number + 1), F.get(gaps, number + 2))
+        neighbours = F.array(*_context(before, after))
         features = bind(neighbours, lambda both: _feature_array(candidate, both[0], both[1], F.col("path")))
         return forest.probability(features)
 

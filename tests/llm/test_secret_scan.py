@@ -23,6 +23,8 @@ SECRETS = [
     ("access_key_id = {}", f"AKIA{RANDOM[:16].upper()}"),
     ("password: {}", "tR7#kq2Zp!"),
     ("mysql://root:{}@host.example/db", "x9Kq2mZt7w"),
+    ('url = "postgresql+ssl://app:{}@host.example/db"', "x9Kq2mZt7w"),
+    ("passwd='{}'", f"{RANDOM[:18]}!x7"),
     ("key:\n{}\nthanks", f"-----BEGIN RSA PRIVATE KEY-----\n{RANDOM}\n{RANDOM}\nab==\n-----END RSA PRIVATE KEY-----"),
 ]
 LOOK_ALIKES = [
@@ -66,6 +68,13 @@ def test_secrets_are_located_and_masked_and_look_alikes_left(spark, forest):
     ]
 
 
+def test_a_name_long_enough_to_be_a_candidate_still_announces_its_secret(spark, forest):
+    settings = ["export STORAGE_SECRET_ACCESS_KEY={}", 'payment_gateway_token = "{}"']
+    rows = [(number, setting.format(RANDOM)) for number, setting in enumerate(settings)]
+    masked = scan_secrets(table(spark, rows), forest, path=None).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == [setting.format(MASK) for setting in settings]
+
+
 def test_a_long_text_with_thousands_of_candidates_is_scanned_to_its_end(spark, forest):
     text = f"{prose(1, 50_000)} {'a' * 100_000} " + f'commit {HEX} was pushed by somebody\ntoken = "{HEX}"\n' * 1500
     (row,) = scan_secrets(table(spark, [(1, text)]), forest, path=None).collect()
