@@ -47,8 +47,10 @@ class Partitions:
         self.settle()
         with (self.location / _PENDING).scratch() as stage:
             yield stage / _STAGED
-            emptied = set(partitions) - partition_folders(stage / _STAGED).keys()
-            (stage / _EMPTIED).write_text(json.dumps(sorted(emptied)))
+            filled = partition_folders(stage / _STAGED).keys()
+            if (stray := filled - set(partitions)) and stray & self.folders().keys():
+                raise ValueError(f"New rows fall in partitions that were not to be replaced: {sorted(stray)}")
+            (stage / _EMPTIED).write_text(json.dumps(sorted(set(partitions) - filled)))
             self._swap(stage)
 
     def settle(self) -> None:

@@ -60,7 +60,7 @@ class TableSpec:
 
     ``split_by`` decides a row's partition: a time or date by its period, anything else by its hash.
     ``order_by`` sorts the rows of each file. ``sql_name`` is its name in SQL, if it is offered there.
-    A table of summaries, for which the layout's period would be too fine, has its own ``period_hours``.
+    A ledger or summary, for which the layout's period would be too fine, has its own ``period_hours``.
     """
 
     name: str

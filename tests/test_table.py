@@ -76,6 +76,12 @@ def test_a_refused_change_leaves_the_table_as_it_was(table):
     assert table.read().count() == 5
 
 
+def test_a_row_outside_the_replaced_hours_cannot_displace_its_partition(spark, table):
+    with pytest.raises(ValueError, match="not to be replaced"):
+        table.replace_hours(hours_between(at("10:00"), at("11:00")), readings(spark, "2021-07-08 10:30"))
+    assert table.read().count() == 5
+
+
 def test_a_store_keeps_its_layout_and_its_tables(spark, table, tmp_path):
     reopened = Store(spark, str(tmp_path), Layout(period_hours=6))
     reopened.clean.create(readings(spark, "15:00"))
