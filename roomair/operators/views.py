@@ -121,13 +121,10 @@ def reading_between(
     """The rows that ``reading`` has from one local midnight up to another, without reading all history.
 
     Rolling frames reach back by rows, and so arbitrarily far. Ever longer spans before ``start`` are read,
-    but only while some zone of the range lacks rows and had a placement that early.
+    but only for the zones of the range that still lack rows and had a placement that early.
     """
-
-    def located(first: datetime | None, last: datetime | None) -> DataFrame:
-        return locate(clean_between(first, last), devices, deployments, as_of)
-
-    own, reach = located(start, end), max(preceding for _, preceding in ROLLING_FRAMES.values())
+    own = locate(clean_between(start, end), devices, deployments, as_of)
+    reach = max(preceding for _, preceding in ROLLING_FRAMES.values())
     # Readings without a zone need no placement, so they have no opening and may be of any age.
     openings = deployments.groupBy("zone").agg(F.min("start_time").alias("opened"))
     zones = materialize(own.select("zone").distinct().join(openings, "zone", "left"), "zones")
@@ -135,10 +132,16 @@ def reading_between(
     for last, first in pairwise([*(start - timedelta(days=days) for days in _LOOK_BACK_DAYS), None]):
         counted = join_on(zones, lead_in.groupBy("zone").count(), ["zone"], "left")
         old_enough = F.isnull("opened") | (F.col("opened") < instant(last))
-        if counted.where(old_enough & (F.zeroifnull("count") < reach)).isEmpty():
+        lacking = counted.where(old_enough & (F.zeroifnull("count") < reach))
+        n_lacking, n_named = lacking.agg(F.count("*"), F.count("zone")).first()
+        if not n_lacking:
             break
-        if not clean_between(first, last).isEmpty():
-            earlier = lead_in.union(located(first, last).select(lead_in.columns))
+        clean = clean_between(first, last)
+        if not clean.isEmpty():
+            if n_named == n_lacking:
+                sensors = devices.join(deployments.join(lacking, "zone", "left_semi"), "serial_number", "left_semi")
+                clean = clean.join(materialize(sensors.select("device_id"), "sensors"), "device_id", "left_semi")
+            earlier = lead_in.union(locate(clean, devices, deployments, as_of).select(lead_in.columns))
             latest = top_rows(earlier, ["zone"], [F.desc(name) for name in READING_ORDER], reach, "_position")
             lead_in = materialize(latest.drop("_position"), "lead-in")
     rolled = with_rolling_co2(own.unionByName(lead_in, allowMissingColumns=True))
