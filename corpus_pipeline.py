@@ -3,8 +3,12 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return
 the columns they were given. Null and empty texts go in the first stage, repeated rows in the second,
 and an empty table stays empty throughout.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomair.llm import bpe
@@ -15,7 +19,7 @@ from roomair.llm.queries import RANKS_FILE
 from roomair.llm.secret_scan import mask_secrets, train_secret_forest
 from roomair.llm.simhash import drop_near_duplicates
 from roomair.llm.starter_findings import starter_findings
-from roomair.session import materialize
+from roomair.session import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
