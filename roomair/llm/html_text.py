@@ -191,7 +191,9 @@ def stripped_lines(page: str, gap: int) -> list[str]:
     result = []
     for number, line in enumerate(lines):
         # Inside a marked article, neither its own sections nor an advert between paragraphs end the text.
-        if any((number, outer) in stripped.edges for outer in range(max(scope, 1))):
+        at_edge = any((number, outer) in stripped.edges for outer in range(max(scope, 1)))
+        under_heading = number and lines[number - 1].heading and not line.heading
+        if at_edge and not under_heading:
             result += [""] * gap
         elif line.after_furniture and not scope:
             result.append("")

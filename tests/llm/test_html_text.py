@@ -22,6 +22,7 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>c",
     "class names": f"<div class='cookie-notice'>{CHATTER}</div><div>{STORY}</div><div id=userComments>{CHATTER}</div>",
     "no hints": f"<div>{LINKS}</div><div>{prose(5, 9)}</div><div>{STORY}</div><div>{prose(6, 12)}</div>",
+    "title above the body": STORY.replace("</h1>", "</h1><div>") + f"</div><div>{prose(6, 12)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{prose(5, 5)}<p>{prose(6, 5)}</table>",
     "comments as articles": f"<main><article>{STORY}</article><div class=comments><article>{CHATTER}</article></div>",
     "teasers": f"<article><h2>Older</h2><p>{prose(5, 8)}</p></article><article>{STORY}</article>",
