@@ -50,7 +50,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 18, stretches_per_host: int = 2048
+    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 17, stretches_per_host: int = 2048
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts somewhere else.
 
@@ -59,9 +59,9 @@ def remove_repeated_spans(
     or lie in one document, but never cross from one document into another.
 
     Each row is a document, whatever its id: repeated rows are copies of each other, and each is returned.
-    A null text is empty, and other columns are ignored. A document is never split, so a task needs about
-    100 bytes of memory per byte of a shard, or of a longer document. The last two arguments only size
-    the work, and do not change the result.
+    A null text is empty, and other columns are ignored. A document is never split, and rows equal in both
+    id and text share a shard. A task needs about 100 bytes of memory per byte of its largest shard.
+    The last two arguments only size the work, and do not change the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -7,7 +7,8 @@ import numpy as np
 from roomair.llm.arrays import run_heads
 
 _WORD = 8
-_LANE_LENGTH = 32
+# Odd, because lanes a power of two apart would compete for the same lines of the cache.
+_LANE_LENGTH = 15
 _PAIRS_AT_ONCE = 2048
 
 
