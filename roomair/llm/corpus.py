@@ -24,7 +24,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A short ``key`` of id and text, so that a verdict finds its row even if ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    # Typed as it reads back from Parquet. A join that had to cast it could not pass its partitioning on.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def test_links_are_near_and_connect_all_that_is_near(spark, radius):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_groups_and_survivors_match_brute_force_on_odd_rows(spark):
+def test_groups_and_survivors_match_brute_force_on_odd_rows(spark, capsys):
     long = prose(1, 8000)
     copies = [prose(2, 80)] * 40 + [prose(2, 80).upper()] + [f"{long} {prose(n, n)}" for n in range(12)]
     rows = [*with_odd_rows([*copies, prose(3, 100_000)]), (None, prose(2, 80))]
@@ -69,6 +69,8 @@ def test_groups_and_survivors_match_brute_force_on_odd_rows(spark):
 
     survivors = drop_near_duplicates(documents)
     assert survivors.columns == documents.columns
+    survivors.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
     firsts = {(doc_id, value) for doc_id, value, least in expected if doc_id == least}
     kept = [(row.doc_id, fingerprint((row.text or "").encode())) for row in survivors.collect()]
     assert unordered(kept) == unordered(firsts)
