@@ -100,7 +100,7 @@ class TextEncoder:
             parts = (self._ask(texts[piece].to_pylist()) for piece in pieces(texts))
             return pa.concat_arrays([pa.array(part, pa.list_(pa.int32())) for part in parts])
         data, offsets = flat_bytes(texts)
-        borders = _word_edges(data)
+        borders = _word_edges(data, offsets)
         borders[offsets] = True
         borders = np.flatnonzero(borders)
         words = binaries(data, borders).dictionary_encode()
@@ -119,7 +119,7 @@ class TextEncoder:
     def _encode_new_words(self, words: pa.Array) -> pa.Array:
         # Words are passed run together wherever the tokenizer will part them again, which spares it much overhead.
         data, offsets = flat_bytes(words)
-        runs = binaries(data, offsets[~_word_edges(data)[offsets]])
+        runs = binaries(data, offsets[~_word_edges(data, offsets)[offsets]])
         ids = np.array(self._ask([runs.cast(pa.string()).to_pylist()], is_pretokenized=True)[0], np.int32)
         return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
 
@@ -128,14 +128,16 @@ class TextEncoder:
         return [answer.ids for answer in answers]
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
-    """Whether a byte-level BPE is sure to start a pre-token at each offset, and to read each side as if alone.
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a byte-level BPE is sure to start a pre-token at each byte, and to read each side as if alone.
 
     That holds where ASCII letters give way to other ASCII, and at a space before anything but white space.
+    ``offsets`` part the data into texts, and a space is not before anything in the next text.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # Every white space outside ASCII starts with the byte C2, E1, E2 or E3.
     visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    visible[offsets[offsets < len(data)]] = False
     edges = np.zeros(len(data) + 1, bool)
     edges[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     edges[1:-2] |= (data[1:-1] == 0x20) & visible[2:]

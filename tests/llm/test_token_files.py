@@ -1,12 +1,12 @@
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roomair.llm.corpus import read_table, tokenizer_file
 from roomair.llm.elias_fano import EliasFano
@@ -55,6 +55,19 @@ def test_encoding_by_remembered_words_gives_the_ids_of_whole_texts(tokenizer, en
     assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(tokenizer, text) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("a. \n", max_size=6), min_size=1))
+@example(["a  ", "a"])
+def test_a_vocabulary_that_merges_white_space_is_encoded_exactly_too(texts):
+    # In byte-level vocabularies Ġ stands for a space and Ċ for a line feed.
+    merges = list(product("ĠĊa.", repeat=2))
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    ids = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert ids.to_pylist() == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts():
     tokenizer, texts = load("word_bpe_49k.json"), ODD_TEXTS[1:]
     ids = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
