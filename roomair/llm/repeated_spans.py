@@ -50,7 +50,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 17, stretches_per_host: int = 2048
+    documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 << 17, stretches_per_host: int = 512
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts somewhere else.
 
