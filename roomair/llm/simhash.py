@@ -53,10 +53,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     half = (max_distance + 1) // 2
     flips = [sum(1 << bit for bit in bits) for count in range(half + 1) for bits in combinations(range(64), count)]
     flip = F.explode(F.lit(np.array(flips, np.uint64).view(np.int64)))
-    variants = fingerprints.select("fingerprint").distinct().withColumn("flip", flip)
+    # Every row is about to become many, so Spark must not size these tasks by their bytes.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     meeting = Window.partitionBy("variant").orderBy(F.bit_count("flip"), "flip")
     return (
-        variants.selectExpr("fingerprint ^ flip AS variant", "flip")
+        distinct.withColumn("flip", flip)
+        .selectExpr("fingerprint ^ flip AS variant", "flip")
         .withColumn("nearest", F.first("flip").over(meeting))
         .selectExpr("variant ^ flip AS one", "variant ^ nearest AS other")
         .where(F.expr("bit_count(one ^ other)").between(1, max_distance))
