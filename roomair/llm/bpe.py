@@ -16,20 +16,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.llm.arrays import (
-    binaries,
-    flat_bytes,
-    flat_lists,
-    joined_lists,
-    lists,
-    offsets_of,
-    packed_lists,
-    run_starts,
-)
+from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, packed_lists, run_starts
+from roomair.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from roomair.llm.workers import pieces, ship_library, whole_text
 
-# How the public 50k byte-level vocabularies cut text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Large pieces have fewer distinct pre-tokens for their size, and fuller buckets.
 _PIECE_BYTES = 6 << 20
 _ROWS_AT_ONCE = 256
@@ -110,10 +100,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. A pre-token that is itself a token needs no merges."""
-        split = [pa.array(self.pattern.findall(text), pa.string()) for text in texts.to_pylist()]
-        pre_tokens = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+        split = split_pre_tokens(texts, self.pattern)
+        pre_tokens = split.flatten().cast(pa.binary()).dictionary_encode()
         ids = _Symbols(self, pre_tokens.dictionary).merged()
-        return joined_lists(ids.take(pre_tokens.indices), offsets_of([len(part) for part in split]))
+        return joined_lists(ids.take(pre_tokens.indices), split.offsets.to_numpy())
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells. An id outside the vocabulary raises ``IndexError``."""

@@ -1,4 +1,5 @@
 import hashlib
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tests.llm.samples import prose, table, unordered, with_odd_rows
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern.pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -40,7 +41,7 @@ def test_the_queue_gives_buckets_in_rank_order(ranks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ae t'\n0."), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ae t'\n0."), min_size=1))
 def test_any_text_gets_the_ids_of_the_library_and_decodes_to_itself(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -58,6 +59,18 @@ def test_ranks_need_not_follow_the_order_in_which_tokens_are_built(tokens, texts
     assert shuffled.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(shuffled), texts))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    plain = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, kind)
+    assert plain.encode(pa.array([everything])).to_pylist() == [library_encoder(plain)(everything)]
+
+
+def test_a_letter_too_new_for_the_library_joins_the_symbols_beside_it(vocabulary, expected_ids):
+    texts = ["\U000323b0's \u088f're", "1\U00011de0'll a\ua7ce've"]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_an_unknown_id_is_an_error(vocabulary):
     with pytest.raises(IndexError):
         vocabulary.decode(pa.array([[vocabulary.size]]))
