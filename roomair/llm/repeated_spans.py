@@ -13,6 +13,8 @@ match are brought together:
 An anchor with too many stretches for one host is divided among several. Each then reports one 128-bit
 digest per distinct string, and equal digests reveal the repeats that no single host could see.
 
+Rows equal in id and text would all fall in one shard, so a single stand-in goes there for them.
+
 The texts are shuffled once, and all four steps read that shuffle. Every step is deterministic.
 """
 
@@ -37,9 +39,11 @@ from roomair.llm.arrays import (
     scramble,
     structs,
 )
+from roomair.llm.corpus import document_key
 from roomair.llm.suffix_arrays import Suffixes, WindowIndex
 from roomair.llm.workers import ship_library
 from roomair.operators.keyed import join_on
+from roomair.session import frozen, materialize
 
 _LONGEST_STRETCH = 1024
 _ROW_OVERHEAD_BYTES = 16
@@ -59,16 +63,22 @@ def remove_repeated_spans(
     or lie in one document, but never cross from one document into another.
 
     Each row is a document, whatever its id: repeated rows are copies of each other, and each is returned.
-    A null text is empty, and other columns are ignored. A document is never split, and rows equal in both
-    id and text share a shard. A task needs about 100 bytes of memory per byte of its largest shard.
-    The last two arguments only size the work, and do not change the result.
+    A null text is empty, and other columns are ignored. A document is never split, and a task needs about
+    100 bytes of memory per byte of its largest shard. The last two arguments only size the work, and do
+    not change the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     ship_library(documents.sparkSession)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
-    contents = documents.select(F.col("doc_id").cast("long"), content)
-    volume = contents.agg(F.sum(F.length("content") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    keyed = documents.select(document_key(), content)
+    volume, repeated_keys = _census(keyed)
+    single, repeated = (
+        join_on(keyed, repeated_keys, ["key"], how).select("key.doc_id", "content")
+        for how in ("left_anti", "left_semi")
+    )
+    stand_ins = repeated.distinct().withColumn("stand_in", F.lit(True))
+    contents = single.withColumn("stand_in", F.lit(False)).union(stand_ins)
     n_shards = volume // shard_bytes + 1
     shard = F.coalesce(F.pmod(F.xxhash64("doc_id", "content"), F.lit(n_shards)).cast("int"), F.lit(0))
 
@@ -84,7 +94,28 @@ def remove_repeated_spans(
     routes = _routes(shards().applyInArrow(list_stretches, _STRETCHES), n_shards, stretches_per_host)
     visitors = in_shards(_send_stretches, routes.groupBy("shard"), _VISITORS)
     findings = in_shards(_merge_visitors, visitors.groupBy("host"), _FINDINGS)
-    return in_shards(_cut_repeats, _repeats(findings).groupBy("shard"), _RESULT)
+    cut = in_shards(_cut_repeats, _repeats(findings).groupBy("shard"), _RESULT)
+    return cut.unionByName(_cut_whole(repeated, min_bytes))
+
+
+def _census(keyed: DataFrame) -> tuple[int, DataFrame]:
+    """The bytes that the distinct rows take up in shards, and each ``key`` that several rows have."""
+    counts = keyed.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.length("content")).alias("size"))
+    with frozen(counts) as distinct:
+        volume = distinct.agg(F.sum(F.col("size") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        return volume, materialize(distinct.where("copies > 1").select("key"), "repeated-rows")
+
+
+def _cut_whole(copies: DataFrame, width: int) -> DataFrame:
+    """The result for rows that have a copy, in which therefore every window is repeated."""
+    size = F.length("content").cast("long")
+    whole = F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop"))
+    return copies.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        F.when(size >= width, F.array(whole)).otherwise(F.array()).alias("spans"),
+        F.when(size >= width, F.lit(b"")).otherwise(F.col("content")).alias("kept"),
+    )
 
 
 def _routes(stretches: DataFrame, n_shards: int, stretches_per_host: int) -> DataFrame:
@@ -174,7 +205,7 @@ def _merge_visitors(key: tuple, documents: pa.Table, visitors: pa.Table, width:
 
 def _cut_repeats(documents: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
     """Step 4: join the repeated windows of a shard into spans, and cut them out."""
-    doc_ids, texts = _lay_out(documents)
+    ordered, texts = _lay_out(documents)
     repeats = repeats.sort_by("start")
     starts = repeats["start"].to_numpy().astype(np.int64)
     reach = np.maximum.accumulate(starts + repeats["windows"].to_numpy() + width - 1)
@@ -183,16 +214,17 @@ def _cut_repeats(documents: pa.Table, repeats: pa.Table, width: int) -> pa.Table
     heads[1:] |= starts[1:] > reach[:-1]
     owners, local_starts, sizes = owners[heads], local_starts[heads], reach[np.roll(heads, -1)] - starts[heads]
 
-    span_offsets = offsets_of(np.bincount(owners, minlength=len(doc_ids)))
+    span_offsets = offsets_of(np.bincount(owners, minlength=len(ordered)))
     kept = np.delete(texts.data, expand_ranges(starts[heads], sizes))
-    return pa.table(
+    cut = pa.table(
         {
-            "doc_id": doc_ids,
+            "doc_id": ordered["doc_id"],
             "n_bytes": np.diff(texts.offsets),
             "spans": lists(structs(start=local_starts, stop=local_starts + sizes), span_offsets),
             "kept": binaries(kept, texts.offsets - offsets_of(sizes)[span_offsets]),
         }
     )
+    return cut.filter(~ordered["stand_in"].to_numpy())
 
 
 class _Guests:
@@ -231,10 +263,10 @@ class _Guests:
         return _findings(windows, repeated[strings], digests)
 
 
-def _lay_out(documents: pa.Table) -> tuple[pa.ChunkedArray, _Texts]:
-    """A shard's ids and texts in a fixed order, so that a position means the same in every step and retry."""
+def _lay_out(documents: pa.Table) -> tuple[pa.Table, _Texts]:
+    """A shard's rows and texts in a fixed order, so that a position means the same in every step and retry."""
     ordered = documents.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-    return ordered["doc_id"], _Texts(*flat_bytes(ordered["content"].combine_chunks()))
+    return ordered, _Texts(*flat_bytes(ordered["content"].combine_chunks()))
 
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
