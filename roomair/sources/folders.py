@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +15,13 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self._as_hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._hadoop_path = self._as_hadoop_path(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -33,7 +37,10 @@ class Location:
         """The names directly inside this folder, in order; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        # A table has a folder for every hour of its history, so the paths cross from the JVM as one text.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
