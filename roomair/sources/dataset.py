@@ -41,6 +41,7 @@ RAW = TableSpec(
     split_by="instant",
     order_by=("device_id", "instant"),
     sql_name="raw",
+    spread_by="workspace_id",
 )
 CLEAN = TableSpec(
     "clean_readings",
@@ -48,11 +49,18 @@ CLEAN = TableSpec(
     split_by="time_",
     order_by=("device_id", "time_"),
     sql_name="clean",
+    spread_by="device_id",
 )
 DEVICES = TableSpec("devices", schemas.DEVICES, split_by="device_id", sql_name="device")
 DEPLOYMENTS = TableSpec("deployments", schemas.DEPLOYMENTS, split_by="workspace_id", sql_name="deployment")
 RESEARCH_TABLES = {spec.name: spec for spec in (RAW, CLEAN, DEVICES, DEPLOYMENTS)}
-ARCHIVE = TableSpec("response_archive", schemas.HISTORY_RESPONSES, "batch_hour", ("workspace_id", "batch_hour"))
+ARCHIVE = TableSpec(
+    "response_archive",
+    schemas.HISTORY_RESPONSES,
+    split_by="batch_hour",
+    order_by=("workspace_id", "batch_hour"),
+    spread_by="workspace_id",
+)
 
 
 @dataclass(frozen=True)

@@ -38,10 +38,15 @@ _LAYOUT_FILE = "layout.json"
 
 @dataclass(frozen=True)
 class Layout:
-    """How finely tables are partitioned: hours per time partition, and buckets for other tables."""
+    """How finely tables are partitioned: hours per time partition, and buckets for other tables.
+
+    ``period_buckets`` divides each period of the samples, readings and archive by workspace or device.
+    A late response then rewrites its own buckets instead of everyone's hour, at the price of more files.
+    """
 
     period_hours: int = 1
     buckets: int = 16
+    period_buckets: int = 1
 
     @classmethod
     def load(cls, root: Location) -> "Layout | None":
@@ -61,6 +66,7 @@ class TableSpec:
     ``split_by`` decides a row's partition: a time or date by its period, anything else by its hash.
     ``order_by`` sorts the rows of each file. ``sql_name`` is its name in SQL, if it is offered there.
     A ledger or summary, for which the layout's period would be too fine, has its own ``period_hours``.
+    Where the layout divides periods, the hash of ``spread_by`` decides a row's bucket within its period.
     """
 
     name: str
@@ -69,6 +75,7 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     sql_name: str | None = None
     period_hours: int | None = None
+    spread_by: str | None = None
 
 
 def write_partitions(rows: DataFrame, order_by: Sequence[str], folder: Location, mode: str = "error") -> None:
@@ -85,7 +92,7 @@ def show_schema_if_empty(schema: StructType, folder: Location) -> None:
 
 
 class Table:
-    """The stored rows of one ``TableSpec``."""
+    """The stored rows of one ``TableSpec``. The buckets of a period are partitions with consecutive numbers."""
 
     def __init__(self, location: Location, spec: TableSpec, layout: Layout):
         self.spark = location.spark
@@ -93,18 +100,29 @@ class Table:
         self.spec = spec
         self.layout = layout
         self._stored = Partitions(location)
+        self._spread = layout.period_buckets if spec.spread_by else 1
 
     def partitions(self) -> set[int]:
         """The partitions that have a folder."""
         return set(self._stored.folders())
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` fall in: at most one per calendar period or bucket."""
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame, keys: Sequence[str] = ()) -> set[int]:
+        """The partitions that ``rows`` fall in, whose number the calendar and the layout bound.
 
-    def partitions_of_hours(self, hours: Iterable[int]) -> set[int]:
-        """The partitions of a table split by time that hold the numbered hours."""
-        return {self._partition_at(hour_start(hour)) for hour in hours}
+        A period counts with all its buckets, unless the rows are to be matched by ``keys`` that fix the bucket.
+        """
+        exact = self.spec.spread_by in keys
+        found = {row[0] for row in rows.select(self._partition() if exact else self._split()).distinct().collect()}
+        return found if exact else self._with_buckets(found)
+
+    def partitions_of_hours(self, hours: Iterable[int], touched: DataFrame | None = None) -> set[int]:
+        """The partitions of a table split by time that hold the numbered hours.
+
+        Of divided periods, only the buckets of the ``touched`` rows count, if those are given.
+        """
+        if touched is not None and self._spread > 1:
+            return self.partitions_of(touched, touched.columns)
+        return self._with_buckets(self._period_at(hour_start(hour)) for hour in hours)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table. Other partitions are not even listed."""
@@ -123,17 +141,18 @@ class Table:
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a table split by time that lie in ``[start, end)``. Either bound may be open."""
-        first, last = (self._partition_at(bound) if bound else None for bound in (start, end and end - _TICK))
+        first, last = (self._period_at(bound) if bound else None for bound in (start, end and end - _TICK))
 
         def overlaps(partition: int) -> bool:
-            return (first or partition) <= partition <= (last or partition)
+            period = partition // self._spread
+            return (first or period) <= period <= (last or period)
 
         return self._read(overlaps).where(in_range(self.spec.split_by, start, end))
 
     def read_undated_or_since(self, start: datetime) -> DataFrame:
         """The rows without a time, and those of every period from the one that holds ``start``."""
-        first = self._partition_at(start)
-        return self._read(lambda partition: partition == _NO_TIME or partition >= first)
+        first = self._period_at(start) * self._spread
+        return self._read(lambda partition: partition <= _NO_TIME or partition >= first)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, with ``rows`` or empty. A table that exists is left as it is."""
@@ -183,7 +202,7 @@ class Table:
         """
         scope = rows if scope is None else scope
         incoming = rows.select(self.spec.schema.names)
-        self._merge(scope, lambda stored: without_keys(stored, scope, keys).unionByName(incoming))
+        self._merge(scope, keys, lambda stored: without_keys(stored, scope, keys).unionByName(incoming))
 
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
         """Put the distinct rows ``new`` in place of the stored rows ``old``, rewriting only where they differ."""
@@ -194,11 +213,11 @@ class Table:
     def keep_newest(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Hold, per key, the stored or given row with the greatest ``version``."""
         incoming = rows.select(self.spec.schema.names)
-        self._merge(rows, lambda stored: newest(stored.unionByName(incoming), keys, version))
+        self._merge(rows, keys, lambda stored: newest(stored.unionByName(incoming), keys, version))
 
-    def _merge(self, scope: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def _merge(self, scope: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         if self.location.exists():
-            self.replace(self.partitions_of(scope), change)
+            self.replace(self.partitions_of(scope, keys), change)
         else:
             self.create(change(self._empty()))
 
@@ -206,14 +225,25 @@ class Table:
         return (self.spec.period_hours or self.layout.period_hours) * HOUR
 
     def _partition(self) -> Column:
+        if self._spread == 1:
+            return self._split()
+        return self._split() * self._spread + self._bucket(self.spec.spread_by, self._spread)
+
+    def _with_buckets(self, splits: Iterable[int]) -> set[int]:
+        return {split * self._spread + bucket for split in splits for bucket in range(self._spread)}
+
+    def _bucket(self, name: str, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast(self.spec.schema[name].dataType)), F.lit(buckets))
+
+    def _split(self) -> Column:
         column = F.col(self.spec.split_by)
         kind = self.spec.schema[self.spec.split_by].dataType
         if not isinstance(kind, TimestampType | DateType):
-            return F.pmod(F.xxhash64(column.cast(kind)), F.lit(self.layout.buckets))
+            return self._bucket(self.spec.split_by, self.layout.buckets)
         time = local_midnight(column, "UTC") if isinstance(kind, DateType) else column
         return F.coalesce(hour_label(slot_start(time, self._period_seconds())), F.lit(_NO_TIME))
 
-    def _partition_at(self, moment: datetime) -> int:
+    def _period_at(self, moment: datetime) -> int:
         second, period = as_aware(moment).timestamp(), self._period_seconds()
         return int(f"{datetime.fromtimestamp(second - second % period, UTC):%Y%m%d%H}")
 

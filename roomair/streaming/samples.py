@@ -23,7 +23,7 @@ from roomair.sources.store import Store, open_store
 from roomair.sources.table import TableSpec
 from roomair.streaming.feeds import Feed, replay
 
-INCOMPLETE_MINUTES = TableSpec("incomplete_minutes", CLEAN_READINGS, split_by="time_")
+INCOMPLETE_MINUTES = TableSpec("incomplete_minutes", CLEAN_READINGS, CLEAN.split_by, spread_by=CLEAN.spread_by)
 DISTINCT_SAMPLES = TableSpec("distinct_samples", CLEAN_READINGS, split_by="time_", order_by=READING_KEY)
 DEVICE_STATUS = TableSpec(
     "device_status",
@@ -55,7 +55,7 @@ def follow_clean_minutes(store: Store, feed: Feed) -> StreamingQuery:
 
     def merge(samples: DataFrame, _: int) -> None:
         with cached(merge_minutes(samples)) as arrived:
-            partitions = store.clean.partitions_of(arrived)
+            partitions = store.clean.partitions_of(arrived, READING_KEY)
             stored = store.clean.read(partitions).union(waiting.read(partitions))
             earlier = stored.join(arrived, list(READING_KEY), "left_semi")
             # Taking a maximum again changes nothing, and a minute stops waiting only once it is stored.
