@@ -41,7 +41,7 @@ from roomair.llm.arrays import (
 )
 from roomair.llm.corpus import document_key
 from roomair.llm.suffix_arrays import Suffixes, WindowIndex
-from roomair.llm.workers import ship_library
+from roomair.llm.workers import retain_freed_memory, ship_library
 from roomair.operators.keyed import join_on
 from roomair.session import frozen, materialize
 
@@ -168,6 +168,7 @@ class _Texts:
 
 def _list_stretches(key: tuple, documents: pa.Table, width: int) -> pa.Table:
     """Step 1: the stretches of a shard, by position only."""
+    retain_freed_memory()
     _, texts = _lay_out(documents)
     anchors = _anchors(texts.data, width)
     fits = texts.fits(width)[: len(anchors)]
@@ -189,6 +190,7 @@ def _send_stretches(documents: pa.Table, routes: pa.Table, width: int) -> pa.Tab
 
 def _merge_visitors(key: tuple, documents: pa.Table, visitors: pa.Table, width: int) -> pa.Table:
     """Step 3: the repeats within a shard, among its visitors, and between the two."""
+    retain_freed_memory()
     _, own_texts = _lay_out(documents)
     own = WindowIndex.build(own_texts.data, own_texts.fits(width), width)
     guests = _Guests(visitors, width)

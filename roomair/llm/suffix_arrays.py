@@ -44,19 +44,21 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     size = len(data)
     bits = size.bit_length()
-    order, group = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
-    slots = suffixes = np.arange(size)
+    group, slots = np.zeros(size + 1, np.int32), np.arange(1, size + 1, dtype=np.int32)
+    positions = suffixes = np.arange(size)
     keys, depth = _leading_symbols(data, 63 - bits)
     while len(slots):
         keys, suffixes = _sort_together(keys, suffixes, bits)
         heads = run_heads(keys)
-        groups = np.maximum.accumulate((slots + 1) * heads)
-        order[slots], group[suffixes] = suffixes, groups
+        group[suffixes] = groups = np.maximum.accumulate(slots * heads)
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = groups[tied] << bits | group[suffixes + depth]
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        keys = np.left_shift(groups.take(tied), bits, dtype=np.int64)
+        keys |= group[depth:].take(suffixes)
         depth *= 2
-    return order
+    order = np.empty(size + 1, np.int64)
+    order[group[:size]] = positions
+    return order[1:]
 
 
 def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
@@ -96,14 +98,14 @@ def common_prefixes(suffixes: Suffixes, order: np.ndarray) -> np.ndarray:
     for step in range(min(_LANE_LENGTH, size)):
         starts, others = np.arange(step, size, _LANE_LENGTH), neighbour[step::_LANE_LENGTH].astype(np.int64)
         known = np.maximum(lengths[: len(starts)] - 1, 0)
-        difference = suffixes.words[starts + known] ^ suffixes.words[others + known]
+        difference = suffixes.words.take(starts + known) ^ suffixes.words.take(others + known)
         lengths = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
         # Only where a new repeat begins does the match grow by more than one word.
         growing = np.flatnonzero((difference == 0) & (lengths < suffixes.width))
         lengths[growing] = suffixes.shared_bytes(starts[growing], suffixes, others[growing])
         lengths = np.minimum(lengths, np.minimum(size - np.maximum(starts, others), suffixes.width))
         shared[step::_LANE_LENGTH] = lengths
-    return shared[order]
+    return shared.take(order)
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ class WindowIndex:
         """Index ``data``. ``copies`` says how often the window at each position counts; 0 leaves it out."""
         order, suffixes = suffix_array(data), Suffixes(data, width)
         runs = np.cumsum(common_prefixes(suffixes, order) < width, dtype=np.int32)
-        copies = copies[order]
+        copies = copies.take(order)
         counted = copies > 0
         starts, heads = order[counted], run_heads(runs[counted])
         strings = np.cumsum(heads) - 1

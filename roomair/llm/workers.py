@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from roomair.sources.folders import Location
 _ARCHIVE = "roomair.zip"
 # Small enough for the arrays made from one piece to stay in the processor's cache.
 PIECE_BYTES = 1 << 18
+_RETAINED_BYTES = 60 << 20
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,6 +38,16 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.uri())
 
 
+@cache
+def retain_freed_memory() -> None:
+    """Let this worker reuse the memory of freed arrays, instead of faulting in new pages for every piece.
+
+    The GNU allocator returns free memory to the system once there is twice as much as the largest block
+    that was ever freed. Freeing one block that is never touched raises that limit at no cost.
+    """
+    np.empty(_RETAINED_BYTES // 2, np.uint8)
+
+
 def whole_text(name: str = "text") -> Column:
     """The column as valid text: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
