@@ -7,7 +7,8 @@ match are brought together:
 1. A window's *anchor* is the least hash of the shorter strings inside it, so equal windows have equal
    anchors. Consecutive windows with one anchor form a *stretch*.
 2. Of the shards that hold an anchor, one is its *host*, and the others send their stretches there.
-3. A host builds a second suffix array over its visitors, and merges it with its own by binary search.
+3. A host looks its visitors up in its suffix array by binary search. Over those that it does not hold
+   whole it builds a second suffix array, and merges that with its own in the same way.
 4. The repeated windows go back to their shards, which cut them from the documents.
 
 An anchor with too many stretches for one host is divided among several. Each then reports one 128-bit
@@ -25,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -120,8 +122,10 @@ def _cut_whole(copies: DataFrame, width: int) -> DataFrame:
 
 def _routes(stretches: DataFrame, n_shards: int, stretches_per_host: int) -> DataFrame:
     """The stretches that have to travel, each with its ``host`` and whether its anchor is ``divided``."""
+    # Both sides of the join read all columns of this one shuffle, so the stretches are listed only once.
+    stretches = stretches.repartition("shard")
     # The holder with the least ticket is the host. A ticket is a hash above the shard's own number.
-    ticket = F.shiftleft(F.hash("anchor", "shard").cast("long"), 32) + F.col("shard")
+    ticket = F.shiftleft(F.hash(*stretches.columns).cast("long"), 32) + F.col("shard")
     shared = (
         stretches.groupBy("anchor")
         .agg(F.count("*").alias("size"), F.min(ticket).alias("least"), F.max(ticket).alias("greatest"))
@@ -157,8 +161,10 @@ class _Texts:
 
     def fits(self, width: int) -> np.ndarray:
         """Whether the window at each position ends within its own text."""
-        ends = np.repeat(self.offsets[1:], np.diff(self.offsets))
-        return np.arange(width, len(self.data) + width) <= ends
+        tails = np.minimum(np.diff(self.offsets), width - 1)
+        fitting = np.ones(len(self.data), bool)
+        fitting[expand_ranges(self.offsets[1:] - tails, tails)] = False
+        return fitting
 
     def owners(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text that each position lies in, and the position within it."""
@@ -193,16 +199,35 @@ def _merge_visitors(key: tuple, documents: pa.Table, visitors: pa.Table, width:
     retain_freed_memory()
     _, own_texts = _lay_out(documents)
     own = WindowIndex.build(own_texts.data, own_texts.fits(width), width)
-    guests = _Guests(visitors, width)
+    places = _find_whole(visitors, own, own_texts)
+    guests, copies = _Guests(visitors.filter(places < 0), width), visitors.filter(places >= 0)
 
     # All stretches of a divided anchor travel, the host's too, and must not be taken for repeats of themselves.
     twins = np.where(guests.divided, -1, own.find(guests.index))
     own_repeated = own.counts > 1
     own_repeated[twins[twins >= 0]] = True
-    guest_repeated = (guests.index.counts > 1) | (twins >= 0)
-
-    at_home = _window_runs(key[0].as_py(), *_true_runs(own.positions_of(own_repeated)))
-    return pa.concat_tables([_findings(at_home), *guests.findings(guest_repeated)])
+    guest_repeated = guests.repeated | (twins >= 0)
+
+    copied = pc.binary_length(copies["content"]).to_numpy() - width + 1
+    positions = own.positions_of(own_repeated)
+    positions[expand_ranges(places[places >= 0], copied)] = True
+    at_home = _window_runs(key[0].as_py(), *_true_runs(positions))
+    abroad = _window_runs(copies["shard"].to_numpy(), copies["start"].to_numpy(), copied)
+    return pa.concat_tables([_findings(at_home), _findings(abroad), *guests.findings(guest_repeated)])
+
+
+def _find_whole(visitors: pa.Table, own: WindowIndex, texts: _Texts) -> np.ndarray:
+    """Where the host has each visitor's first window, if all the rest follows there, and otherwise -1."""
+    contents = visitors["content"].combine_chunks()
+    data, offsets = flat_bytes(contents)
+    strings = own.search(Suffixes(data, own.suffixes.width), offsets[:-1])
+    begun = np.flatnonzero((strings >= 0) & ~visitors["divided"].to_numpy())
+    starts = own.examples[strings[begun]]
+    ends = texts.offsets[texts.owners(starts)[0] + 1]
+    follows = map(texts.data.tobytes().startswith, contents.take(begun).to_pylist(), starts.tolist(), ends.tolist())
+    places = np.full(len(contents), -1)
+    places[begun] = np.where(list(follows), starts, -1)
+    return places
 
 
 def _cut_repeats(documents: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
@@ -237,12 +262,12 @@ class _Guests:
         self.contents = contents.indices.to_numpy()
         self.shards, self.starts = visitors["shard"].to_numpy(), visitors["start"].to_numpy()
         self.texts = _Texts(*flat_bytes(contents.dictionary))
-        copies = np.repeat(np.bincount(self.contents).astype(np.int32), np.diff(self.texts.offsets))
-        self.index = WindowIndex.build(self.texts.data, copies * self.texts.fits(width), width)
+        self.index = WindowIndex.build(self.texts.data, self.texts.fits(width), width)
         # For each distinct string: one visitor that holds it, where in that visitor, and whether its anchor is divided.
         example_contents, self.example_starts = self.texts.owners(self.index.examples)
         self.example_rows = np.unique(self.contents, return_index=True)[1][example_contents]
         self.divided = visitors["divided"].to_numpy()[self.example_rows]
+        self.repeated = (self.index.counts > 1) | (np.bincount(self.contents) > 1)[example_contents]
 
     def findings(self, repeated: np.ndarray) -> Iterator[pa.Table]:
         """What goes back to the visitors' shards, given which distinct strings are repeated."""

@@ -1,14 +1,18 @@
 """Suffix arrays of one shard: building them, their common prefixes, and searching one with another."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from roomair.llm.arrays import run_heads
+from roomair.llm.arrays import expand_ranges, run_heads, run_starts
 
 _WORD = 8
+# Every byte, and the end of the data.
+_SYMBOLS = 257
 # Odd, because lanes a power of two apart would compete for the same lines of the cache.
 _LANE_LENGTH = 15
+_LEAST_LANES = 128
 _PAIRS_AT_ONCE = 2048
 
 
@@ -62,16 +66,24 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
 
 def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
-    """A sort key of as many leading bytes of each suffix as fit, and their number. The end of the data sorts first."""
-    symbol_of = np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
-    symbol_bits = max(int(symbol_of[-1]).bit_length(), 1)
-    depth = key_bits // symbol_bits
-    symbols = np.concatenate([symbol_of.take(data), np.zeros(depth, np.uint16)])
-    keys = np.zeros(len(data), np.int64)
-    for offset in range(depth):
-        keys <<= symbol_bits
-        keys |= symbols[offset : offset + len(data)]
-    return keys, depth
+    """A sort key of as many leading bytes of each suffix as fit, and their number. The end of the data sorts first.
+
+    Its digits are the ranks of pairs of bytes. Text uses so few of all pairs that more bytes fit that way.
+    """
+    symbols = np.zeros(len(data) + 2 * key_bits + 1, np.int64)
+    np.add(data, 1, out=symbols[: len(data)], dtype=np.int64)
+    pairs = symbols[:-1] * _SYMBOLS
+    pairs += symbols[1:]
+    used = np.zeros(_SYMBOLS**2, bool)
+    used[pairs] = True
+    base, rank_of = int(np.count_nonzero(used)), np.empty(len(used), np.int64)
+    rank_of[used] = np.arange(base)
+    digits, n_digits = rank_of.take(pairs), max(n for n in range(1, key_bits) if base**n <= 1 << key_bits)
+    keys = digits[: len(data)].copy()
+    for offset in range(2, 2 * n_digits, 2):
+        keys *= base
+        keys += digits[offset : offset + len(data)]
+    return keys, 2 * n_digits
 
 
 def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,27 +97,32 @@ def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tup
     return pairs >> value_bits, pairs & ((1 << value_bits) - 1)
 
 
-def common_prefixes(suffixes: Suffixes, order: np.ndarray) -> np.ndarray:
-    """How many bytes, up to their width, each of the suffixes in ``order`` shares with the one before it.
+def common_prefixes(suffixes: Suffixes, order: np.ndarray, slots: np.ndarray | None = None) -> np.ndarray:
+    """How many bytes, up to their width, the suffixes in ``order`` share with the one before: all, or some ``slots``.
 
-    As in Kasai et al. (2001), suffixes are visited in text order, in which each shares at most one byte
-    fewer than the last, so comparing resumes there. The text is cut into lanes that step side by side.
+    As in Kasai et al. (2001), suffixes are visited in text order, in which a match shrinks by at most one
+    byte per step, so comparing resumes there. The text is cut into lanes that step side by side.
     """
     size = len(order)
-    neighbour, shared = np.empty(size, np.int32), np.empty(size, np.int32)
-    neighbour[order] = np.append(size, order[:-1])
-    lengths = np.zeros(-(-size // _LANE_LENGTH), np.int64)
-    for step in range(min(_LANE_LENGTH, size)):
-        starts, others = np.arange(step, size, _LANE_LENGTH), neighbour[step::_LANE_LENGTH].astype(np.int64)
-        known = np.maximum(lengths[: len(starts)] - 1, 0)
-        difference = suffixes.words.take(starts + known) ^ suffixes.words.take(others + known)
+    slots = np.arange(size) if slots is None else slots
+    shared = np.empty(len(slots), np.int32)
+    if not len(slots):
+        return shared
+    positions, visits = _sort_together(order[slots], np.arange(len(slots)), size.bit_length())
+    neighbours, gaps = np.append(size, order)[slots[visits]], np.diff(positions, prepend=0)
+    lane_length = min(_LANE_LENGTH, len(slots) // _LEAST_LANES + 2)
+    lengths = np.zeros(len(slots[::lane_length]), np.int64)
+    for step in (slice(first, None, lane_length) for first in range(lane_length)):
+        starts, others = positions[step], neighbours[step]
+        known = np.maximum(lengths[: len(starts)] - gaps[step], 0)
+        difference = suffixes.words[starts + known] ^ suffixes.words[others + known]
         lengths = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
         # Only where a new repeat begins does the match grow by more than one word.
         growing = np.flatnonzero((difference == 0) & (lengths < suffixes.width))
         lengths[growing] = suffixes.shared_bytes(starts[growing], suffixes, others[growing])
         lengths = np.minimum(lengths, np.minimum(size - np.maximum(starts, others), suffixes.width))
-        shared[step::_LANE_LENGTH] = lengths
-    return shared.take(order)
+        shared[visits[step]] = lengths
+    return shared
 
 
 @dataclass(frozen=True)
@@ -114,38 +131,45 @@ class WindowIndex:
 
     suffixes: Suffixes
     starts: np.ndarray
-    # For each start, the number of its distinct string; and for each distinct string, one start and its count.
-    strings: np.ndarray
+    # For each distinct string: where its run of starts begins, the first of them, and how many there are.
+    firsts: np.ndarray
     examples: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, copies: np.ndarray, width: int) -> "WindowIndex":
-        """Index ``data``. ``copies`` says how often the window at each position counts; 0 leaves it out."""
+    def build(cls, data: np.ndarray, fits: np.ndarray, width: int) -> "WindowIndex":
+        """Index ``data``. ``fits`` says whether the window at each position counts."""
         order, suffixes = suffix_array(data), Suffixes(data, width)
-        runs = np.cumsum(common_prefixes(suffixes, order) < width, dtype=np.int32)
-        copies = copies.take(order)
-        counted = copies > 0
-        starts, heads = order[counted], run_heads(runs[counted])
-        strings = np.cumsum(heads) - 1
-        counts = np.bincount(strings, copies[counted])
-        return cls(suffixes, starts, strings, starts[heads], counts)
+        # Neighbours whose windows end in different words need no closer look.
+        differs = run_heads(suffixes.words[width - _WORD :].take(order))
+        alike = np.flatnonzero(~differs)
+        differs[alike] = common_prefixes(suffixes, order, alike) < width
+        counted = fits[order]
+        starts, firsts = order[counted], run_starts(np.cumsum(differs, dtype=np.int32)[counted])
+        return cls(suffixes, starts, firsts, starts[firsts], np.diff(firsts, append=len(starts)))
 
     def positions_of(self, chosen: np.ndarray) -> np.ndarray:
         """Whether one of the chosen distinct strings starts at each position."""
         flags = np.zeros(len(self.suffixes.words), bool)
-        flags[self.starts[chosen[self.strings]]] = True
+        flags[self.starts[expand_ranges(self.firsts[chosen], self.counts[chosen])]] = True
         return flags
 
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        return self.suffixes.words.take(self.examples).byteswap()
+
     def find(self, other: "WindowIndex") -> np.ndarray:
-        """For each distinct string of ``other``, its number here or -1. All binary searches advance together."""
-        own, foreign = self.suffixes, other.suffixes
-        own_heads, heads = own.words[self.examples].byteswap(), foreign.words[other.examples].byteswap()
+        """For each distinct string of ``other``, its number here or -1."""
+        return self.search(other.suffixes, other.examples)
+
+    def search(self, foreign: Suffixes, starts: np.ndarray) -> np.ndarray:
+        """The number here, or -1, of the foreign string at each start. All binary searches advance together."""
+        own, own_heads, heads = self.suffixes, self._heads, foreign.words[starts].byteswap()
         low, high = np.searchsorted(own_heads, heads, "left"), np.searchsorted(own_heads, heads, "right")
         found, sought = np.full(len(heads), -1), np.flatnonzero(low < high)
         while len(sought):
             middle = (low[sought] + high[sought]) // 2
-            here, there = self.examples[middle], other.examples[sought]
+            here, there = self.examples[middle], starts[sought]
             shared = own.shared_bytes(here, foreign, there)
             equal, later = shared == own.width, own.words[here + shared] & 0xFF < foreign.words[there + shared] & 0xFF
             found[sought[equal]] = middle[equal]
