@@ -174,7 +174,6 @@ class _Texts:
 
 def _list_stretches(key: tuple, documents: pa.Table, width: int) -> pa.Table:
     """Step 1: the stretches of a shard, by position only."""
-    retain_freed_memory()
     _, texts = _lay_out(documents)
     anchors = _anchors(texts.data, width)
     fits = texts.fits(width)[: len(anchors)]
@@ -189,14 +188,13 @@ def _list_stretches(key: tuple, documents: pa.Table, width: int) -> pa.Table:
 def _send_stretches(documents: pa.Table, routes: pa.Table, width: int) -> pa.Table:
     """Step 2: the bytes of the stretches that have to travel."""
     _, texts = _lay_out(documents)
-    sizes = routes["windows"].to_numpy() + width - 1
-    content = binaries(texts.data[expand_ranges(routes["start"].to_numpy(), sizes)], offsets_of(sizes))
+    data, spans = texts.data.tobytes(), (routes[name].to_numpy().tolist() for name in ("start", "windows"))
+    content = pa.array([data[start : start + n + width - 1] for start, n in zip(*spans, strict=True)], pa.binary())
     return routes.select(["host", "shard", "start", "divided"]).append_column("content", content)
 
 
 def _merge_visitors(key: tuple, documents: pa.Table, visitors: pa.Table, width: int) -> pa.Table:
     """Step 3: the repeats within a shard, among its visitors, and between the two."""
-    retain_freed_memory()
     _, own_texts = _lay_out(documents)
     own = WindowIndex.build(own_texts.data, own_texts.fits(width), width)
     places = _find_whole(visitors, own, own_texts)
@@ -292,6 +290,7 @@ class _Guests:
 
 def _lay_out(documents: pa.Table) -> tuple[pa.Table, _Texts]:
     """A shard's rows and texts in a fixed order, so that a position means the same in every step and retry."""
+    retain_freed_memory()
     ordered = documents.sort_by([("doc_id", "ascending"), ("content", "ascending")])
     return ordered, _Texts(*flat_bytes(ordered["content"].combine_chunks()))
 

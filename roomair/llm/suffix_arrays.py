@@ -20,13 +20,14 @@ class Suffixes:
     """The first ``width`` bytes of every suffix of some data, padded with zeros, in two shapes for comparing.
 
     ``words`` has the first eight as a little-endian number, and ``windows`` has them all as a row.
+    Both are views of the same bytes, which therefore stay in the processor's cache.
     """
 
     def __init__(self, data: np.ndarray, width: int = _WORD):
         padded = np.concatenate([data, np.zeros(width + _WORD, np.uint8)])
         self.width = width
-        self.words = np.ndarray(len(data) + width + 1, "<u8", padded, strides=(1,)).copy()
-        self.windows = np.lib.stride_tricks.sliding_window_view(padded, width)
+        self.words = np.ndarray(len(data) + width + 1, "<u8", padded, strides=(1,))
+        self.windows = np.ndarray((len(data) + 1, width), np.uint8, padded, strides=(1, 1))
 
     def shared_bytes(self, starts: np.ndarray, other: "Suffixes", other_starts: np.ndarray) -> np.ndarray:
         """How many leading bytes, up to ``width``, each pair of suffixes has in common."""
@@ -70,16 +71,15 @@ def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
 
     Its digits are the ranks of pairs of bytes. Text uses so few of all pairs that more bytes fit that way.
     """
-    symbols = np.zeros(len(data) + 2 * key_bits + 1, np.int64)
-    np.add(data, 1, out=symbols[: len(data)], dtype=np.int64)
-    pairs = symbols[:-1] * _SYMBOLS
-    pairs += symbols[1:]
+    symbols = np.zeros(len(data) + 2 * key_bits + 1, np.int32)
+    np.add(data, 1, out=symbols[: len(data)], dtype=np.int32)
+    pairs = (symbols[:-1] * _SYMBOLS + symbols[1:]).astype(np.intp)
     used = np.zeros(_SYMBOLS**2, bool)
     used[pairs] = True
-    base, rank_of = int(np.count_nonzero(used)), np.empty(len(used), np.int64)
+    base, rank_of = int(np.count_nonzero(used)), np.empty(len(used), np.int32)
     rank_of[used] = np.arange(base)
     digits, n_digits = rank_of.take(pairs), max(n for n in range(1, key_bits) if base**n <= 1 << key_bits)
-    keys = digits[: len(data)].copy()
+    keys = digits[: len(data)].astype(np.int64)
     for offset in range(2, 2 * n_digits, 2):
         keys *= base
         keys += digits[offset : offset + len(data)]
@@ -87,14 +87,16 @@ def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
 
 
 def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both arrays in key order. Where a pair fits one number, sorting those is much faster than an indirect sort."""
+    """Both arrays in key order, at the expense of ``keys``. Pairs that fit one number sort much faster as such."""
     if int(keys.max()).bit_length() + value_bits > 63:
         order = np.argsort(keys)
         return keys[order], values[order]
-    pairs = keys << value_bits
-    pairs |= values
-    pairs.sort()
-    return pairs >> value_bits, pairs & ((1 << value_bits) - 1)
+    keys <<= value_bits
+    keys |= values
+    keys.sort()
+    values = keys & ((1 << value_bits) - 1)
+    keys >>= value_bits
+    return keys, values
 
 
 def common_prefixes(suffixes: Suffixes, order: np.ndarray, slots: np.ndarray | None = None) -> np.ndarray:
@@ -141,7 +143,7 @@ class WindowIndex:
         """Index ``data``. ``fits`` says whether the window at each position counts."""
         order, suffixes = suffix_array(data), Suffixes(data, width)
         # Neighbours whose windows end in different words need no closer look.
-        differs = run_heads(suffixes.words[width - _WORD :].take(order))
+        differs = run_heads(suffixes.words[width - _WORD :][order])
         alike = np.flatnonzero(~differs)
         differs[alike] = common_prefixes(suffixes, order, alike) < width
         counted = fits[order]
@@ -156,7 +158,7 @@ class WindowIndex:
 
     @cached_property
     def _heads(self) -> np.ndarray:
-        return self.suffixes.words.take(self.examples).byteswap()
+        return self.suffixes.words[self.examples].byteswap(inplace=True)
 
     def find(self, other: "WindowIndex") -> np.ndarray:
         """For each distinct string of ``other``, its number here or -1."""
