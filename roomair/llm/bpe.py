@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding, with merges ordered by a hierarchical bitmap of ranks.
 
 Both directions work row by row, without a shuffle. The vocabulary, whose size does not depend on the
-corpus, is broadcast. A task merges each distinct pre-token of a piece of texts once.
+corpus, is broadcast. A worker merges each distinct pre-token once, as far as its bounded memory reaches.
 """
 
 import base64
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, packed_lists, run_starts
-from roomair.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
+from roomair.llm.pre_tokens import SPLIT_PATTERN, WordMemory, split_pre_tokens
 from roomair.llm.workers import pieces, ship_library, whole_text
 
 # Large pieces have fewer distinct pre-tokens for their size, and fuller buckets.
@@ -100,6 +101,18 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. A pre-token that is itself a token needs no merges."""
+        # Where words end is known only for the usual pattern. Any other has to see whole texts.
+        return self._memory.encode(texts) if self.pattern.pattern == SPLIT_PATTERN else self._merge_texts(texts)
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        sizes = pc.binary_length(self.tokens).fill_null(0).to_numpy()
+        return WordMemory(self._merge_parts, sizes)
+
+    def _merge_parts(self, parts: pa.Array) -> np.ndarray:
+        return self._merge_texts(parts).flatten().to_numpy()
+
+    def _merge_texts(self, texts: pa.Array) -> pa.Array:
         split = split_pre_tokens(texts, self.pattern)
         pre_tokens = split.flatten().cast(pa.binary()).dictionary_encode()
         ids = _Symbols(self, pre_tokens.dictionary).merged()

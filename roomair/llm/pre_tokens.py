@@ -1,10 +1,13 @@
 """How the public byte-level BPE vocabularies cut text into pre-tokens, across which no merge reaches."""
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from roomair.llm.arrays import lists, offsets_of
+from roomair.llm.arrays import binaries, flat_bytes, joined_lists, lists, offsets_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The letters and digits that the regex module knows but tiktoken's older Unicode tables leave unassigned.
@@ -14,6 +17,7 @@ _NEWER_CODE_POINTS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7
     191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2
     1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
 _NEWER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in _NEWER_CODE_POINTS) + "]"
+_REMEMBERED_WORD_BYTES = 16 << 20
 
 
 def split_pre_tokens(texts: pa.Array, pattern: regex.Pattern) -> pa.Array:
@@ -25,5 +29,61 @@ def split_pre_tokens(texts: pa.Array, pattern: regex.Pattern) -> pa.Array:
         return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
 
     masked_texts = pc.replace_substring_regex(texts, _NEWER, "\ufffd")
-    parts = [pa.array(part, pa.string()) for part in map(split, texts.to_pylist(), masked_texts.to_pylist())]
-    return lists(pa.concat_arrays(parts), offsets_of([len(part) for part in parts]))
+    return pa.array(map(split, texts.to_pylist(), masked_texts.to_pylist()), pa.list_(pa.string()))
+
+
+class WordMemory:
+    """Encodes texts word by word, which is exact for any byte-level BPE that splits by ``SPLIT_PATTERN``.
+
+    ``encode_parts`` gives the ids of some strings end to end, and is asked only about words that are new.
+    ``token_sizes`` has the number of bytes that each id stands for. The memory of answers is bounded.
+    """
+
+    def __init__(self, encode_parts: Callable[[pa.Array], np.ndarray], token_sizes: np.ndarray):
+        self._encode_parts, self._token_sizes = encode_parts, token_sizes
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text."""
+        data, offsets = flat_bytes(texts)
+        borders = _word_edges(data, offsets)
+        borders[offsets] = True
+        borders = np.flatnonzero(borders)
+        words = binaries(data, borders).dictionary_encode()
+        return joined_lists(self._encode_words(words.dictionary).take(words.indices), np.searchsorted(borders, offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # The memory soon outgrows the words of one call, so it is those that are made into a hash table.
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        slots, remembered = np.full(len(words), -1), np.flatnonzero(wanted_as >= 0)
+        slots[wanted_as[remembered]] = remembered
+        new = words.filter(slots < 0)
+        if not len(new):
+            return self._word_ids.take(slots)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_new_words(new)])
+        if self._words.nbytes < _REMEMBERED_WORD_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(slots)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        # Words are passed run together wherever the pattern will part them again, which spares much overhead.
+        data, offsets = flat_bytes(words)
+        ids = self._encode_parts(binaries(data, offsets[~_word_edges(data, offsets)[offsets]]).cast(pa.string()))
+        return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
+
+
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a byte-level BPE is sure to start a pre-token at each byte, and to read each side as if alone.
+
+    That holds where ASCII letters give way to other ASCII, and at a space before anything but white space.
+    ``offsets`` part the data into texts, and a space is not before anything in the next text.
+    """
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # Every white space outside ASCII starts with the byte C2, E1, E2 or E3.
+    visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    visible[offsets[offsets < len(data)]] = False
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    edges[1:-2] |= (data[1:-1] == 0x20) & visible[2:]
+    return edges

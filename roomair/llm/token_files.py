@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roomair.llm.arrays import binaries, flat_bytes, flat_lists, joined_lists, lists, offsets_of, packed_lists
+from roomair.llm.arrays import flat_lists, lists, offsets_of, packed_lists
 from roomair.llm.elias_fano import EliasFano
+from roomair.llm.pre_tokens import WordMemory
 from roomair.llm.workers import pieces, ship_library, whole_text
 from roomair.session import frozen
 from roomair.sources.folders import Location
@@ -42,7 +43,6 @@ _MAGIC = b"TOKENS01"
 # The magic, bytes per id, number of ids, first doc_id, and the sizes of the two sequences.
 _HEADER = struct.Struct("<8sQQqQQ")
 _FILES = "partition int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_REMEMBERED_WORD_BYTES = 16 << 20
 _BYTES_PER_CALL = 1 << 15
 _DOCUMENTS_PER_READ = 1024
 
@@ -56,7 +56,6 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -89,6 +88,10 @@ class TextEncoder:
             and np.count_nonzero(self._token_sizes == 1) >= 256
         )
 
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(self._encode_parts, self._token_sizes)
+
     @property
     def largest_id(self) -> int:
         """The greatest id in the vocabulary."""
@@ -96,54 +99,20 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        if not self._works_by_word:
-            parts = (self._ask(texts[piece].to_pylist()) for piece in pieces(texts))
-            return pa.concat_arrays([pa.array(part, pa.list_(pa.int32())) for part in parts])
-        data, offsets = flat_bytes(texts)
-        borders = _word_edges(data, offsets)
-        borders[offsets] = True
-        borders = np.flatnonzero(borders)
-        words = binaries(data, borders).dictionary_encode()
-        return joined_lists(self._encode_words(words.dictionary).take(words.indices), np.searchsorted(borders, offsets))
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        parts = (self._encode_new_words(new[piece]) for piece in pieces(new, _BYTES_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *parts])
-        if self._words.nbytes < _REMEMBERED_WORD_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(slots)
-
-    def _encode_new_words(self, words: pa.Array) -> pa.Array:
-        # Words are passed run together wherever the tokenizer will part them again, which spares it much overhead.
-        data, offsets = flat_bytes(words)
-        runs = binaries(data, offsets[~_word_edges(data, offsets)[offsets]])
-        ids = np.array(self._ask([runs.cast(pa.string()).to_pylist()], is_pretokenized=True)[0], np.int32)
-        return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
+        if self._works_by_word:
+            return self._memory.encode(texts)
+        parts = (self._ask(texts[piece].to_pylist()) for piece in pieces(texts))
+        return pa.concat_arrays([pa.array(part, pa.list_(pa.int32())) for part in parts])
+
+    def _encode_parts(self, parts: pa.Array) -> np.ndarray:
+        calls = ([parts[piece].to_pylist()] for piece in pieces(parts, _BYTES_PER_CALL))
+        return np.concatenate([np.array(self._ask(call, is_pretokenized=True)[0], np.int32) for call in calls])
 
     def _ask(self, inputs: list, is_pretokenized: bool = False) -> list[list[int]]:
         answers = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
         return [answer.ids for answer in answers]
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether a byte-level BPE is sure to start a pre-token at each byte, and to read each side as if alone.
-
-    That holds where ASCII letters give way to other ASCII, and at a space before anything but white space.
-    ``offsets`` part the data into texts, and a space is not before anything in the next text.
-    """
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    # Every white space outside ASCII starts with the byte C2, E1, E2 or E3.
-    visible = (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
-    visible[offsets[offsets < len(data)]] = False
-    edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    edges[1:-2] |= (data[1:-1] == 0x20) & visible[2:]
-    return edges
-
-
 class TokenFile:
     """One open token file. Only the two short sequences are held; ids are read when they are asked for."""
 
