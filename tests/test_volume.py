@@ -1,11 +1,16 @@
 """Large inputs are shuffled seldom, and into tasks whose number follows their volume. All rows are made up."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomair import schemas
+from roomair.loads.samples import REJECTED_SAMPLES, load_samples
+from roomair.operators import tasks
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest
-from tests.builders import at, frame, history, point, response, values
+from tests.builders import at, frame, history, point, response, sample, uuid, values
 
 
 def test_many_small_files_share_a_task_whatever_the_callers_settings(spark, store, tmp_path, monkeypatch):
@@ -27,3 +32,55 @@ def test_many_small_files_share_a_task_whatever_the_callers_settings(spark, stor
         spark.conf.set(setting, before)
     assert values(account, "rows_kept") == [0] * (len(responses) - 1) + [1]
     assert max(task_counts) <= 2 * cores
+
+
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(tasks, "CROWD_ROWS", 20)
+
+
+@pytest.fixture
+def plan_of(capsys, nothing_is_small):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plans of all Parquet that is written during the test."""
+
+    def noting_plan(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    return plans
+
+
+def shuffles(column, *plans):
+    """For each shuffle that carries the column, whether the job chose its number of tasks."""
+    found = re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: (.*)", "".join(plans))
+    return ["REPARTITION_BY_NUM" in arguments for arguments in found]
+
+
+def test_samples_are_shuffled_once_to_be_judged_and_once_for_either_table(spark, store, written_plans):
+    load_samples(store, frame(spark, schemas.RAW_SAMPLES, [sample(1, at("10:00"), co2) for co2 in (500, 600)]))
+    assert values(store.raw.read(), "co2") == [600]
+    assert len(shuffles("pm10", *written_plans)) == 3
+
+
+def test_a_crowd_of_copies_is_counted_and_keeps_its_values(spark, store, small_crowds):
+    crowd = [*[sample(1, at("10:00"), -0.0)] * 30, *[sample(1, at("10:00"), -5, device_id=uuid(1).upper())] * 2]
+    load_samples(store, frame(spark, schemas.RAW_SAMPLES, [*crowd, sample(2, at("10:00"))]))
+    assert list(map(repr, values(store.raw.read(), "co2"))) == ["-0.0", "500.0"]
+    assert values(store.table(REJECTED_SAMPLES).read(), "co2", "copies") == [(-5, 2), (0, 29)]
+
+
+def test_a_crowded_neighbourhood_is_spread_over_tasks(spark):
+    rows = spark.range(4 * tasks.CROWD_ROWS).selectExpr("0 AS place", "id % 1000 AS key")
+    gathered = tasks.gather_near(rows, ["place"], ["key"], lambda crowd: crowd.distinct())
+    assert len(set(values(gathered, tasks.SHARE))) == gathered.count() == 1000
