@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.functions.times import hour_start, local_date
+from roomair.functions.times import hour_start, local_date, utc_date
 from roomair.loads.deployments import pending_sheets
 from roomair.loads.devices import pending_entries
 from roomair.loads.history import Replacement, pending_batches
@@ -35,9 +35,11 @@ def history_dry_run(spark: SparkSession, data_dir: str, store_dir: str | None =
     data, target = Dataset(spark, data_dir), Dataset(spark, store_dir or data_dir)
     replacement, span = _proposed_replacement(data, target)
     chosen = replacement.batches.select(*HOUR_KEY, "response_id")
-    compared = [*HOUR_KEY, *RAW_COLUMNS]
-    sides = (target.timed_samples(*span), replacement.incoming())
-    copies = count_copies(*(history.match_batches(side, chosen).select(compared) for side in sides))
+    # Hashing the batches spares the samples a sort in either join.
+    batches = replacement.batches.hint("shuffle_hash")
+    sides = (target.timed_samples(*span), Replacement(batches, replacement.checked).incoming())
+    stored, proposed = (side.select("workspace_id", "instant", *RAW_COLUMNS) for side in sides)
+    copies = history.match_batches(count_copies(stored, proposed, ["device_id", utc_date("instant")]), batches)
 
     kept = F.least("copies_before", "copies_after")
     changes = copies.groupBy(*HOUR_KEY).agg(

@@ -9,7 +9,7 @@ from roomair import schemas
 from roomair.loads.samples import REJECTED_SAMPLES, load_samples
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
-from roomair.plans import upkeep
+from roomair.plans import dry_runs, upkeep
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest
 from tests.builders import (
@@ -131,3 +131,9 @@ def test_copies_are_counted_exactly_in_and_beside_a_crowd(spark, small_crowds):
     sides = (spark.createDataFrame(rows, "sensor int, co2 double") for rows in (before, after))
     counted = values(count_copies(*sides, near=["sensor"]), "sensor", "copies_before", "copies_after")
     assert counted == [(1, 1, 1), (1, 30, 29), (2, 0, 1), (2, 1, 0), (2, 1, 1)]
+
+
+def test_a_dry_run_shuffles_whole_samples_once_into_sized_tasks(spark, room, plan_of):
+    changes = dry_runs.history_dry_run(spark, room)
+    assert shuffles("pm10", plan_of(changes)) == [True]
+    assert values(changes, "added", "removed", "unchanged") == [(1, 179, 1)]
