@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from roomair import schemas
 from roomair.loads.samples import REJECTED_SAMPLES, load_samples
+from roomair.models import faults
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
 from roomair.plans import dry_runs, upkeep
@@ -137,3 +138,10 @@ def test_a_dry_run_shuffles_whole_samples_once_into_sized_tasks(spark, room, pla
     changes = dry_runs.history_dry_run(spark, room)
     assert shuffles("pm10", plan_of(changes)) == [True]
     assert values(changes, "added", "removed", "unchanged") == [(1, 179, 1)]
+
+
+def test_fault_signals_shuffle_no_levels_and_sort_no_readings_to_place_them(spark, room, written_plans):
+    assert values(faults.sensor_fault_scores(spark, room), "readings") == [90] * 3
+    assert shuffles("level", *written_plans) == []
+    assert shuffles("humidity", *written_plans) == [True]
+    assert "ShuffledHashJoin" in "".join(written_plans)
