@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roomair.functions.columns import all_of, finite, first_that_applies, is_finite, named
 from roomair.functions.times import local_date, seconds_between
 from roomair.operators.colocation import SLOT_SECONDS, shared_levels
-from roomair.operators.keyed import join_on
 from roomair.operators.placement import place
 from roomair.operators.series import over_neighbours
 from roomair.schemas import CLIMATE_METRICS
@@ -51,7 +50,7 @@ def _mean(value: Column) -> Column:
     return F.when(F.count(value) >= _MIN_VALUES, F.avg(value.cast("double")))
 
 
-def _quantile(value: Column, rank: float) -> Column:
+def _quantile(value: Column, rank: float | list[float]) -> Column:
     return F.when(F.count(value) >= _MIN_VALUES, F.percentile_approx(value, rank, 1000))
 
 
@@ -83,10 +82,11 @@ def _among_peers(placed: DataFrame) -> DataFrame:
     day = local_date(F.timestamp_seconds(F.col("slot") * SLOT_SECONDS))
     room_day, offset = ["site", "room", "day"], F.col("level") - F.col("peer_level")
     sensors = shared_levels(placed).withColumn("day", day).groupBy(*room_day, "device_id")
-    compared = sensors.agg(
-        _quantile(offset, 0.5).alias("offset"), (_quantile(offset, 0.75) - _quantile(offset, 0.25)).alias("range")
+    compared = sensors.agg(_quantile(offset, [0.25, 0.5, 0.75]).alias("quartiles")).selectExpr(
+        *room_day, "device_id", "quartiles[1] AS offset", "quartiles[2] - quartiles[0] AS range"
     )
-    rooms = join_on(compared, compared.groupBy(room_day).agg(F.max("range").alias("widest")), room_day)
+    # By now a room's day has one row per sensor.
+    rooms = compared.withColumn("widest", F.max("range").over(Window.partitionBy(*room_day)))
     blamed = F.when(F.col("range") < _BLAMED_SHARE * F.col("widest"), 0.0).otherwise(F.col("range"))
     return rooms.groupBy(_DAY_KEY).agg(F.avg("offset").alias("peer_offset"), F.min(blamed).alias("peer_disagreement"))
 

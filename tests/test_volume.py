@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from roomair import schemas
 from roomair.loads.samples import REJECTED_SAMPLES, load_samples
-from roomair.models import faults
+from roomair.models import faults, field_checks
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
 from roomair.plans import dry_runs, upkeep
@@ -145,3 +145,10 @@ def test_fault_signals_shuffle_no_levels_and_sort_no_readings_to_place_them(spar
     assert shuffles("level", *written_plans) == []
     assert shuffles("humidity", *written_plans) == [True]
     assert "ShuffledHashJoin" in "".join(written_plans)
+
+
+def test_the_trial_compares_room_mates_once(spark, room, written_plans):
+    assert values(field_checks.faults_against_visits(spark, room), "device_id") == [uuid(1), uuid(2), uuid(3)]
+    assert shuffles("slot", *written_plans) == [True]
+    # One sketch for the lowest CO2, and one for all quartiles of the offset.
+    assert "".join(written_plans).count("partial_percentile_approx") == 2
