@@ -10,7 +10,7 @@ from roomair.loads.samples import REJECTED_SAMPLES, load_samples
 from roomair.models import faults, field_checks
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
-from roomair.plans import dry_runs, upkeep
+from roomair.plans import dry_runs, exchange, upkeep
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest
 from tests.builders import (
@@ -28,6 +28,7 @@ from tests.builders import (
     uuid,
     values,
 )
+from tests.compare import assert_matches_statement
 
 
 def test_many_small_files_share_a_task_whatever_the_callers_settings(spark, store, tmp_path, monkeypatch):
@@ -152,3 +153,14 @@ def test_the_trial_compares_room_mates_once(spark, room, written_plans):
     assert shuffles("slot", *written_plans) == [True]
     # One sketch for the lowest CO2, and one for all quartiles of the offset.
     assert "".join(written_plans).count("partial_percentile_approx") == 2
+
+
+def test_an_export_is_numbered_without_shuffling_it_again(spark, room, plan_of, tmp_path):
+    exported = exchange.reading_sorted_export(spark, room, str(tmp_path / "out"))
+    assert shuffles("co2", plan_of(exported)) == []
+    assert len(list((tmp_path / "out").glob("*.csv"))) > spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        assert_matches_statement(exported, "reading_sorted_export", room)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
