@@ -10,7 +10,7 @@ from roomair.loads.samples import REJECTED_SAMPLES, load_samples
 from roomair.models import faults, field_checks
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
-from roomair.plans import dry_runs, exchange, upkeep
+from roomair.plans import calibration, dry_runs, exchange, upkeep
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest
 from tests.builders import (
@@ -164,3 +164,9 @@ def test_an_export_is_numbered_without_shuffling_it_again(spark, room, plan_of,
         assert_matches_statement(exported, "reading_sorted_export", room)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_pairs_are_formed_in_sized_tasks_without_a_join(spark, room, plan_of):
+    pairs = calibration.colocated_sensor_agreement(spark, room)
+    assert shuffles("slot", plan_of(pairs)) == [True, True]
+    assert_matches_statement(pairs, "colocated_sensor_agreement", room)
