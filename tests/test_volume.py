@@ -170,3 +170,8 @@ def test_pairs_are_formed_in_sized_tasks_without_a_join(spark, room, plan_of):
     pairs = calibration.colocated_sensor_agreement(spark, room)
     assert shuffles("slot", plan_of(pairs)) == [True, True]
     assert_matches_statement(pairs, "colocated_sensor_agreement", room)
+
+
+def test_offsets_shuffle_the_slots_only_to_form_the_pairs(spark, room, written_plans):
+    assert values(calibration.sensor_offsets(spark, room, iterations=1), "neighbours", "slots") == [(2, 180)] * 3
+    assert shuffles("slot", *written_plans) == [True, True]
