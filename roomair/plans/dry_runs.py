@@ -19,6 +19,7 @@ from roomair.operators.cleaning import READING_KEY
 from roomair.operators.history import HOUR_KEY
 from roomair.operators.keyed import changed_rows, count_copies, union_all
 from roomair.operators.placement import PLACEMENT_KEY, place
+from roomair.operators.tasks import gather
 from roomair.operators.verdicts import accepted, rejected
 from roomair.schemas import RAW_COLUMNS
 from roomair.session import concurrently, materialize
@@ -110,12 +111,13 @@ def sheet_edit_impact(
     edited = periods.join(periods.where("old != new").select("serial_number"), "serial_number", "left_semi")
 
     held = place(target.clean_readings, target.devices, materialize(edited, "periods"), as_of)
+    days = gather(held.withColumn("day", local_date("time_")), "device_id", "day")
     sides = [F.bool_or(side).alias(side) for side in ("old", "new")]
-    locations = held.groupBy(*READING_KEY, *_LOCATION).agg(*sides)
-    readings = locations.groupBy(*READING_KEY).agg(*sides, F.expr("bool_or(old != new) AS differs"))
+    locations = days.groupBy(*READING_KEY, "day", *_LOCATION).agg(*sides)
+    readings = locations.groupBy(*READING_KEY, "day").agg(*sides, F.expr("bool_or(old != new) AS differs"))
     return (
         readings.where("differs")
-        .groupBy("device_id", local_date("time_").alias("day"))
+        .groupBy("device_id", "day")
         .agg(
             F.count_if(~F.col("old")).alias("gained"),
             F.count_if(~F.col("new")).alias("lost"),

@@ -175,3 +175,10 @@ def test_pairs_are_formed_in_sized_tasks_without_a_join(spark, room, plan_of):
 def test_offsets_shuffle_the_slots_only_to_form_the_pairs(spark, room, written_plans):
     assert values(calibration.sensor_offsets(spark, room, iterations=1), "neighbours", "slots") == [(2, 180)] * 3
     assert shuffles("slot", *written_plans) == [True, True]
+
+
+def test_edited_locations_are_compared_after_one_sized_shuffle(spark, room, plan_of):
+    impact = dry_runs.sheet_edit_impact(spark, room)
+    # The first shuffle places the readings.
+    assert shuffles("time_", plan_of(impact)) == [False, True]
+    assert values(impact, "gained", "lost", "moved") == [(0, 0, 90), (0, 90, 0), (0, 90, 0)]
