@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomair.functions.columns import finite
-from roomair.functions.times import HOUR, MINUTE, hour_start, slot_number
+from roomair.functions.times import HOUR, MINUTE, hour_start, slot_number, utc_date
 from roomair.operators.cleaning import READING_KEY, is_complete, maxima, merge_minutes, timed_samples
-from roomair.operators.keyed import without_keys
+from roomair.operators.keyed import count_copies
 from roomair.operators.sessions import merge_sessions, sample_spans
 from roomair.schemas import CLEAN_METRICS, CLEAN_READINGS, INSTANT, INTEGER, NUMBER, RAW_SAMPLES, TEXT, record
 from roomair.session import cached, frozen
@@ -74,8 +74,9 @@ def follow_distinct_samples(store: Store, feed: Feed) -> StreamingQuery:
     table = store.table(DISTINCT_SAMPLES)
 
     def append_unseen(samples: DataFrame, _: int) -> None:
-        with cached(samples.selectExpr("device_id", "instant AS time_", *CLEAN_METRICS).distinct()) as arrived:
-            table.append(without_keys(arrived, table.read_near(arrived), arrived.columns))
+        with frozen(samples.selectExpr("device_id", "instant AS time_", *CLEAN_METRICS), store.spark) as arrived:
+            copies = count_copies(table.read_near(arrived), arrived, ["device_id", utc_date("time_")])
+            table.append(copies.where("copies_before = 0"))
 
     return feed.start(_samples(store, feed), append_unseen)
 

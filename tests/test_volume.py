@@ -12,7 +12,7 @@ from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
 from roomair.plans import calibration, dry_runs, exchange, upkeep
 from roomair.sources.landed_files import land_payloads
-from roomair.streaming import ingest
+from roomair.streaming import ingest, samples
 from tests.builders import (
     NAN,
     at,
@@ -182,3 +182,9 @@ def test_edited_locations_are_compared_after_one_sized_shuffle(spark, room, plan
     # The first shuffle places the readings.
     assert shuffles("time_", plan_of(impact)) == [False, True]
     assert values(impact, "gained", "lost", "moved") == [(0, 0, 90), (0, 90, 0), (0, 90, 0)]
+
+
+def test_repeats_within_and_across_batches_are_found_by_one_sized_shuffle(spark, room, written_plans):
+    assert_matches_statement(samples.stream_sample_dedup(spark, room), "stream_sample_dedup", room)
+    # In each of the two batches, the second shuffle files the new samples by hour.
+    assert shuffles("co2", *written_plans) == [True, False] * 2
