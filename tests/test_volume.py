@@ -188,3 +188,9 @@ def test_repeats_within_and_across_batches_are_found_by_one_sized_shuffle(spark,
     assert_matches_statement(samples.stream_sample_dedup(spark, room), "stream_sample_dedup", room)
     # In each of the two batches, the second shuffle files the new samples by hour.
     assert shuffles("co2", *written_plans) == [True, False] * 2
+
+
+def test_a_calibration_holds_its_levels_only_in_sized_tasks(spark, room, plan_of):
+    lines = calibration.sensor_calibration_fit(spark, room)
+    assert shuffles("slot", plan_of(lines)) == [True]
+    assert_matches_statement(lines, "sensor_calibration_fit", room)
