@@ -10,7 +10,7 @@ from roomair.loads.samples import REJECTED_SAMPLES, load_samples
 from roomair.models import faults, field_checks
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
-from roomair.plans import calibration, dry_runs, exchange, upkeep
+from roomair.plans import calibration, dry_runs, exchange, placements, upkeep
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest, samples
 from tests.builders import (
@@ -194,3 +194,14 @@ def test_a_calibration_holds_its_levels_only_in_sized_tasks(spark, room, plan_of
     lines = calibration.sensor_calibration_fit(spark, room)
     assert shuffles("slot", plan_of(lines)) == [True]
     assert_matches_statement(lines, "sensor_calibration_fit", room)
+
+
+def test_the_values_of_a_baseline_are_counted_in_sized_tasks(spark, room, plan_of, monkeypatch):
+    monkeypatch.setattr(tasks, "BYTES_PER_TASK", tasks.BYTES_PER_TASK / 2)
+    estimates = placements.co2_baseline_estimate(spark, room)
+    assert shuffles("co2", plan_of(estimates))[0]
+    assert_matches_statement(estimates, "co2_baseline_estimate", room)
+
+
+def test_the_baseline_of_a_crowded_placement_is_exact(spark, room, small_crowds):
+    assert_matches_statement(placements.co2_baseline_estimate(spark, room), "co2_baseline_estimate", room)
