@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomair.functions.columns import finite
 from roomair.functions.times import HOUR, MINUTE, hour_start, slot_number, utc_date
-from roomair.operators.cleaning import READING_KEY, is_complete, maxima, merge_minutes, timed_samples
+from roomair.operators.cleaning import READING_KEY, is_complete, merge_minutes, timed_samples
 from roomair.operators.keyed import count_copies
 from roomair.operators.sessions import merge_sessions, sample_spans
 from roomair.schemas import CLEAN_METRICS, CLEAN_READINGS, INSTANT, INTEGER, NUMBER, RAW_SAMPLES, TEXT, record
-from roomair.session import cached, frozen
+from roomair.session import frozen
 from roomair.sources.dataset import CLEAN, Dataset
 from roomair.sources.store import Store, open_store
 from roomair.sources.table import TableSpec
@@ -54,12 +54,13 @@ def follow_clean_minutes(store: Store, feed: Feed) -> StreamingQuery:
     waiting = store.table(INCOMPLETE_MINUTES)
 
     def merge(samples: DataFrame, _: int) -> None:
-        with cached(merge_minutes(samples)) as arrived:
+        with frozen(samples.selectExpr("device_id", "instant AS time_", *CLEAN_METRICS), store.spark) as arrived:
             partitions = store.clean.partitions_of(arrived, READING_KEY)
             stored = store.clean.read(partitions).union(waiting.read(partitions))
-            earlier = stored.join(arrived, list(READING_KEY), "left_semi")
+            both = arrived.withColumn("touched", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+            merged = merge_minutes(both.withColumnRenamed("time_", "instant"), [*CLEAN_METRICS, "touched"])
             # Taking a maximum again changes nothing, and a minute stops waiting only once it is stored.
-            with frozen(arrived.unionByName(earlier).groupBy(*READING_KEY).agg(*maxima())) as minutes:
+            with frozen(merged.where("touched").drop("touched")) as minutes:
                 store.clean.upsert(minutes.where(is_complete()), READING_KEY)
                 waiting.upsert(minutes.where(~is_complete()), READING_KEY, scope=minutes)
 

@@ -205,3 +205,9 @@ def test_the_values_of_a_baseline_are_counted_in_sized_tasks(spark, room, plan_o
 
 def test_the_baseline_of_a_crowded_placement_is_exact(spark, room, small_crowds):
     assert_matches_statement(placements.co2_baseline_estimate(spark, room), "co2_baseline_estimate", room)
+
+
+def test_arrived_and_stored_minutes_are_merged_by_one_sized_shuffle(spark, room, written_plans):
+    assert_matches_statement(samples.stream_clean_minutes(spark, room), "stream_clean_minutes", room)
+    merging = [plan for plan in written_plans if "max(co2" in plan]
+    assert shuffles("device_id", *merging) == [True] * 2
