@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomair.operators.keyed import top_rows
+from roomair.operators.tasks import gather
 
 # An aggregate, and how many rows before the current one it covers.
 Frame = tuple[Callable[[str], Column], int]
@@ -23,15 +24,19 @@ def rolling_rows(
     block: Column,
     value: str,
     frames: Mapping[str, Frame],
+    optional: bool = False,
 ) -> DataFrame:
     """Add a column per frame, equal to a plain ``rowsBetween`` window over each series of ``value``.
 
     ``block`` cuts a series into the pieces that tasks work on, and must never decrease along ``order``.
+    For ``optional`` columns the shuffle is left to Spark, which drops it from a query that selects none of them.
     """
     blocked = rows.withColumn("_block", block)
     reach = max(preceding for _, preceding in frames.values())
     lead_ins = _lead_ins(blocked, keys, order, value, reach).withColumn("_own", F.lit(False))
     together = blocked.withColumn("_own", F.lit(True)).unionByName(lead_ins, allowMissingColumns=True)
+    if not optional:
+        together = gather(together, "_block", *keys)
     in_block = Window.partitionBy("_block", *keys).orderBy(F.desc_nulls_last("_rows_back"), *order)
     statistics = {
         name: aggregate(value).over(in_block.rowsBetween(-preceding, 0))
@@ -44,7 +49,8 @@ def _lead_ins(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int
 ) -> DataFrame:
     """For each block, the ``reach`` values before it. ``_rows_back`` is 0 for the nearest."""
-    last_rows = top_rows(blocked, ["_block", *keys], [F.desc(name) for name in order], reach, "_from_end")
+    gathered = gather(blocked, "_block", *keys)
+    last_rows = top_rows(gathered, ["_block", *keys], [F.desc(name) for name in order], reach, "_from_end")
     tails = last_rows.groupBy(*keys, "_block").agg(
         F.sort_array(F.collect_list(F.struct("_from_end", value)))[value].alias("_tail")
     )

@@ -84,13 +84,16 @@ def with_daily_stats(
     return rows
 
 
-def with_rolling_co2(located: DataFrame, within: Sequence[str] = (), block_seconds: int = HOUR) -> DataFrame:
+def with_rolling_co2(
+    located: DataFrame, within: Sequence[str] = (), block_seconds: int = HOUR, optional: bool = False
+) -> DataFrame:
     """Add ``ROLLING_FRAMES`` over the rows of each zone name, from all devices and across days and gaps.
 
     A task sorts one zone's rows of ``block_seconds`` at a time, which never affects a result.
+    ``optional`` columns cost nothing in a query that does not select them.
     """
     block = slot_number("time_utc", block_seconds)
-    return rolling_rows(located, [*within, "zone"], READING_ORDER, block, "co2", ROLLING_FRAMES)
+    return rolling_rows(located, [*within, "zone"], READING_ORDER, block, "co2", ROLLING_FRAMES, optional)
 
 
 def reading(
@@ -107,7 +110,8 @@ def reading(
     sites are kept apart. A query pays only for the statistics that it selects.
     """
     located = locate(clean, devices, deployments, as_of)
-    return _in_view_order(with_daily_stats(with_rolling_co2(located, within), located, time_zone, within))
+    rolled = with_rolling_co2(located, within, optional=True)
+    return _in_view_order(with_daily_stats(rolled, located, time_zone, within))
 
 
 def reading_between(
@@ -144,7 +148,7 @@ def reading_between(
             earlier = lead_in.union(locate(clean, devices, deployments, as_of).select(lead_in.columns))
             latest = top_rows(earlier, ["zone"], [F.desc(name) for name in READING_ORDER], reach, "_position")
             lead_in = materialize(latest.drop("_position"), "lead-in")
-    rolled = with_rolling_co2(own.unionByName(lead_in, allowMissingColumns=True))
+    rolled = with_rolling_co2(own.unionByName(lead_in, allowMissingColumns=True), optional=True)
     return _in_view_order(with_daily_stats(rolled.where(F.col("time_utc") >= instant(start)), own))
 
 

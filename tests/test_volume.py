@@ -10,7 +10,7 @@ from roomair.loads.samples import REJECTED_SAMPLES, load_samples
 from roomair.models import faults, field_checks
 from roomair.operators import tasks
 from roomair.operators.keyed import count_copies
-from roomair.plans import calibration, dry_runs, exchange, placements, upkeep
+from roomair.plans import calibration, dry_runs, exchange, placements, upkeep, ventilation
 from roomair.sources.landed_files import land_payloads
 from roomair.streaming import ingest, samples
 from tests.builders import (
@@ -211,3 +211,9 @@ def test_arrived_and_stored_minutes_are_merged_by_one_sized_shuffle(spark, room,
     assert_matches_statement(samples.stream_clean_minutes(spark, room), "stream_clean_minutes", room)
     merging = [plan for plan in written_plans if "max(co2" in plan]
     assert shuffles("device_id", *merging) == [True] * 2
+
+
+def test_rolling_rows_and_their_lead_ins_are_sorted_in_sized_tasks(spark, room, plan_of):
+    rolled = ventilation.zone_rolling_by_rows(spark, room)
+    assert shuffles("time_utc", plan_of(rolled)) == [True, True]
+    assert_matches_statement(rolled, "zone_rolling_by_rows", room)
