@@ -4,7 +4,7 @@ Where a job changes a table that the store does not have yet, but ``data_dir`` i
 store's table starts as a copy of that one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -194,12 +194,18 @@ def full_dataset_build(
     """Set up a store, run the named ``loads``, open it to SQL, and return its located readings."""
     if unknown := set(loads) - set(LOADS):
         raise ValueError(f"Choose loads from {', '.join(LOADS)}; got {', '.join(sorted(unknown))}")
-    data = Dataset(spark, data_dir)
+    return load_and_locate(Dataset(spark, data_dir), store_dir, [LOADS[name] for name in set(loads)], as_of)
+
+
+def load_and_locate(
+    data: Dataset, store_dir: str | None, loads: Iterable[Callable[[Store, Dataset], object]], as_of: datetime | None
+) -> DataFrame:
+    """Run ``loads`` side by side on a store, made if need be, open it to SQL, and return its located readings."""
     store = open_store(data, store_dir)
     store.create_tables()
-    concurrently(spark, *(partial(LOADS[name], store, data) for name in set(loads)))
+    concurrently(data.spark, *(partial(load, store, data) for load in loads))
     register_dataset(store.dataset, as_of)
-    return spark.table("reading").select(*LOCATED_COLUMNS)
+    return data.spark.table("reading").select(*LOCATED_COLUMNS)
 
 
 def _range_to_replace(

@@ -8,9 +8,10 @@ import pytest
 from roomair import schemas
 from roomair.functions.times import hours_between
 from roomair.loads.devices import sync_devices
-from roomair.loads.history import REJECTED_RESPONSES, ingest_responses
+from roomair.loads.history import REJECTED_RESPONSES, ingest_responses, load_raw
+from roomair.loads.upkeep import back_up_store
 from roomair.plans import coverage, dry_runs, ingest, upkeep
-from roomair.sources.dataset import Dataset
+from roomair.sources.dataset import ARCHIVE, Dataset
 from roomair.sources.partitions import Partitions
 from roomair.streaming.ingest import file_landing_stream
 from roomair.streaming.samples import stream_device_status
@@ -116,6 +117,28 @@ def test_a_store_from_files_through_a_dry_run_a_replay_and_a_restore(spark, stor
     assert values(restored.table(REJECTED_RESPONSES).read(), "response_id") == [4]
 
 
+def test_resuming_rewrites_only_the_hours_for_which_something_is_newer(spark, store, dataset, tmp_path):
+    def fetched(response_id, hour):
+        return response(response_id, f"{hour}:00", history(point(at(f"{hour}:30"), 100 * response_id)))
+
+    def rewritten(name):
+        return {path.name[-2:] for path in Path(restored.path(name)).glob("_replaced/*/part=2021*")}
+
+    # These bodies are corrupted on purpose.
+    broken = [response(5, "11:00", "{"), response(8, "14:00", "{")]
+    ingest_responses(store, frame(spark, schemas.HISTORY_RESPONSES, [fetched(2, 10), fetched(3, 11), broken[0]]))
+    load_raw(store, frame(spark, schemas.HISTORY_RESPONSES, [fetched(6, 12)]), with_clean=True)
+    backup, restored = str(tmp_path / "backup"), Dataset(spark, str(tmp_path / "restored"))
+    back_up_store(store.dataset, backup)
+
+    delivery = [fetched(1, 10), fetched(2, 10), fetched(4, 11), fetched(6, 12), fetched(7, 13), *broken]
+    resumed = upkeep.restore_and_resume(spark, backup, restored.folder, dataset(history_responses=delivery))
+    assert values(resumed, "co2") == [200, 400, 600, 700]
+    assert values(restored.table(ARCHIVE).read(), "response_id") == [2, 5, 6, 7, 8]
+    assert values(restored.table(REJECTED_RESPONSES).read(), "response_id") == [5, 8]
+    assert list(map(rewritten, ["raw_samples", "clean_readings", ARCHIVE.name])) == [{"11"}, {"11"}, set()]
+
+
 def test_an_older_snapshot_in_a_later_run_changes_nothing(spark, store):
     for snapshot_id, body in ((5, listing(entry(1, name="New"))), (1, listing(entry(1, name="Old"), entry(2)))):
         sync_devices(store, frame(spark, schemas.DEVICE_RESPONSES, [snapshot(snapshot_id, body)]))
